@@ -46,3 +46,20 @@ def with_global_rank(df: DataFrame, order: list[Column], name: str = "rank") ->
     return ranked.withColumn(
         name, (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local") + 1).cast("bigint")
     ).drop("_pid", "_local", "_offset")
+
+
+def top_k_per_group(df: DataFrame, group: list[str], order: list[Column], k: int,
+                    name: str = "position", salt_buckets: int = 64) -> DataFrame:
+    """The first ``k`` rows of each group in ``order``, numbered 1..k in ``name``.
+
+    A group may hold a large share of all rows, so rows are first spread over
+    ``salt_buckets`` sub-groups by a hash of the whole row; each sub-group
+    keeps its own first ``k``, and only those candidates meet per group.
+    The candidates always contain the true first ``k``, so the result is exact.
+    """
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(salt_buckets))
+    salted = df.withColumn("_salt", salt)
+    first = F.row_number().over(Window.partitionBy(*group, "_salt").orderBy(*order))
+    candidates = salted.withColumn("_r", first).where(F.col("_r") <= k).drop("_r", "_salt")
+    final = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    return candidates.withColumn(name, final.cast("int")).where(F.col(name) <= k)

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import datetime
+import decimal
 import math
 import os
 
 import duckdb
-import pandas as pd
 
 TABLES = ("trip_records", "poi_points", "zones", "authors", "subreddits", "submissions",
           "comments", "entity_rows", "cell_requests")
@@ -32,38 +33,42 @@ def _norm(v):
         if math.isnan(v):
             return None
         return round(v, 6)
-    if isinstance(v, pd.Timestamp):
-        return v.to_pydatetime().replace(tzinfo=None)
-    if hasattr(v, "item") and not isinstance(v, (str, bytes)):
-        return _norm(v.item())
+    if isinstance(v, decimal.Decimal):
+        return int(v) if v == int(v) else round(float(v), 6)
+    if isinstance(v, datetime.datetime):
+        return v.replace(tzinfo=None)
+    if isinstance(v, datetime.date):
+        return datetime.datetime(v.year, v.month, v.day)
     return v
 
 
-def rows_of(pdf: pd.DataFrame) -> list[tuple]:
-    out = []
-    for rec in pdf.astype(object).itertuples(index=False, name=None):
-        out.append(tuple(_norm(None if (v is pd.NaT or (isinstance(v, float) and math.isnan(v)))
-                               else v) for v in rec))
-    return sorted(out, key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0)
-                                           for x in r))
+def _key(r: tuple) -> tuple:
+    return tuple((x is None, str(type(x)) if x is not None else "", x if x is not None else 0)
+                 for x in r)
+
+
+def rows_of(rows) -> list[tuple]:
+    return sorted((tuple(_norm(v) for v in r) for r in rows), key=_key)
 
 
 def compare(spark_df, sql: str, tables_dir: str) -> tuple[list[tuple], list[tuple]]:
-    got_pdf = spark_df.toPandas()
-    want_pdf = duck(tables_dir).execute(sql).df()
-    assert list(got_pdf.columns) == list(want_pdf.columns), (list(got_pdf.columns),
-                                                             list(want_pdf.columns))
-    return rows_of(got_pdf), rows_of(want_pdf)
+    got = spark_df.collect()
+    cur = duck(tables_dir).execute(sql)
+    want_cols = [d[0] for d in cur.description]
+    want = cur.fetchall()
+    assert list(spark_df.columns) == want_cols, (list(spark_df.columns), want_cols)
+    return rows_of(got), rows_of(want)
 
 
 def diff(got: list[tuple], want: list[tuple], tol: float = 1e-6) -> str:
     if len(got) != len(want):
         g, w = set(got), set(want)
-        return (f"row count {len(got)} != {len(want)}; only got: {sorted(g - w, key=str)[:5]}; "
-                f"only want: {sorted(w - g, key=str)[:5]}")
+        return (f"row count {len(got)} != {len(want)}; only got: {sorted(g - w, key=_key)[:5]}; "
+                f"only want: {sorted(w - g, key=_key)[:5]}")
     for a, b in zip(got, want):
         for x, y in zip(a, b):
-            if isinstance(x, float) and isinstance(y, float):
+            if isinstance(x, (int, float)) and isinstance(y, (int, float)) and not (
+                    isinstance(x, bool) or isinstance(y, bool)):
                 if abs(x - y) > tol * max(1.0, abs(y)):
                     return f"{a} != {b}"
             elif x != y:
