@@ -29,6 +29,10 @@ def with_global_rank(df: DataFrame, order: list[Column], name: str = "rank") ->
     holds one contiguous slice of the ranking.  A small per-partition count
     gives each partition its offset, broadcast back by partition id.  The
     result stays in rank order across and within partitions.
+
+    ``df`` is read twice (for the counts and for the rows), so it must give
+    the same rows each time it is evaluated: a stored table or a plan over
+    stored tables, not a streaming micro-batch.
     """
     low_bits = (1 << 33) - 1
     # An explicit partition count keeps adaptive execution from coalescing this
