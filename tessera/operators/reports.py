@@ -162,12 +162,23 @@ def namesake_authors(authors: DataFrame) -> DataFrame:
 
 
 def approx_distinct_commenters(comments: DataFrame, submissions: DataFrame,
-                               rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct comment authors per subreddit (HyperLogLog++)."""
+                               rsd: float | None = None) -> DataFrame:
+    """Distinct comment authors per subreddit with at least one matched comment.
+
+    By default the count is exact: (subreddit, author) pairs are made
+    distinct with a map-side combine and then counted, which costs one
+    shuffle of distinct pairs.  With ``rsd`` set, a HyperLogLog++ sketch of
+    that relative standard deviation is used instead.
+    """
     pairs = comments.select("submission_id", "author_id").distinct()
     posts = submissions.select("submission_id", "subreddit_id").distinct()
-    return pairs.join(posts, "submission_id").groupBy("subreddit_id").agg(
-        F.approx_count_distinct("author_id", rsd).cast("double").alias("distinct_authors"))
+    joined = pairs.join(posts, "submission_id")
+    if rsd is not None:
+        return joined.groupBy("subreddit_id").agg(
+            F.approx_count_distinct("author_id", rsd).cast("double").alias("distinct_authors"))
+    per = joined.select("subreddit_id", "author_id").distinct()
+    return per.groupBy("subreddit_id").agg(
+        F.count("author_id").cast("double").alias("distinct_authors"))
 
 
 def approx_comment_score_quantiles(comments: DataFrame, submissions: DataFrame,

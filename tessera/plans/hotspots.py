@@ -181,13 +181,22 @@ def trip_quality_report(spark: SparkSession, tables_dir: str, out_dir: str | Non
     return spark.read.parquet(f"{out}/quality")
 
 
-def approx_daily_pickup_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated distinct 0.01-degree pickup cells per calendar day (HyperLogLog++)."""
+def approx_daily_pickup_cells(spark: SparkSession, tables_dir: str,
+                              rsd: float | None = None) -> DataFrame:
+    """Distinct 0.01-degree pickup cells per calendar day.
+
+    Exact by default: (day, cell) pairs are made distinct with a map-side
+    combine, then counted per day.  With ``rsd`` set, a HyperLogLog++ sketch
+    of that relative standard deviation is used instead.
+    """
     ev = pickup_events(spark, tables_dir)
     cells = ev.select(F.to_date("ts").alias("day"), F.floor(F.col("x") / 0.01).alias("cx"),
                       F.floor(F.col("y") / 0.01).alias("cy"))
-    return cells.groupBy("day").agg(
-        F.approx_count_distinct(F.struct("cx", "cy"), 0.01).cast("double").alias("distinct_cells"))
+    if rsd is not None:
+        return cells.groupBy("day").agg(
+            F.approx_count_distinct(F.struct("cx", "cy"), rsd).cast("double").alias("distinct_cells"))
+    return cells.distinct().groupBy("day").agg(
+        F.count(F.lit(1)).cast("double").alias("distinct_cells"))
 
 
 def approx_heavy_cells(spark: SparkSession, tables_dir: str, share: float = 0.01) -> DataFrame:
