@@ -218,6 +218,8 @@ WHERE author_name IS NOT NULL GROUP BY author_name HAVING count(DISTINCT author_
 
 SUBMISSIONS_AS_GIVEN_SQL = "SELECT * FROM submissions"
 
+COMMENTS_AS_GIVEN_SQL = "SELECT * FROM comments"
+
 REPORT_SIZES_SQL = f"""SELECT 'community_comment_volume' AS report, CAST(count(*) AS BIGINT) AS n_rows
   FROM ({COMMENT_VOLUME_SQL})
 UNION ALL SELECT 'author_activity', count(*) FROM ({AUTHOR_ACTIVITY_SQL})
