@@ -36,7 +36,7 @@ from tessera.operators.layout import BROADCAST_MAX_ROWS, row_count_at_most
 # monotone in v for any finite coordinate.
 _TILE_CLAMP = float(2 ** 53)
 # A rectangle is cut into at most MAX_SIDE x MAX_SIDE tiles at its level.
-MAX_SIDE = 8
+MAX_SIDE = 16
 # Levels above this use one tile for everything.
 MAX_LEVEL = 60
 GLOBAL_LEVEL = MAX_LEVEL + 1
@@ -75,19 +75,54 @@ def distance_filter(points: DataFrame, cx: float, cy: float, d: float, x: str =
     return with_d.where(F.col(out) <= F.lit(d))
 
 
+def _side() -> Column:
+    return F.greatest(F.col("max_x") - F.col("min_x"), F.col("max_y") - F.col("min_y"))
+
+
+# Rectangle sides are summarised in 1/64-octave buckets of log2(side), enough
+# to know which tile levels the rectangles will use.
+_OCTAVE_STEPS = 64
+
+
+def rect_stats(rects: DataFrame) -> tuple[float | None, int, list[int]]:
+    """One pass over the rectangles: the median positive side, the row count,
+    and the log2 buckets of the positive sides."""
+    side = _side()
+    row = rects.agg(
+        F.percentile_approx(F.when(side > 0, side), 0.5, 1000).alias("median"),
+        F.count(F.lit(1)).alias("n"),
+        F.collect_set(F.when(side > 0, F.floor(F.log2(side) * _OCTAVE_STEPS))).alias("buckets"),
+    ).first()
+    return row["median"], row["n"], [int(b) for b in row["buckets"]]
+
+
 def default_tile_side(rects: DataFrame) -> float:
     """About the median rectangle side; 0.01 when every rectangle is a point."""
-    side = F.greatest(F.col("max_x") - F.col("min_x"), F.col("max_y") - F.col("min_y"))
-    row = rects.where(side > 0).agg(F.percentile_approx(side, 0.5, 1000).alias("m")).first()
-    m = row["m"] if row is not None else None
+    return _tile_from_median(rect_stats(rects)[0])
+
+
+def _tile_from_median(m: float | None) -> float:
     if m is None or not math.isfinite(m) or m <= 0:
         return 0.01
     return float(m)
 
 
+def _levels_for(buckets: list[int], base: float) -> list[int]:
+    """Every tile level that a rectangle whose side falls in one of ``buckets``
+    can be given (a superset, never missing one)."""
+    c = math.log2(base * (MAX_SIDE - 2))
+    levels = {0}
+    for b in buckets:
+        for e in (b / _OCTAVE_STEPS, (b + 1) / _OCTAVE_STEPS):
+            lv = max(0, math.ceil(e - c))
+            levels.add(GLOBAL_LEVEL if lv > MAX_LEVEL else lv)
+            if 0 < lv <= MAX_LEVEL + 1:
+                levels.add(GLOBAL_LEVEL if lv - 1 > MAX_LEVEL else lv - 1)
+    return sorted(levels)
+
+
 def _rect_level(base: float) -> Column:
-    width = F.greatest(F.col("max_x") - F.col("min_x"), F.col("max_y") - F.col("min_y"))
-    ratio = width / F.lit(base * (MAX_SIDE - 2))
+    ratio = _side() / F.lit(base * (MAX_SIDE - 2))
     level = F.when(ratio <= 1, F.lit(0)).otherwise(F.ceil(F.log2(ratio)))
     return F.when(level > MAX_LEVEL, F.lit(GLOBAL_LEVEL)).otherwise(level).cast("int")
 
@@ -103,29 +138,33 @@ def range_join(rects: DataFrame, points: DataFrame, tile: float | None = None,
 
     ``rects`` needs ``min_x, min_y, max_x, max_y``; ``points`` needs ``x`` and
     ``y``.  Other columns of both sides are carried through; their names must
-    not clash.
+    not clash.  Planning reads the rectangles once (tile side, row count,
+    levels in use); the points are read only by the join itself.
     """
-    base = tile if tile is not None else default_tile_side(rects)
+    median, n_rects, buckets = rect_stats(rects)
+    base = tile if tile is not None else _tile_from_median(median)
+    levels = _levels_for(buckets, base)
     leveled = rects.withColumn("_lvl", _rect_level(base))
-    levels = sorted(r["_lvl"] for r in leveled.select("_lvl").distinct().collect())
     side = _level_side(base, F.col("_lvl"))
     glob = F.col("_lvl") == GLOBAL_LEVEL
+    zero = F.array(F.lit(0).cast("bigint"))
     rect_tiles = (leveled
-        .withColumn("_tx", F.explode(F.when(glob, F.array(F.lit(0).cast("bigint"))).otherwise(
+        .withColumn("_tx", F.explode(F.when(glob, zero).otherwise(
             F.sequence(tile_index(F.col("min_x"), side), tile_index(F.col("max_x"), side)))))
-        .withColumn("_ty", F.explode(F.when(glob, F.array(F.lit(0).cast("bigint"))).otherwise(
+        .withColumn("_ty", F.explode(F.when(glob, zero).otherwise(
             F.sequence(tile_index(F.col("min_y"), side), tile_index(F.col("max_y"), side))))))
-    point_tiles = points.withColumn("_pt", F.explode(F.array(*[
-        F.struct(F.lit(lv).alias("_lvl"),
-                 (F.lit(0).cast("bigint") if lv == GLOBAL_LEVEL
-                  else tile_index(F.col(x), base * 2.0 ** lv)).alias("_tx"),
-                 (F.lit(0).cast("bigint") if lv == GLOBAL_LEVEL
-                  else tile_index(F.col(y), base * 2.0 ** lv)).alias("_ty"))
-        for lv in levels] or [F.struct(F.lit(-1).alias("_lvl"), F.lit(0).cast("bigint").alias("_tx"),
-                                       F.lit(0).cast("bigint").alias("_ty"))])))
+
+    def point_tile(lv: int) -> Column:
+        if lv == GLOBAL_LEVEL:
+            tx = ty = F.lit(0).cast("bigint")
+        else:
+            tx = tile_index(F.col(x), base * 2.0 ** lv)
+            ty = tile_index(F.col(y), base * 2.0 ** lv)
+        return F.struct(F.lit(lv).alias("_lvl"), tx.alias("_tx"), ty.alias("_ty"))
+
+    point_tiles = points.withColumn("_pt", F.explode(F.array(*[point_tile(lv) for lv in levels])))
     point_tiles = point_tiles.select("*", "_pt._lvl", "_pt._tx", "_pt._ty").drop("_pt")
-    n_rects_bound = broadcast_max_rows // (MAX_SIDE * MAX_SIDE)
-    if row_count_at_most(rects, n_rects_bound):
+    if n_rects * MAX_SIDE * MAX_SIDE <= broadcast_max_rows:
         rect_tiles = F.broadcast(rect_tiles)
     joined = point_tiles.join(rect_tiles, ["_lvl", "_tx", "_ty"], "inner")
     inside = (F.col(x).between(F.col("min_x"), F.col("max_x"))
