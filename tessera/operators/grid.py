@@ -193,9 +193,10 @@ def gi_star_scores(counts: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
     n = grid.n_cells
     mean, std = _mean_std(_moment_sums(counts), n)
     w = F.col("w").cast("double")
-    denom = std * F.sqrt((F.lit(float(n)) * w - w * w) / F.lit(float(n - 1)))
+    # try_divide: a zero divisor (std = 0, w = N, or N = 1) gives NULL, not an error.
+    denom = std * F.sqrt(F.try_divide(F.lit(float(n)) * w - w * w, F.lit(float(n - 1))))
     numer = F.col("sum_w").cast("double") - mean * w
-    gi = F.when(denom != 0, numer / denom)
+    gi = F.when(denom != 0, F.try_divide(numer, denom))
     return neighborhood_sums(counts, grid).withColumn("gi", gi)
 
 
