@@ -114,6 +114,28 @@ def spatial_query_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
                                  _pickup_site_pairs(spark, tables_dir, PICKUP_POI_RADIUS))))
 
 
+def spatial_query_counts_from_files(spark: SparkSession, pickup_path: str, zone_path: str,
+                                    site_path: str) -> DataFrame:
+    """The batch of four spatial queries over tab-delimited text files with the
+    geometry in the first field: pickups ``(x,y)``, zones and sites."""
+    from tessera.sources.delimited import load_rect_file, read_delimited
+
+    raw = read_delimited(spark, pickup_path)
+    p = readable_points(raw, "_c0", strip_parens=True, keep=())
+    z = load_rect_file(spark, zone_path).rows
+    s = readable_points(read_delimited(spark, site_path), "_c0", strip_parens=False, keep=()).select(
+        F.col("x").alias("bx"), F.col("y").alias("by"))
+    rect = parse_rect_literal(QUERY_RECTANGLE)
+
+    def counted(name: str, df: DataFrame) -> DataFrame:
+        return df.agg(F.count(F.lit(1)).alias("count")).select(F.lit(name).alias("query"), "count")
+
+    return (counted("range_query", range_filter(p, *rect))
+            .unionByName(counted("range_join_query", range_join(z, p)))
+            .unionByName(counted("distance_query", distance_filter(p, *QUERY_CENTRE, QUERY_RADIUS)))
+            .unionByName(counted("distance_join_query", distance_join(p, s, PICKUP_POI_RADIUS))))
+
+
 def zone_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pickups per zone text, strict parsing, ordered by the text's bytes.
 
