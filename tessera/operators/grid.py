@@ -188,16 +188,18 @@ def neighborhood_sums(counts: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame
 def gi_star_scores(counts: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
     """``(x, y, z, cnt, sum_w, w, gi)`` for every non-empty cell.
 
-    ``gi`` is NULL where its divisor is zero (std = 0 or w = N).
+    ``gi`` is NULL where its divisor is zero (std = 0 or w = N).  The moments
+    come from one scalar subquery over ``counts``, referenced once.
     """
     n = grid.n_cells
-    mean, std = _mean_std(_moment_sums(counts), n)
+    sums = neighborhood_sums(counts, grid).withColumn("_m", _moment_sums(counts))
+    mean, std = _mean_std(F.col("_m"), n)
     w = F.col("w").cast("double")
     # try_divide: a zero divisor (std = 0, w = N, or N = 1) gives NULL, not an error.
     denom = std * F.sqrt(F.try_divide(F.lit(float(n)) * w - w * w, F.lit(float(n - 1))))
     numer = F.col("sum_w").cast("double") - mean * w
     gi = F.when(denom != 0, F.try_divide(numer, denom))
-    return neighborhood_sums(counts, grid).withColumn("gi", gi)
+    return sums.withColumn("gi", gi).drop("_m")
 
 
 def rank_by_score(scores: DataFrame) -> DataFrame:

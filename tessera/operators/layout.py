@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tessera.session import ensure_checkpoint_dir
+
 # Above this many rows a side is joined by shuffle instead of broadcast.
 BROADCAST_MAX_ROWS = 2_000_000
 
@@ -26,21 +28,21 @@ def with_global_rank(df: DataFrame, order: list[Column], name: str = "rank") ->
     moving all rows to one task.
 
     Rows are range-partitioned and sorted by ``order``; each partition then
-    holds one contiguous slice of the ranking.  A small per-partition count
-    gives each partition its offset, broadcast back by partition id.  The
-    result stays in rank order across and within partitions.
-
-    ``df`` is read twice (for the counts and for the rows), so it must give
-    the same rows each time it is evaluated: a stored table or a plan over
-    stored tables, not a streaming micro-batch.
+    holds one contiguous slice of the ranking and numbers its rows.  That
+    numbered table is checkpointed into the shared checkpoint folder, so the
+    per-partition counts and the rows are read from the same stored
+    partitions - also after a lost executor - and nothing upstream runs
+    twice.  A small per-partition count gives each partition its offset,
+    broadcast back by partition id.  The result stays in rank order across
+    and within partitions.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     low_bits = (1 << 33) - 1
-    # An explicit partition count keeps adaptive execution from coalescing this
-    # exchange, so every reader of it sees the same partition ids.
     n_parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = (df.repartitionByRange(n_parts, *order).sortWithinPartitions(*order)
                .withColumn("_pid", F.spark_partition_id())
                .withColumn("_local", F.monotonically_increasing_id().bitwiseAND(F.lit(low_bits))))
+    ordered = ordered.checkpoint(eager=True)
     sizes = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         "_pid",

@@ -18,7 +18,7 @@ from tessera.operators.graph import connected_components
 from tessera.operators.spatial import range_join
 from tessera.plans import sqltext as Q
 from tessera.plans.inputs import pickup_events, pickups, trips, zone_rects
-from tessera.session import fresh_dir
+from tessera.session import fresh_dir, materialized
 from tessera.sources.geo_text import load_trip_events, with_event
 from tessera.sources.sinks import write_split
 
@@ -26,7 +26,9 @@ log = logging.getLogger(__name__)
 
 
 def _counts(spark: SparkSession, tables_dir: str, grid: G.Grid = G.DEFAULT_GRID) -> DataFrame:
-    return G.cell_counts(pickup_events(spark, tables_dir), grid)
+    """Cell counts, checkpointed: at most one row per grid cell, read by both
+    the neighbourhood sums and the moments."""
+    return materialized(G.cell_counts(pickup_events(spark, tables_dir), grid))
 
 
 def assign_grid_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -62,7 +64,7 @@ def gi_star_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _ranking(events: DataFrame, grid: G.Grid) -> DataFrame:
-    scored = G.gi_star_scores(G.cell_counts(events, grid), grid)
+    scored = G.gi_star_scores(materialized(G.cell_counts(events, grid)), grid)
     return G.rank_by_score(scored).select("rank", "x", "y", "z")
 
 

@@ -46,3 +46,10 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(base)
     return base
+
+
+def materialized(df):
+    """``df`` checkpointed into the shared checkpoint folder (reliable, not
+    executor-local), for small results that several plan branches read."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
