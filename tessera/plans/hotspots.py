@@ -126,7 +126,7 @@ def hot_cell_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     grid = G.DEFAULT_GRID
     hot = G.significant_hot_cells(G.gi_star_scores(_counts(spark, tables_dir, grid), grid))
-    hot = hot.select("x", "y", "z", G.cell_id(grid).alias("id")).cache()
+    hot = materialized(hot.select("x", "y", "z", G.cell_id(grid).alias("id")))
     probes = (hot.withColumn("_o", F.explode(G.block_offsets()))
               .select(F.col("id").alias("src"), (F.col("x") + F.col("_o.dx")).alias("x"),
                       (F.col("y") + F.col("_o.dy")).alias("y"), (F.col("z") + F.col("_o.dz")).alias("z")))

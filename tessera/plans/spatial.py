@@ -164,22 +164,25 @@ def zone_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def zone_od_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trips between (pickup zone, drop-off zone) pairs.
 
-    Copies of one trip row are first counted as one row with a multiplicity,
-    so the join of pickup zones with drop-off zones stays per distinct trip.
+    Copies of one trip row are first counted as one row with a multiplicity.
+    Both points of a trip then go through one parse and one range join (as
+    two rows tagged with their role), and the pickup matches meet the
+    drop-off matches in one join on the trip key.  A trip counts only when
+    both of its points are readable.
     """
-    t = trips(spark, tables_dir).groupBy("trip_id", "pickup_point", "dropoff_point").agg(
-        F.count(F.lit(1)).alias("copies"))
-    p = readable_points(t, "pickup_point", keep=("trip_id", "pickup_point", "dropoff_point", "copies"))
-    both = readable_points(p.withColumnsRenamed({"x": "px", "y": "py"}), "dropoff_point",
-                           keep=("trip_id", "pickup_point", "dropoff_point", "copies", "px", "py"))
-    both = both.withColumnsRenamed({"x": "dx", "y": "dy"}).cache()
     key = ["trip_id", "pickup_point", "dropoff_point"]
+    t = trips(spark, tables_dir).groupBy(*key).agg(F.count(F.lit(1)).alias("copies"))
+    roles = t.select(*key, "copies", F.explode(F.array(
+        F.struct(F.lit("p").alias("role"), F.col("pickup_point").alias("point")),
+        F.struct(F.lit("d").alias("role"), F.col("dropoff_point").alias("point")))).alias("r")
+    ).select(*key, "copies", "r.role", "r.point")
+    points = readable_points(roles, "point", keep=(*key, "copies", "role"))
     zones = zone_rects(spark, tables_dir).select("zone_id", "min_x", "min_y", "max_x", "max_y")
-    pz = range_join(zones, both.select(*key, "copies", F.col("px").alias("x"), F.col("py").alias("y")))
-    dz = range_join(zones, both.select(*key, F.col("dx").alias("x"), F.col("dy").alias("y")))
-    od = pz.select(*key, "copies", F.col("zone_id").alias("pickup_zone_id")).join(
-        dz.select(*key, F.col("zone_id").alias("dropoff_zone_id")), key)
-    return od.groupBy("pickup_zone_id", "dropoff_zone_id").agg(
+    matched = range_join(zones, points).select(*key, "copies", "role", "zone_id")
+    pz = matched.where(F.col("role") == "p").select(*key, "copies",
+                                                   F.col("zone_id").alias("pickup_zone_id"))
+    dz = matched.where(F.col("role") == "d").select(*key, F.col("zone_id").alias("dropoff_zone_id"))
+    return pz.join(dz, key).groupBy("pickup_zone_id", "dropoff_zone_id").agg(
         F.sum("copies").cast("bigint").alias("trips"))
 
 

@@ -86,3 +86,20 @@ def test_comment_model_beats_the_mean(spark, data_root):
                                       read_table(spark, d, "comments")).cache()
     _, metrics = M.fit_comment_volume(feats)
     assert metrics["rmse"] < metrics["mean_rmse"]
+
+
+def test_hot_cell_clusters_equal_union_find(spark, data_root):
+    from tessera.plans import hotspots as H
+    d = data_dir("sf0.001")
+    hot = [tuple(r) for r in H.hotspot_significant_cells(spark, d).select("x", "y", "z").collect()]
+    cells = set(hot)
+    edges = [(c, (c[0] + a, c[1] + b, c[2] + e)) for c in hot
+             for a in (-1, 0, 1) for b in (-1, 0, 1) for e in (-1, 0, 1)
+             if (c[0] + a, c[1] + b, c[2] + e) in cells and (a, b, e) != (0, 0, 0)]
+    comp = _union_find(edges)
+    members = {}
+    for c in hot:
+        members.setdefault(comp.get(c, c), []).append(c)
+    want = sorted(c + min(members[comp.get(c, c)]) + (len(members[comp.get(c, c)]),) for c in hot)
+    got = sorted(tuple(r) for r in H.hot_cell_clusters(spark, d).collect())
+    assert got == want
