@@ -144,11 +144,12 @@ def materialize_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_clustered(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Submissions rewritten clustered by community, then time."""
+    """Submissions rewritten clustered by community, then time, with a bloom
+    filter on the author id for lookups by author."""
     location = fresh_dir(spark, "write_clustered")
     name = "forum_submissions_by_community_" + location.rsplit("-", 1)[-1]
     return _write_clustered(read_table(spark, tables_dir, "submissions"), name, location,
-                            ["subreddit_id", "created_utc"])
+                            ["subreddit_id", "created_utc"], bloom_filter_columns=("author_id",))
 
 
 COMMENT_VOLUME_SQL = """SELECT row_number() OVER (ORDER BY total_comments DESC, display_name ASC NULLS LAST,

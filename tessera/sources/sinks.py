@@ -37,17 +37,21 @@ def materialize_table(df: DataFrame, table: str, root: str) -> DataFrame:
 
 
 def write_clustered(df: DataFrame, table: str, location: str, by: list[str],
-                    buckets: int | None = None) -> DataFrame:
+                    buckets: int | None = None, bloom_filter_columns: tuple[str, ...] = ()) -> DataFrame:
     """Rewrite ``df`` so that rows sharing ``by[0]`` sit together, sorted by ``by``.
 
     The table is bucketed on the first column and sorted by all of them, and
     the catalog records that layout, so a lookup of one ``by[0]`` value reads
-    one bucket and Parquet min/max statistics skip the rest of it.
+    one bucket and Parquet min/max statistics skip the rest of it.  Columns in
+    ``bloom_filter_columns`` get Parquet bloom filters, which let point
+    lookups on them skip row groups although the table is not sorted by them.
     """
     spark = df.sparkSession
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (df.repartition(n, by[0]).sortWithinPartitions(*by)
-       .write.mode("errorifexists")
+    writer = df.repartition(n, by[0]).sortWithinPartitions(*by).write
+    for c in bloom_filter_columns:
+        writer = writer.option(f"parquet.bloom.filter.enabled#{c}", "true")
+    (writer.mode("errorifexists")
        .option("path", location)
        .bucketBy(n, by[0]).sortBy(*by)
        .saveAsTable(table))
