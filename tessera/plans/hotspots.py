@@ -139,6 +139,19 @@ def hot_cell_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
         "x", "y", "z", *G.cell_from_id(F.col("component"), grid, prefix="cluster_"), "cluster_size")
 
 
+def hotspot_persistence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per 0.01-degree location, on how many days of the month axis it is a
+    significant hot spot (gi >= 1.96), with its strongest and mean score.
+
+    A location hot on many days is a standing demand centre; one hot on a
+    single day is an event.  Only locations with at least one hot day appear.
+    """
+    hot = G.significant_hot_cells(G.gi_star_scores(_counts(spark, tables_dir)))
+    return hot.groupBy("x", "y").agg(F.count(F.lit(1)).alias("hot_days"),
+                                     F.sum("cnt").alias("pickups_on_hot_days"),
+                                     F.max("gi").alias("max_gi"), F.avg("gi").alias("mean_gi"))
+
+
 def zone_hot_cell_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per readable zone, the significant hot cells whose centre lies inside it."""
     grid = G.DEFAULT_GRID
@@ -283,3 +296,7 @@ c AS (SELECT CAST(floor(x / 0.01e0) AS BIGINT) AS x, CAST(floor(y / 0.01e0) AS B
   count(*) AS est_count FROM p GROUP BY ALL)
 SELECT x, y, CAST(est_count AS BIGINT) AS est_count FROM c
 WHERE est_count >= 0.01e0 * (SELECT count(*) FROM p)"""
+
+HOTSPOT_PERSISTENCE_SQL = f"""WITH {_GRID}
+SELECT x, y, count(*) AS hot_days, CAST(sum(cnt) AS BIGINT) AS pickups_on_hot_days, max(gi) AS max_gi,
+  avg(gi) AS mean_gi FROM scored WHERE gi >= 1.96 GROUP BY x, y"""

@@ -186,6 +186,30 @@ def zone_od_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sum("copies").cast("bigint").alias("trips"))
 
 
+def zone_flow_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per readable zone, trip rows picked up and dropped off inside it.
+
+    ``net_inflow`` = drop-offs - pickups: zones with a large inflow collect
+    idle cabs, zones with an outflow run short of them.  Each point is
+    counted on its own, so a trip with only one readable point still counts
+    on that side.  Both points go through one parse and one range join.
+    """
+    roles = trips(spark, tables_dir).select("trip_id", F.explode(F.array(
+        F.struct(F.lit("p").alias("role"), F.col("pickup_point").alias("point")),
+        F.struct(F.lit("d").alias("role"), F.col("dropoff_point").alias("point")))).alias("r")
+    ).select("trip_id", "r.role", "r.point")
+    points = readable_points(roles, "point", keep=("trip_id", "role"))
+    zones = zone_rects(spark, tables_dir)
+    counts = range_join(zones.select("zone_id", "min_x", "min_y", "max_x", "max_y"), points).groupBy(
+        "zone_id").agg(F.count_if(F.col("role") == "p").alias("pickups"),
+                       F.count_if(F.col("role") == "d").alias("dropoffs"))
+    return zones.join(counts, "zone_id", "left").select(
+        "zone_id", "rectangle",
+        F.coalesce("pickups", F.lit(0)).cast("bigint").alias("pickups"),
+        F.coalesce("dropoffs", F.lit(0)).cast("bigint").alias("dropoffs"),
+    ).withColumn("net_inflow", F.col("dropoffs") - F.col("pickups"))
+
+
 _PICKUPS = Q.points("trip_records", "trip_id", "pickup_point")
 _PICKUPS_STRICT = Q.points("trip_records", "trip_id", "pickup_point", strict=True)
 _SITES = Q.points("poi_points", "point_id, kind", "geom", strip_parens=False)
@@ -247,3 +271,15 @@ FROM p JOIN d ON p.rid = d.rid
 JOIN z pz ON p.x BETWEEN pz.min_x AND pz.max_x AND p.y BETWEEN pz.min_y AND pz.max_y
 JOIN z dz ON d.x BETWEEN dz.min_x AND dz.max_x AND d.y BETWEEN dz.min_y AND dz.max_y
 GROUP BY ALL"""
+
+ZONE_FLOW_BALANCE_SQL = f"""WITH p AS ({_PICKUPS}),
+d AS ({Q.points('trip_records', 'trip_id', 'dropoff_point')}),
+z AS ({_ZONES}),
+pc AS (SELECT z.zone_id, count(*) AS n FROM z JOIN p ON p.x BETWEEN z.min_x AND z.max_x
+  AND p.y BETWEEN z.min_y AND z.max_y GROUP BY z.zone_id),
+dc AS (SELECT z.zone_id, count(*) AS n FROM z JOIN d ON d.x BETWEEN z.min_x AND z.max_x
+  AND d.y BETWEEN z.min_y AND z.max_y GROUP BY z.zone_id)
+SELECT z.zone_id, z.rectangle, CAST(coalesce(pc.n, 0) AS BIGINT) AS pickups,
+  CAST(coalesce(dc.n, 0) AS BIGINT) AS dropoffs,
+  CAST(coalesce(dc.n, 0) - coalesce(pc.n, 0) AS BIGINT) AS net_inflow
+FROM z LEFT JOIN pc ON pc.zone_id = z.zone_id LEFT JOIN dc ON dc.zone_id = z.zone_id"""

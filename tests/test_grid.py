@@ -108,6 +108,7 @@ ORACLE_JOBS = [
     (H.hotspot_significant_cells, H.SIGNIFICANT_HOT_CELLS_SQL),
     (H.zone_hot_cell_counts, H.ZONE_HOT_CELLS_SQL), (H.trip_quality_report, H.TRIP_QUALITY_SQL),
     (H.approx_heavy_cells, H.APPROX_HEAVY_CELLS_SQL),
+    (H.hotspot_persistence, H.HOTSPOT_PERSISTENCE_SQL),
 ]
 
 

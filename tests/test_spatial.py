@@ -127,7 +127,7 @@ ORACLE_JOBS = [
     (S.distance_join_pairs, S.PICKUP_SITE_PAIRS_SQL), (S.poi_proximity_pairs, S.SITE_PAIRS_SQL),
     (S.spatial_query_counts, S.SPATIAL_QUERY_COUNTS_SQL), (S.zone_counts, S.ZONE_TEXT_COUNTS_SQL),
     (S.poi_pickup_counts, S.SITE_PICKUP_COUNTS_SQL), (S.zone_daily_counts, S.ZONE_DAILY_COUNTS_SQL),
-    (S.zone_od_matrix, S.ZONE_OD_MATRIX_SQL),
+    (S.zone_od_matrix, S.ZONE_OD_MATRIX_SQL), (S.zone_flow_balance, S.ZONE_FLOW_BALANCE_SQL),
 ]
 
 
