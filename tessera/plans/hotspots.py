@@ -20,7 +20,6 @@ from tessera.plans import sqltext as Q
 from tessera.plans.inputs import pickup_events, pickups, trips, zone_rects
 from tessera.session import fresh_dir, materialized
 from tessera.sources.geo_text import load_trip_events, with_event
-from tessera.sources.sinks import write_split
 
 log = logging.getLogger(__name__)
 
@@ -68,24 +67,43 @@ def _ranking(events: DataFrame, grid: G.Grid) -> DataFrame:
     return G.rank_by_score(scored).select("rank", "x", "y", "z")
 
 
+def counts_with_skips(trips_df: DataFrame, grid: G.Grid = G.DEFAULT_GRID) -> DataFrame:
+    """One aggregation over the raw feed: ``(status, x, y, z, cnt)``.
+
+    ``status`` is ``ok`` for in-area events (one row per non-empty cell) and
+    ``bad_time``, ``bad_point`` or ``outside`` for the rest (one row each,
+    without a cell), so the skipped rows are counted in the same pass that
+    counts the cells.
+    """
+    ev = with_event(trips_df.select("pickup_at", "pickup_point"))
+    cells = ev.select(F.col("ts"), F.col("x").isNull().alias("_bad_point"),
+                      F.floor(F.col("x") / grid.step).alias("x"),
+                      F.floor(F.col("y") / grid.step).alias("y"),
+                      grid.time_index(F.col("ts")).alias("z"))
+    status = (F.when(F.col("ts").isNull(), "bad_time").when(F.col("_bad_point"), "bad_point")
+              .when(~G.in_study_area(grid), "outside").otherwise("ok"))
+    tagged = cells.withColumn("status", status)
+    ok = F.col("status") == "ok"
+    return tagged.groupBy(
+        "status", *[F.when(ok, F.col(c).cast("int")).alias(c) for c in ("x", "y", "z")]
+    ).agg(F.count(F.lit(1)).alias("cnt"))
+
+
 def hotspot_ranking(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The whole hotspot job: raw trips to every scored cell, ranked by Gi*.
 
-    Readable events and the unreadable rows (with a reason) are stored in one
-    pass; the number of skipped rows is logged; the ranking is stored and
-    returned in rank order.
+    Cell counts and the numbers of skipped rows come from one pass over the
+    feed; the skipped rows are logged by reason; the ranking is stored and
+    returned.
     """
     out = out_dir or fresh_dir(spark, "hotspot_ranking")
-    loaded = load_trip_events(trips(spark, tables_dir))
-    tagged = loaded.rows.withColumn("_status", F.lit("ok")).unionByName(
-        loaded.quarantine.withColumn("_status", F.lit("skipped")), allowMissingColumns=True)
-    write_split(tagged, "_status", f"{out}/events")
-    stored = spark.read.parquet(f"{out}/events")
-    skipped = stored.where(F.col("_status") == "skipped").groupBy("reason").count().collect()
-    log.info("hotspot_ranking skipped unreadable trip rows: %s",
-             {r["reason"]: r["count"] for r in skipped})
-    events = stored.where(F.col("_status") == "ok").select("trip_id", "ts", "x", "y")
-    _ranking(events, G.DEFAULT_GRID).write.parquet(f"{out}/ranking")
+    grid = G.DEFAULT_GRID
+    tally = materialized(counts_with_skips(trips(spark, tables_dir), grid))
+    skipped = {r["status"]: r["cnt"] for r in tally.where(F.col("status") != "ok").collect()}
+    log.info("hotspot_ranking skipped trip rows by reason: %s", skipped)
+    counts = tally.where(F.col("status") == "ok").select("x", "y", "z", "cnt")
+    scored = G.gi_star_scores(counts, grid)
+    G.rank_by_score(scored).select("rank", "x", "y", "z").write.parquet(f"{out}/ranking")
     return spark.read.parquet(f"{out}/ranking")
 
 
