@@ -1,7 +1,7 @@
-"""DuckDB SQL fragments for the reference statements of the jobs.
+"""DuckDB SQL fragments for the SQL statements that test the jobs.
 
 They restate the text-reading rules of :mod:`tessera.functions` in DuckDB SQL
-so that reference queries can start from the raw tables.
+so that those statements can start from the raw tables.
 """
 
 from __future__ import annotations

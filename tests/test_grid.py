@@ -98,7 +98,7 @@ def test_flagship_leader(spark, data_root):
     assert top["rank"] == 1 and top.gi is not None
 
 
-ORACLE_JOBS = [
+SQL_BACKED_JOBS = [
     (H.assign_grid_cells, H.CELLS_OF_PICKUPS_SQL), (H.clip_study_area, H.CLIPPED_CELLS_SQL),
     (H.cell_counts, H.CELL_COUNTS_SQL), (H.grid_moments, H.GRID_MOMENTS_SQL),
     (H.neighborhood_sums, H.NEIGHBORHOOD_SUMS_SQL), (H.gi_star_scores, H.GI_STAR_SCORES_SQL),
@@ -112,9 +112,9 @@ ORACLE_JOBS = [
 ]
 
 
-@pytest.mark.parametrize("job,sql", ORACLE_JOBS, ids=[j.__name__ for j, _ in ORACLE_JOBS])
+@pytest.mark.parametrize("job,sql", SQL_BACKED_JOBS, ids=[j.__name__ for j, _ in SQL_BACKED_JOBS])
 @pytest.mark.parametrize("sf", ["odd", "sf0.001"])
-def test_grid_jobs_match_reference_sql(spark, data_root, job, sql, sf):
+def test_grid_jobs_match_duckdb_sql(spark, data_root, job, sql, sf):
     d = data_dir(sf)
     got, want = compare(job(spark, d), sql, d)
     assert diff(got, want) == ""

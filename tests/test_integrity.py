@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from tessera.operators import integrity as I
 from tessera.plans import integrity as J
 from tests.compare import compare, data_dir, diff
-from tests.test_reports import forum  # noqa: F401
 
 
 def _tables(forum):
@@ -67,7 +66,7 @@ def test_validated_load_writes_clean_tables(forum, spark, tmp_path):
     assert spark.table("forum_community_comment_volume").count() == 2
 
 
-ORACLE_JOBS = [
+SQL_BACKED_JOBS = [
     (J.check_primary_key, J.PRIMARY_KEY_SQL), (J.check_not_null, J.NOT_NULL_SQL),
     (J.check_foreign_key, J.FOREIGN_KEY_SQL), (J.check_row_rules, J.ROW_RULES_SQL),
     (J.forum_constraint_violations, J.CONSTRAINT_VIOLATIONS_SQL),
@@ -77,9 +76,9 @@ ORACLE_JOBS = [
 ]
 
 
-@pytest.mark.parametrize("job,sql", ORACLE_JOBS, ids=[j.__name__ for j, _ in ORACLE_JOBS])
+@pytest.mark.parametrize("job,sql", SQL_BACKED_JOBS, ids=[j.__name__ for j, _ in SQL_BACKED_JOBS])
 @pytest.mark.parametrize("sf", ["odd", "sf0.001"])
-def test_integrity_jobs_match_reference_sql(spark, data_root, job, sql, sf):
+def test_integrity_jobs_match_duckdb_sql(spark, data_root, job, sql, sf):
     d = data_dir(sf)
     got, want = compare(job(spark, d), sql, d)
     assert diff(got, want) == ""
@@ -101,3 +100,15 @@ def test_quarantine_rejects_children_of_rejected_parents(spark):
         accepted[name] = st.where(F.col("_status") == "accepted").drop("_status")
     got = sorted((r.comment_id, r._status) for r in I.quarantine_status(comments, "comments", accepted).collect())
     assert got == [(10, "orphan"), (11, "accepted")]
+
+
+def test_cascading_delete_leaves_no_orphans(spark, data_root):
+    t = J.forum_tables(spark, data_dir("odd"))
+    batch = t["submissions"].where(F.col("score") < 0)
+    _, subs, coms = I.delete_cascade(t["submissions"], t["comments"], batch, "submission_id",
+                                     "comment_id")
+    gone = batch.select("submission_id").distinct()
+    assert coms.join(gone, "submission_id", "left_semi").count() == 0
+    assert subs.join(gone, "submission_id", "left_semi").count() == 0
+    kept = t["comments"].join(gone, "submission_id", "left_anti").count()
+    assert coms.count() == kept

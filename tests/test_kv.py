@@ -63,14 +63,14 @@ def test_missing_id_column_fails(spark):
         K.kv_ingest(spark.createDataFrame([(1, "x")], "seq long, name string"))
 
 
-ORACLE_JOBS = [(KV.kv_ingest, KV.CELL_STORE_SQL), (KV.kv_upsert, KV.UPSERT_SQL),
+SQL_BACKED_JOBS = [(KV.kv_ingest, KV.CELL_STORE_SQL), (KV.kv_upsert, KV.UPSERT_SQL),
                (KV.kv_multiget, KV.MULTIGET_SQL), (KV.kv_range_scan, KV.RANGE_SCAN_SQL),
                (KV.kv_delete, KV.DELETE_SQL)]
 
 
-@pytest.mark.parametrize("job,sql", ORACLE_JOBS, ids=[j.__name__ for j, _ in ORACLE_JOBS])
+@pytest.mark.parametrize("job,sql", SQL_BACKED_JOBS, ids=[j.__name__ for j, _ in SQL_BACKED_JOBS])
 @pytest.mark.parametrize("sf", ["odd", "sf0.001"])
-def test_kv_jobs_match_reference_sql(spark, data_root, job, sql, sf):
+def test_kv_jobs_match_duckdb_sql(spark, data_root, job, sql, sf):
     d = data_dir(sf)
     got, want = compare(job(spark, d), sql, d)
     assert diff(got, want) == ""
@@ -80,3 +80,12 @@ def test_store_is_laid_out_by_key(spark, data_root):
     store = KV.kv_ingest(spark, data_dir("sf0.001"))
     plan = store.where(F.col("key") == "x")._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(key), EqualTo(key,x)]" in plan
+
+
+def test_upsert_twice_equals_once(spark, store):
+    batch = spark.createDataFrame([("2_display_name", "2", "display_name", "deux"),
+                                   ("7_id", "7", "id", "7")],
+                                  "key string, id string, column_name string, value string")
+    once, _ = K.kv_upsert(store, batch)
+    twice, _ = K.kv_upsert(once, batch)
+    assert sorted(once.collect()) == sorted(twice.collect())

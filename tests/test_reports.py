@@ -1,5 +1,3 @@
-import datetime as dt
-
 import pytest
 
 from tessera.operators import reports as R
@@ -7,28 +5,6 @@ from tessera.plans import forum as FO
 from tests.compare import compare, data_dir, diff
 
 
-@pytest.fixture()
-def forum(spark):
-    # made-up forum rows for the test
-    authors = spark.createDataFrame([(1, "ann", None), (2, "bob", None), (3, "bob", None), (4, "dee", None)],
-                                    "author_id long, author_name string, created_utc timestamp_ntz")
-    subreddits = spark.createDataFrame([(10, "a", None, None, None), (20, "b", None, None, None),
-                                        (30, "c", None, None, None)],
-                                       "subreddit_id long, display_name string, title string, "
-                                       "created_utc timestamp_ntz, subscribers long")
-    day = lambda d: dt.datetime(2024, 1, d, 10)
-    submissions = spark.createDataFrame([
-        (100, 1, 10, "t", 4, day(1), 2), (101, 2, 10, "t", None, day(2), 2),
-        (102, 1, 20, "t", 0, None, None)],
-        "submission_id long, author_id long, subreddit_id long, title string, score int, "
-        "created_utc timestamp_ntz, num_comments int")
-    comments = spark.createDataFrame([
-        (1000, 100, 2, "x", 1, day(2)), (1001, 100, 3, "y", 1, day(3)), (1002, 101, 1, "", 1, day(3))],
-        "comment_id long, submission_id long, author_id long, body string, score int, "
-        "created_utc timestamp_ntz")
-    return authors, subreddits, submissions, comments
-
-
 def _ordered(df):
     return [tuple(r)[1:] for r in df.orderBy("rank").collect()]
 
@@ -84,7 +60,7 @@ def test_global_rank_spans_partitions(spark):
     assert sorted((r["rank"], r.v) for r in ranked) == [(i + 1, 4999 - i) for i in range(5000)]
 
 
-ORACLE_JOBS = [
+SQL_BACKED_JOBS = [
     (FO.community_comment_volume, FO.COMMENT_VOLUME_SQL), (FO.author_activity, FO.AUTHOR_ACTIVITY_SQL),
     (FO.discussion_intensity, FO.DISCUSSION_INTENSITY_SQL), (FO.daily_activity, FO.DAILY_ACTIVITY_SQL),
     (FO.community_author_contribution, FO.AUTHOR_CONTRIBUTION_SQL),
@@ -96,9 +72,9 @@ ORACLE_JOBS = [
 ]
 
 
-@pytest.mark.parametrize("job,sql", ORACLE_JOBS, ids=[j.__name__ for j, _ in ORACLE_JOBS])
+@pytest.mark.parametrize("job,sql", SQL_BACKED_JOBS, ids=[j.__name__ for j, _ in SQL_BACKED_JOBS])
 @pytest.mark.parametrize("sf", ["odd", "sf0.001"])
-def test_forum_jobs_match_reference_sql(spark, data_root, job, sql, sf):
+def test_forum_jobs_match_duckdb_sql(spark, data_root, job, sql, sf):
     d = data_dir(sf)
     got, want = compare(job(spark, d), sql, d)
     assert diff(got, want) == ""

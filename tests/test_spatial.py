@@ -120,7 +120,7 @@ def test_range_query_filter_reaches_typed_scan(spark, tmp_path):
     assert "PushedFilters: [IsNotNull(x), IsNotNull(y), GreaterThanOrEqual(x,0.0)" in plan
 
 
-ORACLE_JOBS = [
+SQL_BACKED_JOBS = [
     (S.load_points, S.POINTS_OF_INTEREST_SQL), (S.load_rectangles, S.ZONE_RECTANGLES_SQL),
     (S.load_trip_events, S.PICKUP_EVENTS_SQL), (S.range_query, S.PICKUPS_IN_RECTANGLE_SQL),
     (S.distance_query, S.PICKUPS_NEAR_CENTRE_SQL), (S.range_join_pairs, S.ZONE_PICKUP_PAIRS_SQL),
@@ -131,9 +131,9 @@ ORACLE_JOBS = [
 ]
 
 
-@pytest.mark.parametrize("job,sql", ORACLE_JOBS, ids=[j.__name__ for j, _ in ORACLE_JOBS])
+@pytest.mark.parametrize("job,sql", SQL_BACKED_JOBS, ids=[j.__name__ for j, _ in SQL_BACKED_JOBS])
 @pytest.mark.parametrize("sf", ["odd", "sf0.001"])
-def test_spatial_jobs_match_reference_sql(spark, data_root, job, sql, sf):
+def test_spatial_jobs_match_duckdb_sql(spark, data_root, job, sql, sf):
     d = data_dir(sf)
     got, want = compare(job(spark, d), sql, d)
     assert diff(got, want) == ""
