@@ -4,7 +4,6 @@ import math
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from tessera.operators import grid as G
 from tessera.plans import hotspots as H
