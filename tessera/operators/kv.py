@@ -95,12 +95,21 @@ def kv_multiget(store: DataFrame, requests: DataFrame) -> DataFrame:
     return answered.select("pos", "key", F.coalesce(F.col("value"), F.lit("")).alias("value")).orderBy("pos")
 
 
+def kv_range_cells(store: DataFrame, start_id: str, end_id: str,
+                   column: str = "display_name") -> DataFrame:
+    """Cells of ``column`` whose whole id lies in ``[start_id, end_id]`` by bytes.
+
+    Both predicates are plain comparisons, so they reach a stored store's
+    Parquet scan and skip row groups outside the id range.
+    """
+    return store.where(F.col("id").between(F.lit(start_id), F.lit(end_id))
+                       & (F.col("column_name") == F.lit(column)))
+
+
 def kv_range_scan(store: DataFrame, start_id: str, end_id: str,
                   column: str = "display_name") -> DataFrame:
-    """Cells of ``column`` whose whole id lies in ``[start_id, end_id]`` by bytes,
-    ranked by key."""
-    hit = store.where(F.col("id").between(F.lit(start_id), F.lit(end_id))
-                      & (F.col("column_name") == F.lit(column)))
+    """:func:`kv_range_cells`, ranked by key."""
+    hit = kv_range_cells(store, start_id, end_id, column)
     return with_global_rank(hit, [F.col("key").asc()]).select("rank", "key", "id", "value")
 
 

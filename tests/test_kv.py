@@ -89,3 +89,14 @@ def test_upsert_twice_equals_once(spark, store):
     once, _ = K.kv_upsert(store, batch)
     twice, _ = K.kv_upsert(once, batch)
     assert sorted(once.collect()) == sorted(twice.collect())
+
+
+def test_range_scan_filters_reach_stored_store(spark, data_root):
+    store = KV.kv_ingest(spark, data_dir("sf0.001"))
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    try:
+        plan = K.kv_range_cells(store, "15", "2")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert "GreaterThanOrEqual(id,15)" in plan and "LessThanOrEqual(id,2)" in plan
+    assert "EqualTo(column_name,display_name)" in plan

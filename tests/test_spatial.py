@@ -142,3 +142,17 @@ def test_spatial_jobs_match_duckdb_sql(spark, data_root, job, sql, sf):
 def test_zone_counts_are_ordered_by_text_bytes(spark, data_root):
     rows = [r.rectangle for r in S.zone_counts(spark, data_dir("odd")).collect()]
     assert rows == sorted(rows, key=lambda s: s.encode())
+
+
+def test_distance_filter_box_reaches_typed_scan(spark, tmp_path):
+    typed = tmp_path / "points"
+    spark.createDataFrame(POINTS, "pid int, x double, y double").write.parquet(str(typed))
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    try:
+        plan = distance_filter(spark.read.parquet(str(typed)), 0.0, 0.0, 1.0)._jdf.queryExecution() \
+            .executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    for bound in ("GreaterThanOrEqual(x,-1.000000001)", "LessThanOrEqual(x,1.000000001)",
+                  "GreaterThanOrEqual(y,-1.000000001)", "LessThanOrEqual(y,1.000000001)"):
+        assert bound in plan
