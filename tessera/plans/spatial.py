@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.geometry import parse_rect_literal
-from tessera.operators.spatial import distance_filter, distance_join, range_filter, range_join
+from tessera.operators.spatial import (distance, distance_filter, distance_join, range_filter,
+                                      range_join)
 from tessera.plans import sqltext as Q
 from tessera.plans.inputs import pickup_events, pickups, sites, trips, zone_rects
 from tessera.session import fresh_dir
@@ -99,20 +100,34 @@ def poi_proximity_pairs(spark: SparkSession, tables_dir: str, d: float = POI_PAI
     return distance_join(a, b, d).select("point_id_a", "point_id_b", "distance")
 
 
+def _filter_counts(p: DataFrame) -> DataFrame:
+    """The range and distance query counts from one pass over the points."""
+    min_x, min_y, max_x, max_y = parse_rect_literal(QUERY_RECTANGLE)
+    cx, cy = QUERY_CENTRE
+    in_rect = F.col("x").between(min_x, max_x) & F.col("y").between(min_y, max_y)
+    near = distance(F.col("x"), F.col("y"), F.lit(cx), F.lit(cy)) <= F.lit(QUERY_RADIUS)
+    both = p.agg(F.count_if(in_rect).alias("range_query"), F.count_if(near).alias("distance_query"))
+    return both.select(F.explode(F.array(
+        F.struct(F.lit("range_query").alias("query"), F.col("range_query").alias("count")),
+        F.struct(F.lit("distance_query").alias("query"), F.col("distance_query").alias("count"))
+    )).alias("q")).select("q.query", "q.count")
+
+
+def _counted(name: str, df: DataFrame) -> DataFrame:
+    return df.agg(F.count(F.lit(1)).alias("count")).select(F.lit(name).alias("query"), "count")
+
+
 def spatial_query_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One match count per query kind for the batch of four spatial queries.
 
-    The four counts are global aggregates; they are stacked with
-    ``unionByName``, each branch ending in a one-row partial-then-final count.
+    The two filters are counted in one pass over the pickups; each join is
+    counted by a partial-then-final count; the rows are stacked with
+    ``unionByName``.
     """
-    def counted(name: str, df: DataFrame) -> DataFrame:
-        return df.agg(F.count(F.lit(1)).alias("count")).select(F.lit(name).alias("query"), "count")
-
-    return (counted("range_query", range_query(spark, tables_dir))
-            .unionByName(counted("range_join_query", _zone_pickup_pairs(spark, tables_dir)))
-            .unionByName(counted("distance_query", distance_query(spark, tables_dir)))
-            .unionByName(counted("distance_join_query",
-                                 _pickup_site_pairs(spark, tables_dir, PICKUP_POI_RADIUS))))
+    return (_filter_counts(pickups(spark, tables_dir))
+            .unionByName(_counted("range_join_query", _zone_pickup_pairs(spark, tables_dir)))
+            .unionByName(_counted("distance_join_query",
+                                  _pickup_site_pairs(spark, tables_dir, PICKUP_POI_RADIUS))))
 
 
 def spatial_query_counts_from_files(spark: SparkSession, pickup_path: str, zone_path: str,
@@ -124,15 +139,9 @@ def spatial_query_counts_from_files(spark: SparkSession, pickup_path: str, zone_
     z = load_rect_file(spark, zone_path).rows
     s = readable_points(read_delimited(spark, site_path), "_c0", strip_parens=False, keep=()).select(
         F.col("x").alias("bx"), F.col("y").alias("by"))
-    rect = parse_rect_literal(QUERY_RECTANGLE)
-
-    def counted(name: str, df: DataFrame) -> DataFrame:
-        return df.agg(F.count(F.lit(1)).alias("count")).select(F.lit(name).alias("query"), "count")
-
-    return (counted("range_query", range_filter(p, *rect))
-            .unionByName(counted("range_join_query", range_join(z, p)))
-            .unionByName(counted("distance_query", distance_filter(p, *QUERY_CENTRE, QUERY_RADIUS)))
-            .unionByName(counted("distance_join_query", distance_join(p, s, PICKUP_POI_RADIUS))))
+    return (_filter_counts(p)
+            .unionByName(_counted("range_join_query", range_join(z, p)))
+            .unionByName(_counted("distance_join_query", distance_join(p, s, PICKUP_POI_RADIUS))))
 
 
 def zone_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
