@@ -54,6 +54,23 @@ def kv_ingest(rows: DataFrame, id_col: str = "id", seq_col: str = "seq") -> Data
     return latest_cells(unpivot_cells(rows, id_col, seq_col)).select(*CELL_COLUMNS)
 
 
+def read_entity_csv(spark, path: str, id_col: str = "id") -> DataFrame:
+    """Wide entity rows from header CSV files, every column as text, with a
+    ``seq`` column giving the write order: file, offset of the split within
+    the file, then the row's order in the split.  Later rows win.
+
+    A file without a header, or without an ``id_col`` column, is an error.
+    """
+    rows = (spark.read.option("header", "true").option("inferSchema", "false")
+            .option("escape", '"').option("multiLine", "false").csv(path))
+    if not rows.columns or id_col not in rows.columns:
+        raise ValueError(f"entity file has no {id_col!r} column: {rows.columns}")
+    seq = F.struct(F.col("_metadata.file_path").alias("file"),
+                   F.col("_metadata.file_block_start").alias("block"),
+                   F.monotonically_increasing_id().alias("line"))
+    return rows.select(seq.alias("seq"), *rows.columns)
+
+
 def key_collisions(writes: DataFrame) -> DataFrame:
     """Keys written from more than one (id, column) pair, such as id ``a_b`` with
     column ``c`` and id ``a`` with column ``b_c``."""

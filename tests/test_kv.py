@@ -100,3 +100,21 @@ def test_range_scan_filters_reach_stored_store(spark, data_root):
         spark.conf.unset("spark.sql.maxMetadataStringLength")
     assert "GreaterThanOrEqual(id,15)" in plan and "LessThanOrEqual(id,2)" in plan
     assert "EqualTo(column_name,display_name)" in plan
+
+
+def test_ingest_from_csv_keeps_file_order(spark, tmp_path):
+    folder = tmp_path / "entities"
+    folder.mkdir()
+    # made-up entity rows for the test
+    (folder / "a.csv").write_text("id,display_name\n1,one\n10,ten\n2,two\n20,twenty\n,skipped\n2,TWO\n")
+    store = K.kv_ingest(K.read_entity_csv(spark, str(folder)))
+    cells = {r.key: r.value for r in store.collect()}
+    assert len(cells) == 8 and cells["2_display_name"] == "TWO"
+
+
+def test_csv_without_id_column_fails(spark, tmp_path):
+    folder = tmp_path / "no_id"
+    folder.mkdir()
+    (folder / "a.csv").write_text("name,display_name\nx,y\n")
+    with pytest.raises(ValueError):
+        K.read_entity_csv(spark, str(folder))
