@@ -9,7 +9,6 @@ without that setting gets a fresh folder on the local disk.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -34,10 +33,7 @@ def shared_dir(spark: SparkSession) -> str:
 
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder path for one run of job ``name``."""
-    path = f"{shared_dir(spark)}/tessera/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    return f"{shared_dir(spark)}/tessera/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
