@@ -191,8 +191,9 @@ def near_copies(docs: DataFrame, n: int = 5, percent: int = 80, key: str = "doc_
     texts = docs.select(F.col(key).cast("long").alias("id"), F.col("text").cast("binary").alias("text"))
     sketches = stored(texts.select("id", sketch("text").alias("s")).select("id", "s.*"), "copies-sketches")
 
-    classes = sketches.where("n > 0").groupBy("digest").agg(F.min("id").alias("first"))
-    members = stored(sketches.select("id", "n", "digest").join(classes, "digest", "left")
+    classes = stored(sketches.where("n > 0").groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+                     .where("first < last").select("digest", "first"), "copies-repeated-sets")
+    members = stored(sketches.select("id", "n", "digest").join(broadcast_if_small(classes), "digest", "left")
                      .select("id", "n", F.coalesce("first", "id").alias("first")), "copies-classes")
     copies = members.where("id <> first").select("id")
     tokens = (sketches.join(broadcast_if_small(copies), "id", "left_anti")

@@ -111,16 +111,18 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(z, -60, 60)))
 
 
-def _context_vectors(ids: np.ndarray, size: int, index: np.ndarray) -> np.ndarray:
-    """Sum of ``index`` over the neighbours within two places of each id, scaled to length one.
+def _context_vectors(ids: np.ndarray, size: int, units: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """Sum of the index vectors met within two places of each id, scaled to length one.
 
-    Id 0 stands for unknown units and keeps a zero vector.
+    ``units`` pairs ids along the text with their index vectors.  Id 0 stands
+    for unknown units and keeps a zero vector.
     """
-    out = np.zeros((size, index.shape[1]))
-    for gap in (1, 2):
-        for here, there in ((ids[:-gap], index[gap:]), (ids[gap:], index[:-gap])):
-            for k in range(index.shape[1]):
-                out[:, k] += np.bincount(here, weights=there[:, k], minlength=size)
+    out = np.zeros((size, units[0][1].shape[1]))
+    for k in range(out.shape[1]):
+        met = sum(index[along, k] for along, index in units)
+        for gap in (1, 2):
+            out[:, k] += np.bincount(ids[:-gap], weights=met[gap:], minlength=size)
+            out[:, k] += np.bincount(ids[gap:], weights=met[:-gap], minlength=size)
     out[0] = 0
     return (out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)).astype(np.float32)
 
@@ -150,10 +152,10 @@ def fit_quality(texts: list[str], labels: list[int], dims: int = 24, vocabulary:
     word_ids, shape_ids = stream // len(shapes), stream % len(shapes)
     word_index, shape_index = sparse_index(len(words)), sparse_index(len(shapes))
     word_index[0] = 0
-    met = word_index[word_ids] + shape_index[shape_ids]
+    units = [(word_ids, word_index), (shape_ids, shape_index)]
     model = QualityModel(
-        words, shapes, _context_vectors(word_ids, len(words), met) + word_index.astype(np.float32),
-        _context_vectors(shape_ids, len(shapes), met) + shape_index.astype(np.float32),
+        words, shapes, _context_vectors(word_ids, len(words), units) + word_index.astype(np.float32),
+        _context_vectors(shape_ids, len(shapes), units) + shape_index.astype(np.float32),
         np.zeros(1), np.ones(1), [], 1.0)
     x, y = model.pool(texts), np.asarray(labels, dtype=np.float32)
     model.centre, model.spread = x.mean(axis=0), x.std(axis=0) + 1e-3

@@ -79,10 +79,11 @@ class BlobLedger:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder.rstrip("/")
-        for table, columns in (("scanned", "blob string, version string"),
-                               ("findings", "blob string, version string, place int, kind string, "
-                                            "start long, stop long")):
-            spark.createDataFrame([], columns).write.mode("append").parquet(f"{self.folder}/{table}")
+        text, number = "CAST(id AS STRING) AS {}".format, "id AS {}".format
+        scanned = [text("blob"), text("version")]
+        for table, columns in (("scanned", scanned), ("findings", [
+                *scanned, "CAST(id AS INT) AS place", text("kind"), number("start"), number("stop")])):
+            spark.range(0).selectExpr(*columns).write.mode("append").parquet(f"{self.folder}/{table}")
 
     def read(self, table: str, version: str) -> DataFrame:
         rows = self.spark.read.parquet(f"{self.folder}/{table}")

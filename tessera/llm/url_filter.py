@@ -66,9 +66,9 @@ def lexical_features(url: Column, host: Column, path: Column) -> dict[str, Colum
     text, number = F.lower(F.coalesce(url, F.lit(""))), lambda c: c.cast("double")
     length = F.length(text)
     share = lambda found: F.when(length > 0, found / length).otherwise(0.0)
-    times = lambda c: length - F.length(F.translate(text, c, ""))
-    entropy = sum((F.when(times(c) > 0, -share(times(c)) * F.log2(share(times(c)))).otherwise(0.0)
-                   for c in SYMBOLS), F.lit(0.0))
+    times = lambda c: length - F.length(F.replace(text, c, F.lit("")))
+    shares = F.transform(F.array(*map(F.lit, SYMBOLS)), lambda c: share(times(c)))
+    entropy = F.aggregate(shares, F.lit(0.0), lambda total, p: total - F.when(p > 0, p * F.log2(p)).otherwise(0.0))
     return {
         "length": number(length),
         "host_length": number(F.length(host)),
@@ -76,7 +76,7 @@ def lexical_features(url: Column, host: Column, path: Column) -> dict[str, Colum
         "depth": number(F.length(path) - F.length(F.translate(path, "/", ""))),
         "digit_share": share(length - F.length(F.translate(text, "0123456789", ""))),
         "entropy": entropy,
-        "parameters": number(times("=")),
+        "parameters": number(times(F.lit("="))),
         "hyphens": number(F.length(host) - F.length(F.translate(host, "-", ""))),
         "secure": number(text.startswith("https://").cast("int")),
         "fragment": number(text.contains("#").cast("int")),
