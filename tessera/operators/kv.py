@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.operators.layout import (BROADCAST_MAX_ROWS, broadcast_if_small, row_count_at_most,
+from tessera.operators.layout import (BROADCAST_MAX_BYTES, broadcast_if_small, estimated_bytes,
                                       with_global_rank)
 
 CELL_COLUMNS = ("key", "id", "column_name", "value")
@@ -109,13 +109,13 @@ def kv_upsert(store: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]
 def kv_multiget(store: DataFrame, requests: DataFrame) -> DataFrame:
     """``(pos, key, value)`` per request in ``pos`` order; a missing key gives ''.
 
-    When the distinct requested keys are few (a bounded count), the store is
+    When the distinct requested keys are small (measured first), the store is
     first cut to those keys by a broadcast semi-join, so a small batch of
     lookups reads the store once and shuffles only the matching cells.
     """
     values = store.select("key", "value")
     keys = requests.select("key").distinct()
-    if row_count_at_most(keys, BROADCAST_MAX_ROWS):
+    if estimated_bytes(keys) <= BROADCAST_MAX_BYTES:
         values = values.join(F.broadcast(keys), "key", "left_semi")
     answered = requests.select("pos", "key").join(values, "key", "left")
     return answered.select("pos", "key", F.coalesce(F.col("value"), F.lit("")).alias("value")).orderBy("pos")

@@ -8,19 +8,29 @@ from pyspark.sql.window import Window
 
 from tessera.session import ensure_checkpoint_dir
 
-# Above this many rows a side is joined by shuffle instead of broadcast.
-BROADCAST_MAX_ROWS = 2_000_000
+# Above this estimated size a side is joined by shuffle instead of broadcast.
+BROADCAST_MAX_BYTES = 64 << 20
 
 
-def row_count_at_most(df: DataFrame, limit: int) -> bool:
-    """True when ``df`` has at most ``limit`` rows; reads no more than needed."""
-    return df.limit(limit + 1).count() <= limit
+def estimated_bytes(df: DataFrame) -> int:
+    """Size of ``df`` in memory: 16 bytes per row and column, plus the length of texts.
+
+    One distributed aggregation over ``df``, so call it on stored or small
+    inputs; nested columns count as their text form.
+    """
+    per_row = F.lit(16 * len(df.columns))
+    for name, kind in df.dtypes:
+        if kind in ("string", "binary"):
+            per_row = per_row + F.coalesce(F.octet_length(F.col(f"`{name}`")), F.lit(0))
+        elif kind.startswith(("array", "map", "struct")):
+            per_row = per_row + F.coalesce(F.length(F.to_json(F.struct(F.col(f"`{name}`")))), F.lit(0))
+    return df.agg(F.sum(per_row.cast("long"))).first()[0] or 0
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast only after checking the side's size; otherwise leave the
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Hint a broadcast only after measuring the side's size; otherwise leave the
     join strategy to the planner (sort-merge or shuffled hash, AQE skew split)."""
-    return F.broadcast(df) if row_count_at_most(df, max_rows) else df
+    return F.broadcast(df) if estimated_bytes(df) <= max_bytes else df
 
 
 def with_global_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:

@@ -6,7 +6,7 @@ an equi-join on a tile key and apply the exact test only to the pairs that
 share a tile:
 
 * **Range join.**  Each rectangle is cut into the tiles it touches at a tile
-  level chosen so that it touches at most 64 of them; each point carries its
+  level chosen so that it touches at most 256 of them; each point carries its
   tile at every level in use.  A (point, rectangle) pair meets in exactly one
   tile, so no duplicate removal is needed and real duplicate rows survive.
   The tile side doubles per level, so a few huge rectangles do not explode
@@ -15,8 +15,7 @@ share a tile:
   copied into its 3x3 block of tiles and the probe side keeps one tile, so a
   pair within ``d`` meets in exactly one tile.
 
-The replicated side is broadcast only when its size, bounded by a count of its
-rows, is below a limit; beyond that the join shuffles both sides on the tile
+The replicated side is broadcast only when its measured size is below a limit; beyond that the join shuffles both sides on the tile
 key, where adaptive execution splits tiles that hold a large share of points.
 
 Distances are ``sqrt(dx*dx + dy*dy)`` in coordinate units; boundaries count as
@@ -30,7 +29,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.operators.layout import BROADCAST_MAX_ROWS, row_count_at_most
+from tessera.operators.layout import BROADCAST_MAX_BYTES, broadcast_if_small, estimated_bytes
 
 # Tile indexes are clamped to +-2**53 so that floor(v / side) stays exact and
 # monotone in v for any finite coordinate.
@@ -84,21 +83,15 @@ def _side() -> Column:
 _OCTAVE_STEPS = 64
 
 
-def rect_stats(rects: DataFrame) -> tuple[float | None, int, list[int]]:
-    """One pass over the rectangles: the median positive side, the row count,
-    and the log2 buckets of the positive sides."""
+def rect_stats(rects: DataFrame) -> tuple[float | None, list[int]]:
+    """One pass over the rectangles: the median positive side and the log2
+    buckets of the positive sides."""
     side = _side()
     row = rects.agg(
         F.percentile_approx(F.when(side > 0, side), 0.5, 1000).alias("median"),
-        F.count(F.lit(1)).alias("n"),
         F.collect_set(F.when(side > 0, F.floor(F.log2(side) * _OCTAVE_STEPS))).alias("buckets"),
     ).first()
-    return row["median"], row["n"], [int(b) for b in row["buckets"]]
-
-
-def default_tile_side(rects: DataFrame) -> float:
-    """About the median rectangle side; 0.01 when every rectangle is a point."""
-    return _tile_from_median(rect_stats(rects)[0])
+    return row["median"], [int(b) for b in row["buckets"]]
 
 
 def _tile_from_median(m: float | None) -> float:
@@ -133,15 +126,16 @@ def _level_side(base: float, level: Column) -> Column:
 
 def range_join(rects: DataFrame, points: DataFrame, tile: float | None = None,
                x: str = "x", y: str = "y",
-               broadcast_max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+               broadcast_max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
     """Every (rectangle row, point row) pair with the point inside or on the rectangle.
 
     ``rects`` needs ``min_x, min_y, max_x, max_y``; ``points`` needs ``x`` and
     ``y``.  Other columns of both sides are carried through; their names must
-    not clash.  Planning reads the rectangles once (tile side, row count,
-    levels in use); the points are read only by the join itself.
+    not clash.  Planning reads the rectangles for the tile side and levels in use,
+    and once more for the size of their tiles, which are broadcast when small;
+    the points are read only by the join itself.
     """
-    median, n_rects, buckets = rect_stats(rects)
+    median, buckets = rect_stats(rects)
     base = tile if tile is not None else _tile_from_median(median)
     levels = _levels_for(buckets, base)
     leveled = rects.withColumn("_lvl", _rect_level(base))
@@ -164,9 +158,7 @@ def range_join(rects: DataFrame, points: DataFrame, tile: float | None = None,
 
     point_tiles = points.withColumn("_pt", F.explode(F.array(*[point_tile(lv) for lv in levels])))
     point_tiles = point_tiles.select("*", "_pt._lvl", "_pt._tx", "_pt._ty").drop("_pt")
-    if n_rects * MAX_SIDE * MAX_SIDE <= broadcast_max_rows:
-        rect_tiles = F.broadcast(rect_tiles)
-    joined = point_tiles.join(rect_tiles, ["_lvl", "_tx", "_ty"], "inner")
+    joined = point_tiles.join(broadcast_if_small(rect_tiles, broadcast_max_bytes), ["_lvl", "_tx", "_ty"])
     inside = (F.col(x).between(F.col("min_x"), F.col("max_x"))
               & F.col(y).between(F.col("min_y"), F.col("max_y")))
     return joined.where(inside).drop("_lvl", "_tx", "_ty")
@@ -176,7 +168,7 @@ def distance_join(probe: DataFrame, build: DataFrame, d: float,
                   probe_xy: tuple[str, str] = ("x", "y"),
                   build_xy: tuple[str, str] = ("bx", "by"),
                   out: str = "distance",
-                  broadcast_max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+                  broadcast_max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
     """Every (probe row, build row) pair at distance ``<= d``, with the distance.
 
     The build side is the one copied into 3x3 tiles, so it should be the
@@ -188,7 +180,7 @@ def distance_join(probe: DataFrame, build: DataFrame, d: float,
         empty = probe.where(F.lit(False)).withColumns(
             {f.name: F.lit(None).cast(f.dataType) for f in build.schema.fields})
         return empty.withColumn(out, F.lit(None).cast("double"))
-    small = row_count_at_most(build, broadcast_max_rows // 9)
+    small = 9 * estimated_bytes(build) <= broadcast_max_bytes
     if d == 0:
         b = F.broadcast(build) if small else build
         joined = probe.join(b, (px == bx) & (py == by), "inner")

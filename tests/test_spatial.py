@@ -87,7 +87,7 @@ def test_tiled_distance_join_equals_all_pairs(spark, seed, d):
 def test_shuffled_range_join_equals_broadcast(spark):
     p, r, _, _ = _random(spark, 8)
     a = sorted(range_join(r, p).select("rid", "pid").collect())
-    b = sorted(range_join(r, p, broadcast_max_rows=0).select("rid", "pid").collect())
+    b = sorted(range_join(r, p, broadcast_max_bytes=-1).select("rid", "pid").collect())
     assert a == b
 
 
@@ -156,3 +156,15 @@ def test_distance_filter_box_reaches_typed_scan(spark, tmp_path):
     for bound in ("GreaterThanOrEqual(x,-1.000000001)", "LessThanOrEqual(x,1.000000001)",
                   "GreaterThanOrEqual(y,-1.000000001)", "LessThanOrEqual(y,1.000000001)"):
         assert bound in plan
+
+
+def test_many_small_zones_are_still_broadcast(spark):
+    rects = spark.range(60_000).selectExpr(
+        "id AS rid", "CAST(id % 300 AS DOUBLE) AS min_x", "CAST(id DIV 300 AS DOUBLE) AS min_y").selectExpr(
+        "*", "min_x + 0.5 AS max_x", "min_y + 0.5 AS max_y")
+    points = spark.range(2_000).selectExpr("id AS pid", "(id * 37 % 3000) / 10.0D AS x", "(id * 91 % 2000) / 10.0D AS y")
+    joined = range_join(rects, points)
+    assert "BroadcastHashJoin" in joined._jdf.queryExecution().executedPlan().toString()
+    inside = "x BETWEEN min_x AND max_x AND y BETWEEN min_y AND max_y"
+    want = points.crossJoin(rects).where(inside).select("rid", "pid")
+    assert sorted(joined.select("rid", "pid").collect()) == sorted(want.collect())
