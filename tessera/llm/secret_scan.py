@@ -18,6 +18,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.operators.layout import broadcast_if_small
+
 
 @dataclass(frozen=True)
 class SecretRule:
@@ -110,7 +112,7 @@ def with_secrets(versions: DataFrame, ledger: BlobLedger, rules: tuple[SecretRul
     span = F.struct("start", "place", "kind", "stop")
     found = ledger.read("findings", version).groupBy(F.col("blob").alias("_blob")).agg(
         F.sort_array(F.collect_list(span)).alias("_secrets"))
-    joined = versions.withColumn("_blob", blob).join(found, "_blob", "left")
+    joined = versions.withColumn("_blob", blob).join(broadcast_if_small(found), "_blob", "left")
     nothing = F.array().cast("array<struct<start: bigint, place: int, kind: string, stop: bigint>>")
     return joined.withColumn("secrets", F.coalesce("_secrets", nothing)).drop("_blob", "_secrets")
 
