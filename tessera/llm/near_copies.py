@@ -12,9 +12,10 @@ hold a link are ever compared:
 3. Documents that share composite tokens are put into groups of bounded size.
    The matrix lists which composite tokens occur in which group; two groups are
    opened together only if they have one in common.
-4. In an opened pair, the union of one group's n-grams bounds how much a
-   document of the other can share with any member.  Only documents that pass
-   are compared with the members, exactly.
+4. Bitmaps of n-grams first bound what a document can share with the members of
+   an opened group.  Only for documents that pass are whole sets brought together,
+   where the union of the group's n-grams bounds the overlap once more before
+   members are compared exactly.
 5. Links join documents into components.  Of the links within an opened pair only
    those that join something new are returned.
 
@@ -139,6 +140,38 @@ def composite_tokens(grams: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(out) if out else np.zeros(0, dtype=np.uint64)
 
 
+def bitmap(grams: np.ndarray) -> np.ndarray:
+    """One bit per n-gram hash in a map of four to eight times as many bits, as bytes."""
+    bits = np.zeros(1 << max(3, int(len(grams) * 4 - 1).bit_length()), dtype=np.uint8)
+    bits[(grams & np.uint64(len(bits) - 1)).astype(np.int64)] = 1
+    return np.packbits(bits, bitorder="little")
+
+
+def may_link(a: list[np.ndarray], b: list[np.ndarray] | None, a_sizes: np.ndarray, b_sizes: np.ndarray | None,
+             percent: int) -> np.ndarray:
+    """Which sets of ``a`` and then of ``b`` can link with one of the other side, judged by bitmaps.
+
+    Every bit that only one of two sets has stands for an n-gram that the other
+    lacks, which bounds what they share.  Without ``b``, sets of ``a`` meet each
+    other.
+    """
+    width = min(map(len, a + (b or [])))
+    fold = lambda maps: np.stack([np.bitwise_or.reduce(m.reshape(-1, width), axis=0) for m in maps])
+    one, two = fold(a), fold(b) if b else None
+    other, sizes = (one, a_sizes) if two is None else (two, b_sizes)
+    near_a, near_b = np.zeros(len(one), dtype=bool), np.zeros(len(other), dtype=bool)
+    for i, (row, size) in enumerate(zip(one, a_sizes)):
+        missing = np.bitwise_count(row & ~other).sum(axis=1, dtype=np.int64)
+        extra = np.bitwise_count(other & ~row).sum(axis=1, dtype=np.int64)
+        most = np.minimum(size - missing, sizes - extra)
+        close = 100 * most >= percent * (size + sizes - most)
+        if two is None:
+            close[i] = False
+        near_a[i] = close.any()
+        near_b |= close
+    return near_a | near_b if two is None else np.concatenate([near_a, near_b])
+
+
 def links_between(a: list[np.ndarray], b: list[np.ndarray] | None, percent: int) -> list[tuple[int, int]]:
     """Links between sets of ``a`` and ``b``, or within ``a``, that join separate components.
 
@@ -167,6 +200,14 @@ def links_between(a: list[np.ndarray], b: list[np.ndarray] | None, percent: int)
     return links
 
 
+def _with_texts(texts: DataFrame, openings: DataFrame, content, name: str) -> DataFrame:
+    """``openings`` with ``content`` of each document's text, which is computed once per document."""
+    fields = [c for c in openings.columns if c != "id"]
+    asked = stored(openings.groupBy("id").agg(F.collect_list(F.struct(*fields)).alias("asked")), name)
+    return (texts.join(broadcast_if_small(asked), "id").select("id", "asked", content("text").alias("content"))
+            .select("id", "content", F.explode("asked").alias("asked")).select("id", "content", "asked.*"))
+
+
 def near_copies(docs: DataFrame, n: int = 5, percent: int = 80, key: str = "doc_id") -> DataFrame:
     """``key, n_shingles, component_id`` of every document.
 
@@ -174,58 +215,77 @@ def near_copies(docs: DataFrame, n: int = 5, percent: int = 80, key: str = "doc_
     of ``n``-word shingles; ``component_id`` is the smallest key that can be
     reached over links, the document's own included.
     """
-    @pandas_udf("n long, digest binary, tokens array<long>")
+    @pandas_udf("n long, digest binary")
     def sketch(texts: pd.Series) -> pd.DataFrame:
-        sizes, digests, tokens = [], [], []
-        for text in texts:
-            grams = ngram_set(text or b"", n)
-            sizes.append(len(grams))
-            digests.append(xxhash.xxh3_128_digest(grams.tobytes()) if len(grams) else None)
-            tokens.append(composite_tokens(grams, percent).view(np.int64) if len(grams) else [])
-        return pd.DataFrame({"n": sizes, "digest": digests, "tokens": tokens})
+        sets = [ngram_set(text or b"", n) for text in texts]
+        return pd.DataFrame({"n": [len(s) for s in sets],
+                             "digest": [xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets]})
+
+    @pandas_udf("array<long>")
+    def composite(texts: pd.Series) -> pd.Series:
+        return pd.Series([composite_tokens(ngram_set(text, n), percent).view(np.int64) for text in texts])
+
+    @pandas_udf("binary")
+    def bits(texts: pd.Series) -> pd.Series:
+        return pd.Series([bitmap(ngram_set(text, n)).tobytes() for text in texts])
 
     @pandas_udf("binary")
     def whole_set(texts: pd.Series) -> pd.Series:
-        return pd.Series([ngram_set(text or b"", n).tobytes() for text in texts])
+        return pd.Series([ngram_set(text, n).tobytes() for text in texts])
 
     texts = docs.select(F.col(key).cast("long").alias("id"), F.col("text").cast("binary").alias("text"))
     sketches = stored(texts.select("id", sketch("text").alias("s")).select("id", "s.*"), "copies-sketches")
-
     classes = stored(sketches.where("n > 0").groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last"))
                      .where("first < last").select("digest", "first"), "copies-repeated-sets")
-    members = stored(sketches.select("id", "n", "digest").join(broadcast_if_small(classes), "digest", "left")
+    members = stored(sketches.join(broadcast_if_small(classes), "digest", "left")
                      .select("id", "n", F.coalesce("first", "id").alias("first")), "copies-classes")
-    copies = members.where("id <> first").select("id")
-    tokens = (sketches.join(broadcast_if_small(copies), "id", "left_anti")
-              .select("id", F.explode("tokens").alias("token")))
+
+    # Documents that can link with nothing but equal sets: copies, and those without words.
+    settled = members.where("id <> first OR n = 0").select("id")
+    tokens = (texts.join(broadcast_if_small(settled), "id", "left_anti")
+              .select("id", F.explode(composite("text")).alias("token")))
     same = Window.partitionBy("token")
     shared = stored(tokens.withColumns({"home": F.min("id").over(same), "last": F.max("id").over(same)})
                     .where("home < last").select("id", "token", "home"), "copies-shared-tokens")
 
-    homes = shared.groupBy("id").agg(F.min("home").alias("home")).join(members.select("id", "n"), "id")
+    # A document's home is the document with which it shares most tokens as their first owner.
+    homes = (shared.groupBy("id", "home").agg(F.count(F.lit(1)).alias("times"))
+             .groupBy("id").agg(F.max(F.struct("times", -F.col("home"))).alias("best"))
+             .select("id", (-F.col("best")["col2"]).alias("home")).join(members.select("id", "n"), "id"))
     room = homes.groupBy("home").agg(F.ceil(F.sum("n") / GROUP_TOKENS).alias("parts"))
-    group = F.struct("home", F.pmod(F.xxhash64("id"), F.col("parts")).alias("part"))
+    group = F.xxhash64("home", F.pmod(F.xxhash64("id"), F.col("parts")))
     grouped = stored(homes.join(room, "home").select("id", group.alias("group")).distinct(), "copies-groups")
-    matrix = stored(shared.select("id", "token").join(grouped, "id").select("token", "group").distinct(),
-                    "copies-matrix")
-    open_pairs = (matrix.select("token", F.col("group").alias("a"))
-                  .join(matrix.select("token", F.col("group").alias("b")), "token")
-                  .where("a <= b").select("a", "b").distinct())
-
-    sets = texts.join(broadcast_if_small(grouped), "id").select("id", "group", whole_set("text").alias("grams"))
-    sets = stored(sets.dropDuplicates(["id"]), "copies-sets")
-    sides = open_pairs.select("a", "b", F.explode(F.array_distinct(F.array("a", "b"))).alias("group"))
+    owned = stored(shared.select("id", "token").join(grouped, "id"), "copies-matrix")
+    matrix = owned.select("token", F.col("group").alias("other")).distinct()
+    meets = (owned.join(matrix, "token")
+             .select("id", F.least("group", "other").alias("a"), F.greatest("group", "other").alias("b"),
+                     (F.col("group") > F.col("other")).alias("second")).distinct())
+    meets = stored(meets, "copies-meetings")
+    openings = _with_texts(texts, meets.join(members.select("id", "n"), "id"), bits, "copies-openings")
+    # Most pairs of groups are tiny, so one call judges many of them.
+    calls = 1 + meets.count() // 2000
+
+    def passing(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.drop_duplicates(["a", "b", "id"]).sort_values(["a", "b", "second", "id"])
+        a, b, second, sizes = (rows[c].to_numpy() for c in ("a", "b", "second", "n"))
+        maps, near = [np.frombuffer(m, dtype=np.uint8) for m in rows["content"]], np.zeros(len(rows), dtype=bool)
+        borders = np.flatnonzero((a[1:] != a[:-1]) | (b[1:] != b[:-1])) + 1
+        for lo, hi in zip([0, *borders], [*borders, len(rows)]):
+            if hi - lo > 1:
+                split = hi - int(second[lo:hi].sum())
+                near[lo:hi] = may_link(maps[lo:split], maps[split:hi] or None, sizes[lo:split], sizes[split:hi], percent)
+        return rows.loc[near, ["a", "b", "second", "id", "n"]]
+    near = (openings.withColumn("call", F.pmod(F.xxhash64("a", "b"), F.lit(calls))).groupBy("call")
+            .applyInPandas(passing, "a long, b long, second boolean, id long, n long"))
+    near = _with_texts(texts, near, whole_set, "copies-near")
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["second", "id"])
-        ids, second = rows["id"].to_numpy(), rows["second"].to_numpy(dtype=bool)
-        grams = [np.frombuffer(g, dtype=np.uint64) for g in rows["grams"]]
-        split = int((~second).sum())
+        rows = rows.drop_duplicates("id").sort_values(["second", "id"])
+        ids, split = rows["id"].to_numpy(), int((~rows["second"].to_numpy(dtype=bool)).sum())
+        grams = [np.frombuffer(g, dtype=np.uint64) for g in rows["content"]]
         links = links_between(grams[:split], grams[split:] or None, percent)
         return pd.DataFrame([(ids[i], ids[j]) for i, j in links], columns=["src", "dst"], dtype="int64")
-    links = (sides.join(sets, "group").withColumn("second", F.col("group") != F.col("a"))
-             .select("a", "b", "second", "id", "grams").groupBy("a", "b")
-             .applyInPandas(compare, "src long, dst long"))
+    links = near.groupBy("a", "b").applyInPandas(compare, "src long, dst long")
     components = connected_components(stored(links, "copies-links"))
     return (members.join(components, members["first"] == components["node"], "left")
             .select(F.col("id").alias(key), F.col("n").alias("n_shingles"),
