@@ -69,14 +69,14 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
 
 def weighted_pagerank(edges: DataFrame, src: str = "src", dst: str = "dst",
                       weight: str = "weight", damping: float = 0.85,
-                      tol: float = 1e-8, max_iter: int = 500,
+                      tol: float = 1e-6, max_iter: int = 500,
                       check_every: int = 5) -> DataFrame:
     """``(node, pagerank)`` by power iteration; scores sum to 1.
 
     ``PR(v) = (1 - d) / N + d * (sum_u PR(u) w(u, v) / out(u)
     + sum_{dangling u} PR(u) / N)`` over the N nodes on any edge.  Iteration
     stops when the largest change of a score over one step falls below
-    ``tol`` times the score.
+    ``tol`` times the score; without that after ``max_iter`` steps it raises.
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
@@ -112,4 +112,6 @@ def weighted_pagerank(edges: DataFrame, src: str = "src", dst: str = "dst",
             change = new.agg(F.max(F.abs(F.col("pr") - F.col("_old")) / F.col("pr"))).first()[0]
             if change is not None and change < tol:
                 break
+    else:
+        raise RuntimeError("PageRank did not converge")
     return ranks.select("node", F.col("pr").alias("pagerank"))

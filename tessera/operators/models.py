@@ -41,24 +41,25 @@ def kmeans_centres(points: DataFrame, k: int = 20, seed: int = 7,
 
 
 def daily_cell_series(events: DataFrame, step: float = 0.01) -> DataFrame:
-    """``(cx, cy, day, pickups)`` for every cell with pickups and every day from
-    its first to its last pickup day, zeros included."""
+    """``(cx, cy, day, pickups)`` for every cell with pickups and every day of the
+    feed from the cell's first pickup on, zeros included.
+
+    The calendar holds the days that occur in the feed, so a mistyped year adds
+    one day and not the centuries up to it.
+    """
     counts = events.groupBy(F.floor(F.col("x") / step).alias("cx"), F.floor(F.col("y") / step).alias("cy"),
                             F.to_date("ts").alias("day")).agg(F.count(F.lit(1)).alias("pickups"))
-    spans = counts.groupBy("cx", "cy").agg(F.min("day").alias("d0"), F.max("day").alias("d1"))
-    days = spans.select("cx", "cy", F.explode(F.sequence("d0", "d1")).alias("day"))
+    calendar = F.array(*[F.lit(r["day"]) for r in counts.select("day").distinct().orderBy("day").collect()])
+    first = counts.groupBy("cx", "cy").agg(F.min("day").alias("first"))
+    days = first.select("cx", "cy", F.explode(F.filter(
+        calendar.cast("array<date>"), lambda d: d >= F.col("first"))).alias("day"))
     return days.join(counts, ["cx", "cy", "day"], "left").withColumn(
         "pickups", F.coalesce(F.col("pickups"), F.lit(0)))
 
 
 def demand_features(series: DataFrame) -> DataFrame:
     """Per (cell, day): today's count, lags, trailing means, weekday, and the
-    label ``next_day`` (the following day's count).
-
-    Days after four weeks without a pickup in the cell are left out: a
-    dormant cell says nothing about demand, and stray old dates would
-    otherwise fill the training set with zeros.
-    """
+    label ``next_day`` (the count of the following day, ``next_date``)."""
     w = Window.partitionBy("cx", "cy").orderBy("day")
     trailing7 = w.rowsBetween(-6, 0)
     return (series
@@ -69,9 +70,10 @@ def demand_features(series: DataFrame) -> DataFrame:
             .withColumn("mean_all", F.avg("pickups").over(
                 w.rowsBetween(Window.unboundedPreceding, 0)))
             .withColumn("sum28", F.sum("pickups").over(w.rowsBetween(-27, 0)))
-            .withColumn("weekday", F.dayofweek(F.date_add("day", 1)))
+            .withColumn("next_date", F.lead("day", 1).over(w))
+            .withColumn("weekday", F.dayofweek("next_date"))
             .withColumn("next_day", F.lead("pickups", 1).over(w))
-            .where(F.col("next_day").isNotNull() & (F.col("sum28") > 0)))
+            .where(F.col("next_day").isNotNull()))
 
 
 DEMAND_FEATURES = ["pickups", "lag1", "lag6", "mean7", "max7", "sum28", "mean_all", "weekday"]
@@ -98,7 +100,7 @@ def fit_demand_forecast(features: DataFrame, holdout_days: int = 14,
                        maxIter=20, maxDepth=3, stepSize=0.1, minInstancesPerNode=20, seed=seed)
     model = Pipeline(stages=[assembler, gbt]).fit(train)
     scored = model.transform(test).select(
-        "cx", "cy", F.date_add("day", 1).alias("day"), F.col("next_day").alias("actual"),
+        "cx", "cy", F.col("next_date").alias("day"), F.col("next_day").alias("actual"),
         F.greatest(F.col("mean7") + F.col("correction"), F.lit(0.0)).alias("predicted"),
         F.col("mean7").cast("double").alias("baseline"))
     m = scored.agg(F.sqrt(F.avg((F.col("predicted") - F.col("actual")) ** 2)).alias("rmse"),

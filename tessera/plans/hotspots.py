@@ -7,8 +7,6 @@ scored with Getis-Ord Gi*.  See :mod:`tessera.operators.grid` for the plan.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -21,8 +19,6 @@ from tessera.plans.inputs import pickup_events, pickups, trips, zone_rects
 from tessera.session import fresh_dir, materialized
 from tessera.sources.geo_text import load_trip_events, with_event
 
-log = logging.getLogger(__name__)
-
 
 def _counts(spark: SparkSession, tables_dir: str, grid: G.Grid = G.DEFAULT_GRID) -> DataFrame:
     """Cell counts, checkpointed: at most one row per grid cell, read by both
@@ -93,14 +89,13 @@ def hotspot_ranking(spark: SparkSession, tables_dir: str, out_dir: str | None =
     """The whole hotspot job: raw trips to every scored cell, ranked by Gi*.
 
     Cell counts and the numbers of skipped rows come from one pass over the
-    feed; the skipped rows are logged by reason; the ranking is stored and
-    returned.
+    feed.  The ranking is stored in ``ranking`` and the number of skipped rows by
+    reason next to it in ``skipped``; the ranking is returned.
     """
     out = out_dir or fresh_dir(spark, "hotspot_ranking")
     grid = G.DEFAULT_GRID
     tally = materialized(counts_with_skips(trips(spark, tables_dir), grid))
-    skipped = {r["status"]: r["cnt"] for r in tally.where(F.col("status") != "ok").collect()}
-    log.info("hotspot_ranking skipped trip rows by reason: %s", skipped)
+    tally.where(F.col("status") != "ok").select("status", "cnt").write.parquet(f"{out}/skipped")
     counts = tally.where(F.col("status") == "ok").select("x", "y", "z", "cnt")
     scored = G.gi_star_scores(counts, grid)
     G.rank_by_score(scored).select("rank", "x", "y", "z").write.parquet(f"{out}/ranking")

@@ -3,8 +3,6 @@ the quarantining batch loads, and deletes and key changes that cascade."""
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +12,6 @@ from tessera.session import fresh_dir
 from tessera.sources.sinks import materialize_table
 from tessera.sources.tables import read_table
 
-log = logging.getLogger(__name__)
 SCHEMA = I.FORUM
 
 
@@ -73,7 +70,7 @@ def forum_constraint_violations(spark: SparkSession, tables_dir: str) -> DataFra
     return I.constraint_violations(forum_tables(spark, tables_dir))
 
 
-def run_validated_load(spark: SparkSession, tables: dict[str, DataFrame], root: str) -> DataFrame:
+def store_if_valid(spark: SparkSession, tables: dict[str, DataFrame], root: str) -> DataFrame:
     """Validate every constraint, then store the tables and the five reports.
 
     Nothing is written unless all constraints hold; otherwise the summary is
@@ -96,15 +93,11 @@ def run_validated_load(spark: SparkSession, tables: dict[str, DataFrame], root:
 def validated_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The relational batch: per table, rows read and rows breaking a constraint.
 
-    When a constraint is broken the refusal is logged with the constraint
-    names and nothing but the summary is written.
+    When a constraint is broken the job ends with :class:`ConstraintViolation`,
+    which names the broken constraints and carries the summary; nothing but the
+    summary is written.
     """
-    try:
-        return run_validated_load(spark, forum_tables(spark, tables_dir),
-                                  fresh_dir(spark, "validated_load"))
-    except ConstraintViolation as refused:
-        log.error("%s", refused)
-        return refused.summary
+    return store_if_valid(spark, forum_tables(spark, tables_dir), fresh_dir(spark, "validated_load"))
 
 
 def quarantine_load(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -122,7 +115,7 @@ def quarantine_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     for name in SCHEMA.load_order:
         status = I.quarantine_status(tables[name], name, accepted)
         status.write.partitionBy("_status").parquet(f"{root}/{name}")
-        stored = spark.read.parquet(f"{root}/{name}")
+        stored = spark.read.schema(status.schema).parquet(f"{root}/{name}")
         accepted[name] = stored.where(F.col("_status") == "accepted").drop("_status")
         counts.append(stored.groupBy(F.col("_status").alias("status")).agg(
             F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("table_name"), "status", "n_rows"))

@@ -5,9 +5,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tessera.operators import grid as G
 from tessera.operators import models as M
 from tessera.plans.inputs import pickup_events, pickups
 from tessera.session import fresh_dir
@@ -17,15 +15,8 @@ log = logging.getLogger(__name__)
 
 
 def pickup_kmeans(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
-    """Twenty pickup clusters inside the study area, as candidate taxi-stand sites.
-
-    Pickups outside the study area (far-away or zero coordinates) are left
-    out so that they do not claim centres of their own.
-    """
-    g = G.DEFAULT_GRID
-    p = pickups(spark, tables_dir).where(F.col("x").between(g.min_lon, g.max_lon)
-                                         & F.col("y").between(g.min_lat, g.max_lat))
-    centres, _ = M.kmeans_centres(p, k=k)
+    """Twenty clusters of all readable pickups, as candidate taxi-stand sites."""
+    centres, _ = M.kmeans_centres(pickups(spark, tables_dir), k=k)
     return centres
 
 

@@ -11,13 +11,12 @@ over a dataset folder from scratch.
 State stays bounded where the result is bounded: grid cells, zone texts and
 days are aggregated in complete mode (no watermark, so late rows still count).
 The cell store and the validated comments grow with the data; they live in
-the sink tables, merged per batch, not in the query state.
+sink tables with a folder per batch, not in the query state.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tessera.operators import grid as G
@@ -25,13 +24,12 @@ from tessera.operators import kv as K
 from tessera.operators.layout import with_global_rank
 from tessera.operators.spatial import range_join
 from tessera.plans.inputs import zone_rects
-from tessera.session import ensure_checkpoint_dir, fresh_dir
+from tessera.session import fresh_dir
 from tessera.sources.geo_text import load_trip_events, readable_points
 from tessera.sources.tables import read_table
 from tessera.streaming.sources import table_stream
 
 ENTITY_COLUMNS = ["id", "display_name", "title", "subscribers", "created_utc"]
-STORE_BUCKETS = 16
 
 
 def _run(stream_writer, state: str) -> None:
@@ -40,10 +38,16 @@ def _run(stream_writer, state: str) -> None:
     q.awaitTermination()
 
 
-def _replace(path: str):
-    def write(batch: DataFrame, _epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
-    return write
+def _publish(batch: DataFrame, epoch: int, path: str) -> None:
+    """Store the output of one batch in a folder of its own, so readers keep the version before."""
+    batch.write.mode("overwrite").parquet(f"{path}/epoch={epoch}")
+
+
+def _latest(spark: SparkSession, path: str) -> DataFrame:
+    """The version that the last batch published."""
+    versions = spark.read.parquet(path)
+    last = versions.agg(F.max("epoch")).first()[0]
+    return versions.where(F.col("epoch") == F.lit(last)).drop("epoch")
 
 
 def _stream_cell_counts(spark: SparkSession, source: str, max_files: int | None) -> DataFrame:
@@ -56,9 +60,9 @@ def run_cell_counts(spark: SparkSession, source: str, state: str,
                     max_files: int | None = None) -> DataFrame:
     """Per-cell pickup counts of the study grid, updated per batch."""
     counts = _stream_cell_counts(spark, source, max_files)
-    _run(counts.writeStream.outputMode("complete").foreachBatch(_replace(f"{state}/cell_counts")),
-         state)
-    return spark.read.parquet(f"{state}/cell_counts")
+    _run(counts.writeStream.outputMode("complete").foreachBatch(
+        lambda batch, epoch: _publish(batch, epoch, f"{state}/cell_counts")), state)
+    return _latest(spark, f"{state}/cell_counts")
 
 
 def run_hotspot_ranking(spark: SparkSession, source: str, state: str,
@@ -72,10 +76,10 @@ def run_hotspot_ranking(spark: SparkSession, source: str, state: str,
         batch.write.mode("overwrite").parquet(f"{state}/counts/epoch={epoch}")
         counts = spark.read.parquet(f"{state}/counts/epoch={epoch}")
         ranked = G.rank_by_score(G.gi_star_scores(counts)).select("rank", "x", "y", "z")
-        ranked.write.mode("overwrite").parquet(f"{state}/ranking")
+        _publish(ranked, epoch, f"{state}/ranking")
 
     _run(counts.writeStream.outputMode("complete").foreachBatch(publish), state)
-    return spark.read.parquet(f"{state}/ranking")
+    return _latest(spark, f"{state}/ranking")
 
 
 def run_zone_counts(spark: SparkSession, source: str, zones: DataFrame, state: str,
@@ -85,9 +89,9 @@ def run_zone_counts(spark: SparkSession, source: str, zones: DataFrame, state: s
     points = readable_points(trips, "pickup_point", strict=True, keep=("trip_id",))
     pairs = range_join(zones, points)
     counts = pairs.groupBy("rectangle").agg(F.count(F.lit(1)).alias("count"))
-    _run(counts.writeStream.outputMode("complete").foreachBatch(_replace(f"{state}/zone_counts")),
-         state)
-    return spark.read.parquet(f"{state}/zone_counts")
+    _run(counts.writeStream.outputMode("complete").foreachBatch(
+        lambda batch, epoch: _publish(batch, epoch, f"{state}/zone_counts")), state)
+    return _latest(spark, f"{state}/zone_counts")
 
 
 def run_daily_activity(spark: SparkSession, source: str, state: str,
@@ -105,48 +109,40 @@ def run_daily_activity(spark: SparkSession, source: str, state: str,
         batch.write.mode("overwrite").parquet(f"{state}/days/epoch={epoch}")
         days = spark.read.parquet(f"{state}/days/epoch={epoch}").withColumn("total_events", F.col("submissions") + F.col("comments"))
         ranked = with_global_rank(days, [F.col("total_events").desc(), F.col("day").asc()])
-        ranked.select("rank", "day", "submissions", "comments", "total_events").write.mode(
-            "overwrite").parquet(f"{state}/daily_activity")
+        _publish(ranked.select("rank", "day", "submissions", "comments", "total_events"), epoch,
+                 f"{state}/daily_activity")
 
     _run(daily.writeStream.outputMode("complete").foreachBatch(publish), state)
-    return spark.read.parquet(f"{state}/daily_activity")
+    return _latest(spark, f"{state}/daily_activity")
 
 
 def run_kv_ingest(spark: SparkSession, source: str, state: str,
                   max_files: int | None = None) -> DataFrame:
     """The cell store kept current as entity rows stream in.
 
-    The store is partitioned by a hash bucket of the key.  Each batch keeps
-    its largest-``seq`` write per key, reads only the buckets it touches,
-    keeps per key the write with the larger ``seq`` and replaces just those
-    buckets.  The merge is idempotent, so a batch replayed after a restart
-    changes nothing.
+    Each batch stores its largest-``seq`` write per key in a folder of its own,
+    and reading picks the largest ``seq`` over all batches.  Nothing stored is
+    ever changed, so a batch that is cut short and replayed only writes its own
+    folder again.  :func:`compact_cells` writes the current store as one table.
     """
-    store_path = f"{state}/store"
     rows = table_stream(spark, source, "entity_rows", max_files)
 
-    def merge(batch: DataFrame, epoch: int) -> None:
-        writes = K.latest_cells(K.unpivot_cells(batch, "id", "seq", ENTITY_COLUMNS))
-        writes = writes.withColumn("bucket", F.pmod(F.xxhash64("key"), F.lit(STORE_BUCKETS)))
-        writes = writes.checkpoint(eager=True)
-        buckets = [r["bucket"] for r in writes.select("bucket").distinct().collect()]
-        if not buckets:
-            return
-        try:
-            old = spark.read.parquet(store_path).where(F.col("bucket").isin(buckets))
-            both = old.select(writes.columns).unionByName(writes)
-        except AnalysisException:
-            both = writes
-        merged = K.latest_cells(both.drop("bucket")).withColumn(
-            "bucket", F.pmod(F.xxhash64("key"), F.lit(STORE_BUCKETS)))
-        staged = f"{state}/staging/epoch={epoch}"
-        merged.write.mode("overwrite").parquet(staged)
-        (spark.read.parquet(staged).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(store_path))
-
-    ensure_checkpoint_dir(spark)
-    _run(rows.writeStream.foreachBatch(merge), state)
-    return spark.read.parquet(store_path).select(*K.CELL_COLUMNS)
+    def append(batch: DataFrame, epoch: int) -> None:
+        _publish(K.latest_cells(K.unpivot_cells(batch, "id", "seq", ENTITY_COLUMNS)), epoch, f"{state}/cells")
+
+    _run(rows.writeStream.foreachBatch(append), state)
+    return current_cells(spark, state)
+
+
+def current_cells(spark: SparkSession, state: str) -> DataFrame:
+    """The cell store of all batches so far."""
+    return K.latest_cells(spark.read.parquet(f"{state}/cells").drop("epoch")).select(*K.CELL_COLUMNS)
+
+
+def compact_cells(spark: SparkSession, state: str, path: str) -> DataFrame:
+    """Write the current store as one table to the new folder ``path``."""
+    current_cells(spark, state).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def comment_status(comments: DataFrame, submissions: DataFrame, authors: DataFrame) -> DataFrame:
@@ -166,27 +162,18 @@ def run_comment_validation(spark: SparkSession, source: str, submissions: DataFr
                            authors: DataFrame, state: str, max_files: int | None = None) -> DataFrame:
     """Validate streamed comments against the static parents.
 
-    Exact repeated rows pass once however far apart they arrive (the seen
-    rows are query state).  Accepted rows are appended to the clean table and
-    the others to the quarantine, each batch into its own epoch partition,
-    so a replayed batch overwrites rather than duplicates its output.
+    Exact repeated rows pass once however far apart they arrive; the query state
+    keeps a digest of each row seen, in which NULL and empty text differ.  Every
+    batch is written once, into its own epoch folder, so a replayed batch
+    overwrites rather than duplicates its output.
     """
-    stream = table_stream(spark, source, "comments", max_files).dropDuplicates()
+    comments = table_stream(spark, source, "comments", max_files)
+    whole_row = F.to_json(F.struct(*comments.columns), {"ignoreNullFields": "false"})
+    stream = comments.withColumn("_row", F.sha2(whole_row, 256)).dropDuplicates(["_row"]).drop("_row")
     checked = comment_status(stream, submissions, authors)
-
-    def sink(batch: DataFrame, epoch: int) -> None:
-        tagged = batch.withColumn("epoch", F.lit(epoch))
-        (tagged.where(F.col("status") == "accepted").drop("status").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(f"{state}/clean"))
-        (tagged.where(F.col("status") != "accepted").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("epoch")
-         .parquet(f"{state}/quarantine"))
-
-    _run(checked.writeStream.foreachBatch(sink), state)
-    clean = spark.read.parquet(f"{state}/clean").select(
-        "comment_id", "submission_id", F.lit("accepted").alias("status"))
-    rejected = spark.read.parquet(f"{state}/quarantine").select("comment_id", "submission_id", "status")
-    return clean.unionByName(rejected)
+    _run(checked.writeStream.foreachBatch(
+        lambda batch, epoch: _publish(batch, epoch, f"{state}/comments")), state)
+    return spark.read.parquet(f"{state}/comments").select("comment_id", "submission_id", "status")
 
 
 def streaming_cell_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,14 +9,12 @@ def table_stream(spark: SparkSession, folder: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files of table ``name`` in ``folder``.
 
-    Files named ``<name>.parquet`` or ``<name>-*.parquet`` are picked up as
-    they appear; each micro-batch reads at most ``max_files_per_trigger`` new
-    files.
+    The table may be one file, several files named ``<name>-*.parquet`` or
+    folders of part files with such names.  Files are picked up as they appear;
+    each micro-batch reads at most ``max_files_per_trigger`` new files.
     """
-    base = folder.rstrip("/")
-    schema = spark.read.parquet(f"{base}/{name}*.parquet").schema
-    reader = (spark.readStream.schema(schema)
-              .option("pathGlobFilter", f"{{{name}.parquet,{name}-*.parquet}}"))
+    files = f"{folder.rstrip('/')}/{{{name},{name}-*}}.parquet"
+    reader = spark.readStream.schema(spark.read.parquet(files).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(base)
+    return reader.parquet(files)

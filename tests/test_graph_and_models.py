@@ -70,8 +70,22 @@ def test_kmeans_assigns_points_to_nearest_centre(spark, data_root):
     d = data_dir("sf0.001")
     centres = MP.pickup_kmeans(spark, d).collect()
     assert len(centres) == 20
-    pts = pickups(spark, d).where(F.col("x").between(-74.5, -73.7) & F.col("y").between(40.5, 40.9))
-    assert sum(c.pickups for c in centres) == pts.count()
+    assert sum(c.pickups for c in centres) == pickups(spark, d).count()
+
+
+def test_dormant_cells_are_scored_to_the_last_day(spark):
+    days = [f"2025-01-{d:02d} 08:00:00" for d in range(1, 31)]
+    rows = [(days[0], 0.005, 0.005)] + [(day, 0.015, 0.005) for day in days] + [("0202-01-01 00:00:00", 0.015, 0.005)]
+    events = spark.createDataFrame(rows, "t string, x double, y double").selectExpr("CAST(t AS TIMESTAMP_NTZ) AS ts", "x", "y")
+    scored = M.demand_features(M.daily_cell_series(events))
+    assert scored.where("cx = 0").count() == 29 and scored.where("cx = 1").count() == 30
+    assert scored.where("cx = 0").agg(F.max("next_date").cast("string")).first()[0] == "2025-01-30"
+
+
+def test_pagerank_raises_when_it_does_not_converge(spark):
+    edges = spark.createDataFrame([(1, 2, 1), (2, 3, 1), (3, 1, 1), (1, 3, 1)], "src long, dst long, weight long")
+    with pytest.raises(RuntimeError):
+        weighted_pagerank(edges, max_iter=2)
 
 
 def test_demand_forecast_beats_trailing_mean(spark, data_root):

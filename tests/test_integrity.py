@@ -52,13 +52,13 @@ def test_clean_tables_have_no_violations(forum):
 def test_validated_load_refuses_dirty_tables(spark, data_root, tmp_path):
     tables = J.forum_tables(spark, data_dir("sf0.001"))
     with pytest.raises(J.ConstraintViolation) as refused:
-        J.run_validated_load(spark, tables, str(tmp_path / "load"))
+        J.store_if_valid(spark, tables, str(tmp_path / "load"))
     assert "pk_comments" in refused.value.broken or refused.value.broken
     assert not (tmp_path / "load" / "forum_authors").exists()
 
 
 def test_validated_load_writes_clean_tables(forum, spark, tmp_path):
-    stored = J.run_validated_load(spark, _tables(forum), str(tmp_path / "clean"))
+    stored = J.store_if_valid(spark, _tables(forum), str(tmp_path / "clean"))
     assert sorted(r.table_name for r in stored.collect()) == ["authors", "comments", "submissions",
                                                                "subreddits"]
     assert spark.table("forum_community_comment_volume").count() == 2
@@ -68,7 +68,7 @@ SQL_BACKED_JOBS = [
     (J.check_primary_key, J.PRIMARY_KEY_SQL), (J.check_not_null, J.NOT_NULL_SQL),
     (J.check_foreign_key, J.FOREIGN_KEY_SQL), (J.check_row_rules, J.ROW_RULES_SQL),
     (J.forum_constraint_violations, J.CONSTRAINT_VIOLATIONS_SQL),
-    (J.validated_load, J.LOAD_SUMMARY_SQL), (J.quarantine_load, J.QUARANTINE_COUNTS_SQL),
+    (J.quarantine_load, J.QUARANTINE_COUNTS_SQL),
     (J.delete_restrict, J.DELETE_RESTRICT_SQL), (J.delete_cascade, J.DELETE_CASCADE_SQL),
     (J.update_key_cascade, J.UPDATE_KEY_CASCADE_SQL),
 ]
@@ -110,3 +110,19 @@ def test_cascading_delete_leaves_no_orphans(spark, data_root):
     assert subs.join(gone, "submission_id", "left_semi").count() == 0
     kept = t["comments"].join(gone, "submission_id", "left_anti").count()
     assert coms.count() == kept
+
+
+def test_the_batch_ends_with_an_error_and_carries_its_summary(spark, data_root):
+    d = data_dir("odd")
+    with pytest.raises(J.ConstraintViolation) as refused:
+        J.validated_load(spark, d)
+    got, want = compare(refused.value.summary, J.LOAD_SUMMARY_SQL, d)
+    assert diff(got, want) == ""
+
+
+def test_an_empty_table_has_no_quarantine_counts(spark, data_root, tmp_path):
+    for name in ("authors", "subreddits", "submissions", "comments"):
+        table = spark.read.parquet(f"{data_dir('odd')}/{name}.parquet")
+        (table.limit(0) if name == "comments" else table).write.parquet(str(tmp_path / f"{name}.parquet"))
+    counts = J.quarantine_load(spark, str(tmp_path)).collect()
+    assert {r["table_name"] for r in counts} == {"authors", "subreddits", "submissions"}

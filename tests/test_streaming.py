@@ -111,3 +111,31 @@ def test_comment_validation_passes_repeats_once(spark, src, tmp_path):
     comments = spark.read.parquet(f"{src}/comments.parquet").distinct()
     want = S.comment_status(comments, subs, authors).select("comment_id", "submission_id", "status")
     assert rows_of(got.collect()) == rows_of(want.collect())
+
+
+def test_tables_stored_as_folders_are_streamed(spark, src, tmp_path):
+    feed = tmp_path / "feed"
+    for name in ("trip_records", "entity_rows"):
+        spark.read.parquet(f"{src}/{name}.parquet").repartition(3).write.parquet(str(feed / f"{name}.parquet"))
+    got = S.run_cell_counts(spark, str(feed), str(tmp_path / "cells"), max_files=2)
+    assert rows_of(got.collect()) == rows_of(G.cell_counts(pickup_events(spark, src)).collect())
+    got = S.run_kv_ingest(spark, str(feed), str(tmp_path / "store"), max_files=1)
+    want = rows_of(K.kv_ingest(spark.read.parquet(f"{src}/entity_rows.parquet")).collect())
+    assert rows_of(got.collect()) == want
+    # a batch that was written but not recorded is replayed and changes nothing
+    last = sorted((tmp_path / "store" / "checkpoint" / "commits").glob("[0-9]*"), key=lambda p: int(p.name))[-1]
+    last.unlink()
+    last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
+    assert rows_of(S.run_kv_ingest(spark, str(feed), str(tmp_path / "store")).collect()) == want
+    assert rows_of(S.compact_cells(spark, str(tmp_path / "store"), str(tmp_path / "one")).collect()) == want
+
+
+@pytest.mark.parametrize("scores", [(1, 2), (-1, -2)])
+def test_feeds_that_are_all_clean_or_all_bad(spark, tmp_path, scores):
+    columns = "comment_id long, submission_id long, author_id long, body string, score int"
+    rows = [(1, 1, 1, None, scores[0]), (1, 1, 1, "", scores[0]), (1, 1, 1, "", scores[0]), (2, 1, 1, "x", scores[1])]
+    spark.createDataFrame(rows, columns).write.parquet(str(tmp_path / "feed" / "comments.parquet"))
+    parents = spark.createDataFrame([(1, 1)], "submission_id long, author_id long")
+    got = S.run_comment_validation(spark, str(tmp_path / "feed"), parents, parents, str(tmp_path / "state")).collect()
+    status = "accepted" if scores[0] > 0 else "check"
+    assert sorted(map(tuple, got)) == [(1, 1, status), (1, 1, status), (2, 1, status)]
