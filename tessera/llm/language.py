@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.functions import pandas_udf
 
 from tessera.llm.learning import best_temperature, learning_sample, softmax
+from tessera.llm.store import in_short_batches
 
 UNDETERMINED = "und"
 OTHER = re.compile(r"[\W\d_]+")
@@ -135,6 +136,7 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A text is rejected when it has no letter or its calibrated score is below
     the model's threshold.
     """
+    in_short_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @pandas_udf("lang_pred string, score double, rejected boolean")

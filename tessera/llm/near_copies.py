@@ -36,7 +36,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from tessera.llm.store import stored
+from tessera.llm.store import in_short_batches, stored
 from tessera.operators.graph import connected_components
 from tessera.operators.layout import broadcast_if_small
 
@@ -47,7 +47,7 @@ REDEALS = 3
 class WordHashes(dict):
     """64-bit hash of each word; remembers up to ``room`` words."""
 
-    def __init__(self, room: int = 500_000):
+    def __init__(self, room: int = 100_000):
         super().__init__()
         self.room = room
 
@@ -215,11 +215,15 @@ def near_copies(docs: DataFrame, n: int = 5, percent: int = 80, key: str = "doc_
     of ``n``-word shingles; ``component_id`` is the smallest key that can be
     reached over links, the document's own included.
     """
+    in_short_batches(docs.sparkSession)
+
     @pandas_udf("n long, digest binary")
     def sketch(texts: pd.Series) -> pd.DataFrame:
-        sets = [ngram_set(text or b"", n) for text in texts]
-        return pd.DataFrame({"n": [len(s) for s in sets],
-                             "digest": [xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets]})
+        rows = []
+        for text in texts:
+            grams = ngram_set(text or b"", n)
+            rows.append((len(grams), xxhash.xxh3_128_digest(grams.tobytes()) if len(grams) else None))
+        return pd.DataFrame(rows, columns=["n", "digest"])
 
     @pandas_udf("array<long>")
     def composite(texts: pd.Series) -> pd.Series:

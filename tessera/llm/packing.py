@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from tokenizers import Tokenizer
 
-from tessera.llm.store import stored
+from tessera.llm.store import in_short_batches, stored
 
 # How the public byte-level BPE splits text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -43,7 +43,7 @@ class WordIds(dict):
     text's ids are those of its words in a row.  Remembers up to ``room`` words.
     """
 
-    def __init__(self, encode, before: str, room: int = 400_000):
+    def __init__(self, encode, before: str, room: int = 150_000):
         super().__init__()
         self.encode, self.before, self.room = encode, before, room
 
@@ -100,6 +100,7 @@ def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None, tokenizer: s
     must be readable on every executor; by default the environment variable
     TOKENIZER_DIR names it.
     """
+    in_short_batches(docs.sparkSession)
     end = np.array([end_id], dtype="<u4").tobytes()
 
     @pandas_udf("array<struct<piece: int, start: long, length: long, token_ids: binary>>")

@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.functions import pandas_udf
 
 from tessera.llm.learning import Adam, best_temperature, learning_sample
+from tessera.llm.store import in_short_batches
 
 LETTERS = re.compile(r"[^\W\d_]+")
 REPEATED = re.compile(r"(.)\1+")
@@ -52,7 +53,7 @@ class WordCodes(dict):
     Remembers up to ``room`` words; further words are looked up anew each time.
     """
 
-    def __init__(self, words: dict[str, int], shapes: dict[str, int], room: int = 400_000):
+    def __init__(self, words: dict[str, int], shapes: dict[str, int], room: int = 200_000):
         super().__init__()
         self.words, self.shapes, self.room = words, shapes, room
 
@@ -188,6 +189,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", label
 
 def with_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """``docs`` with ``score``, the probability that its whole text is of good quality."""
+    in_short_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @pandas_udf("double")
