@@ -49,7 +49,8 @@ def daily_cell_series(events: DataFrame, step: float = 0.01) -> DataFrame:
     """
     counts = events.groupBy(F.floor(F.col("x") / step).alias("cx"), F.floor(F.col("y") / step).alias("cy"),
                             F.to_date("ts").alias("day")).agg(F.count(F.lit(1)).alias("pickups"))
-    calendar = F.array(*[F.lit(r["day"]) for r in counts.select("day").distinct().orderBy("day").collect()])
+    feed_days = counts.select(F.col("day").cast("string")).distinct().collect()
+    calendar = F.array(*[F.lit(day) for day in sorted(r["day"] for r in feed_days if r["day"])])
     first = counts.groupBy("cx", "cy").agg(F.min("day").alias("first"))
     days = first.select("cx", "cy", F.explode(F.filter(
         calendar.cast("array<date>"), lambda d: d >= F.col("first"))).alias("day"))
