@@ -9,6 +9,9 @@ hold a link are ever compared:
    one composite token.  Linked sets differ in so few n-grams that with enough
    parts at least one part is the same in both, so linked documents share a
    composite token.  Number and borders of the parts depend on the set's size.
+   There are more parts than that needs, so linked documents share several tokens
+   and each may leave out its most widespread ones: those that lie within a passage
+   common to many otherwise different documents.
 3. Documents that share composite tokens are put into groups of bounded size.
    The matrix lists which composite tokens occur in which group; two groups are
    opened together only if they have one in common.
@@ -101,19 +104,24 @@ def parts_of_class(percent: int, smallest: int, beyond: int) -> tuple[np.ndarray
 
     Linked sets of fewer than ``beyond`` n-grams differ in at most ``differ`` of
     them, so of ``differ + 1 + spare`` parts more than ``spare`` are the same.
+    A quarter more parts than differences leaves room to ignore widespread ones.
     None where linked sets must be equal.
     """
     differ = 2 * (beyond - 1) * (100 - percent) // (100 + percent)
     if differ == 0:
         return None
-    spare = int(np.ceil(2 * (differ + 1) * np.exp(-smallest / (differ + 1))))
+    spare = int(np.ceil(2 * (differ + 1) * np.exp(-smallest / (differ + 1)))) + (differ + 1) // 4
     parts = differ + 1 + spare
     return np.array([(i << 64) // parts for i in range(1, parts)], dtype=np.uint64), spare
 
 
-def composite_tokens(grams: np.ndarray, percent: int) -> np.ndarray:
+def composite_tokens(grams: np.ndarray, percent: int) -> list[tuple[int, np.ndarray]]:
     """Hashes of the parts of a set, for its own size class and the next larger one.
 
+    One entry per cut: how many of its tokens may be left out, and the tokens.
+    Linked sets share more tokens of a cut than either may leave out, so if both
+    leave out the last ones of one common order, they still share the first.
+
     A set with more empty parts than it may ignore is cut again by another
     hash.  Linked sets share a part that is not empty, or both are cut again;
     after the last cut, empty parts count as well.
@@ -134,10 +142,10 @@ def composite_tokens(grams: np.ndarray, percent: int) -> np.ndarray:
             tokens = mixed(content + np.arange(len(content), dtype=np.uint64), c * REDEALS + cut + 2)
             filled = ends[1:] > ends[:-1]
             again = len(filled) - filled.sum() > spare
-            out.append(tokens if again and cut == REDEALS - 1 else tokens[filled])
+            out.append((max(0, spare - int((~filled).sum())), tokens if again and cut == REDEALS - 1 else tokens[filled]))
             if not again:
                 break
-    return np.concatenate(out) if out else np.zeros(0, dtype=np.uint64)
+    return out
 
 
 def bitmap(grams: np.ndarray) -> np.ndarray:
@@ -225,9 +233,11 @@ def near_copies(docs: DataFrame, n: int = 5, percent: int = 80, key: str = "doc_
             rows.append((len(grams), xxhash.xxh3_128_digest(grams.tobytes()) if len(grams) else None))
         return pd.DataFrame(rows, columns=["n", "digest"])
 
-    @pandas_udf("array<long>")
+    @pandas_udf("array<array<long>>")
     def composite(texts: pd.Series) -> pd.Series:
-        return pd.Series([composite_tokens(ngram_set(text, n), percent).view(np.int64) for text in texts])
+        # Each cut's tokens follow the number that may be left out.
+        return pd.Series([[np.concatenate([[spare], tokens.view(np.int64)])
+                           for spare, tokens in composite_tokens(ngram_set(text, n), percent)] for text in texts])
 
     @pandas_udf("binary")
     def bits(texts: pd.Series) -> pd.Series:
@@ -247,10 +257,15 @@ def near_copies(docs: DataFrame, n: int = 5, percent: int = 80, key: str = "doc_
     # Documents that can link with nothing but equal sets: copies, and those without words.
     settled = members.where("id <> first OR n = 0").select("id")
     tokens = (texts.join(broadcast_if_small(settled), "id", "left_anti")
-              .select("id", F.explode(composite("text")).alias("token")))
+              .select("id", F.posexplode(composite("text")).alias("cut", "tokens"))
+              .select("id", "cut", F.col("tokens")[0].cast("int").alias("spare"),
+                      F.explode(F.slice("tokens", 2, F.size("tokens") - 1)).alias("token")))
     same = Window.partitionBy("token")
-    shared = stored(tokens.withColumns({"home": F.min("id").over(same), "last": F.max("id").over(same)})
-                    .where("home < last").select("id", "token", "home"), "copies-shared-tokens")
+    widest = Window.partitionBy("id", "cut").orderBy(F.desc("holders"), "token")
+    shared = stored(tokens.withColumns({"home": F.min("id").over(same), "last": F.max("id").over(same),
+                                        "holders": F.count(F.lit(1)).over(same)}).where("home < last")
+                    .withColumn("place", F.row_number().over(widest)).where("place > spare")
+                    .select("id", "token", "home"), "copies-shared-tokens")
 
     # A document's home is the document with which it shares most tokens as their first owner.
     homes = (shared.groupBy("id", "home").agg(F.count(F.lit(1)).alias("times"))

@@ -5,6 +5,7 @@ import re
 import numpy as np
 import pytest
 
+from tessera.llm import near_copies as operator
 from tessera.llm.near_copies import composite_tokens, links_between, near_copies, ngram_set
 
 
@@ -64,6 +65,28 @@ def test_components_equal_those_of_all_pairs(spark, n, percent):
     assert len(got) == len(docs)
 
 
+def test_common_passages_do_not_hide_links(spark):
+    """Different documents with one long passage in common, and near copies among them."""
+    rng = random.Random(3)
+    vocabulary = [f"w{i}" for i in range(3000)]
+    passage = " ".join(rng.choices(vocabulary, k=40))
+    texts = [f"{passage} {t}" for _ in range(60) for t in family(rng, vocabulary, rng.choice((1, 3)), 80, 6)]
+    docs = list(enumerate(texts))
+    got = near_copies(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {r[0]: (r[1], r[2]) for r in got} == brute_force(docs, 5, 80)
+
+
+def test_families_of_many_groups(spark, monkeypatch):
+    """Groups of a few documents each: families and their outsiders meet across groups."""
+    monkeypatch.setattr(operator, "GROUP_TOKENS", 150)
+    rng = random.Random(7)
+    vocabulary = [f"w{i}" for i in range(400)]
+    texts = [t for edits in (2, 6, 9) for t in family(rng, vocabulary, 70, 50, edits)]
+    docs = list(enumerate(texts))
+    got = near_copies(spark.createDataFrame(docs, "doc_id long, text string"), 3, 80).collect()
+    assert {r[0]: (r[1], r[2]) for r in got} == brute_force(docs, 3, 80)
+
+
 def test_components_of_stored_documents(spark, data_root):
     table = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet"))
     docs = [(r["doc_id"], r["text"]) for r in table.collect()]
@@ -71,8 +94,13 @@ def test_components_of_stored_documents(spark, data_root):
     assert {r[0]: (r[1], r[2]) for r in got} == brute_force(docs, 3, 90)
 
 
+def shared_first(tokens, spare):
+    """All but the last ``spare`` tokens in the order of their values."""
+    return sorted(tokens)[:max(0, len(tokens) - spare)]
+
+
 @pytest.mark.parametrize("percent", [80, 90])
-def test_linked_sets_always_share_a_composite_token(percent):
+def test_linked_sets_share_more_composite_tokens_than_they_may_leave_out(percent):
     rng = np.random.default_rng(percent)
     for size in [*range(2, 40), 100, 1000] * 6:
         pool = np.unique(rng.integers(0, 1 << 63, size * 2).astype(np.uint64) * np.uint64(2))
@@ -88,8 +116,9 @@ def test_linked_sets_always_share_a_composite_token(percent):
             if 100 * len(a & nxt) < percent * len(a | nxt):
                 break
             b = nxt
-        tokens = [set(composite_tokens(np.array(sorted(s), dtype=np.uint64), percent).tolist()) for s in (a, b)]
-        assert a == b or tokens[0] & tokens[1], (size, len(b))
+        kept = [{t for spare, tokens in composite_tokens(np.array(sorted(s), dtype=np.uint64), percent)
+                 for t in shared_first(tokens.tolist(), spare)} for s in (a, b)]
+        assert a == b or kept[0] & kept[1], (size, len(b))
 
 
 def test_only_joining_links_are_returned():
