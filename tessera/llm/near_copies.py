@@ -12,14 +12,17 @@ hold a link are ever compared:
    There are more parts than that needs, so linked documents share several tokens
    and each may leave out its most widespread ones: those that lie within a passage
    common to many otherwise different documents.
-3. Documents that share composite tokens are put into groups of bounded size.
-   The matrix lists which composite tokens occur in which group; two groups are
-   opened together only if they have one in common.
-4. Bitmaps of n-grams first bound what a document can share with the members of
+3. A document's home is the smallest document with which it shares most tokens.
+   Each document is compared with its home alone, and those that link with theirs
+   form trees, so a large family costs one comparison per member.
+4. Documents are sorted by tree and home and cut into groups of bounded size.
+   The matrix lists which composite tokens occur in which group; a document opens
+   a group only if a document of another tree there has one of its tokens.
+5. Bitmaps of n-grams first bound what a document can share with the members of
    an opened group.  Only for documents that pass are whole sets brought together,
    where the union of the group's n-grams bounds the overlap once more before
    members are compared exactly.
-5. Links join documents into components.  Of the links within an opened pair only
+6. Links join documents into components.  Of the links within an opened pair only
    those that join something new are returned.
 
 Defined results for odd rows: documents without words, with empty or NULL text
@@ -216,6 +219,32 @@ def _with_texts(texts: DataFrame, openings: DataFrame, content, name: str) -> Da
             .select("id", "content", F.explode("asked").alias("asked")).select("id", "content", "asked.*"))
 
 
+def tree_roots(parents: DataFrame) -> DataFrame:
+    """``id, root`` of every node of a forest given as ``id, parent``, roots included.
+
+    Each round follows all pointers twice as far, so the rounds grow with the
+    logarithm of the deepest tree.
+    """
+    up = stored(parents.select("id", F.col("parent").alias("root")), "copies-trees")
+    while True:
+        beyond = broadcast_if_small(up.select(F.col("id").alias("root"), F.col("root").alias("next")))
+        further = stored(up.join(beyond, "root", "left").select(
+            "id", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")), "copies-trees")
+        up = further.drop("moved")
+        if further.where("moved").isEmpty():
+            return up.unionByName(up.select(F.col("root").alias("id"), "root").distinct())
+
+
+def in_runs(rows: DataFrame, order: list[str], room: int) -> DataFrame:
+    """``rows`` with the number of the ``run`` each lies in: neighbours in ``order`` whose ``n`` add up to ``room``."""
+    ranges = stored(rows.repartitionByRange(*order).withColumn("range", F.spark_partition_id()), "copies-ranges")
+    earlier = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = ranges.groupBy("range").agg(F.sum("n").alias("all")).select("range", F.sum("all").over(earlier).alias("start"))
+    so_far = F.sum("n").over(Window.partitionBy("range").orderBy(*order))
+    return (ranges.withColumn("so_far", so_far).join(F.broadcast(starts), "range")
+            .withColumn("run", F.floor((F.coalesce("start", F.lit(0)) + F.col("so_far")) / room)))
+
+
 def near_copies(docs: DataFrame, n: int = 5, percent: int = 80, key: str = "doc_id") -> DataFrame:
     """``key, n_shingles, component_id`` of every document.
 
@@ -267,16 +296,36 @@ def near_copies(docs: DataFrame, n: int = 5, percent: int = 80, key: str = "doc_
                     .withColumn("place", F.row_number().over(widest)).where("place > spare")
                     .select("id", "token", "home"), "copies-shared-tokens")
 
-    # A document's home is the document with which it shares most tokens as their first owner.
-    homes = (shared.groupBy("id", "home").agg(F.count(F.lit(1)).alias("times"))
-             .groupBy("id").agg(F.max(F.struct("times", -F.col("home"))).alias("best"))
-             .select("id", (-F.col("best")["col2"]).alias("home")).join(members.select("id", "n"), "id"))
-    room = homes.groupBy("home").agg(F.ceil(F.sum("n") / GROUP_TOKENS).alias("parts"))
-    group = F.xxhash64("home", F.pmod(F.xxhash64("id"), F.col("parts")))
-    grouped = stored(homes.join(room, "home").select("id", group.alias("group")).distinct(), "copies-groups")
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.drop_duplicates("id").sort_values(["second", "id"])
+        ids, split = rows["id"].to_numpy(), int((~rows["second"].to_numpy(dtype=bool)).sum())
+        grams = [np.frombuffer(g, dtype=np.uint64) for g in rows["content"]]
+        links = links_between(grams[:split], grams[split:] or None, percent)
+        return pd.DataFrame([(ids[i], ids[j]) for i, j in links], columns=["src", "dst"], dtype="int64")
+
+    homes = stored(shared.groupBy("id", "home").agg(F.count(F.lit(1)).alias("times"))
+                   .groupBy("id").agg(F.max(F.struct("times", -F.col("home"))).alias("best"))
+                   .select("id", (-F.col("best")["col2"]).alias("home"))
+                   .join(members.select("id", "n").distinct(), "id"), "copies-homes")
+    guests = homes.where("id <> home")
+    room = guests.groupBy("home").agg(F.ceil(F.sum("n") / GROUP_TOKENS).alias("parts"))
+    guests = guests.join(room, "home").select(F.col("home").alias("a"), F.pmod(F.xxhash64("id"), F.col("parts")).alias("b"),
+                                              F.lit(True).alias("second"), "id")
+    hosts = guests.select("a", "b", F.lit(False).alias("second"), F.col("a").alias("id")).distinct()
+    visits = _with_texts(texts, guests.unionByName(hosts), whole_set, "copies-visits")
+    to_home = visits.groupBy("a", "b").applyInPandas(compare, "src long, dst long")
+    roots = stored(tree_roots(to_home.select(F.col("dst").alias("id"), F.col("src").alias("parent"))), "copies-roots")
+
+    # Documents outside all trees stand next to the tree of their home.
+    placed = (homes.join(broadcast_if_small(roots), "id", "left")
+              .join(broadcast_if_small(roots.select(F.col("id").alias("home"), F.col("root").alias("near"))), "home", "left")
+              .select("id", "home", "n", F.coalesce("root", "id").alias("tree"), F.col("root").isNotNull().alias("inside"),
+                      F.coalesce("root", "near", "home").alias("owner")))
+    grouped = stored(in_runs(placed, ["owner", "inside", "home", "id"], GROUP_TOKENS)
+                     .select("id", "tree", F.col("run").alias("group")).distinct(), "copies-groups")
     owned = stored(shared.select("id", "token").join(grouped, "id"), "copies-matrix")
-    matrix = owned.select("token", F.col("group").alias("other")).distinct()
-    meets = (owned.join(matrix, "token")
+    matrix = owned.groupBy("token", F.col("group").alias("other")).agg(F.min("tree").alias("low"), F.max("tree").alias("high"))
+    meets = (owned.join(matrix, "token").where("low <> tree OR high <> tree")
              .select("id", F.least("group", "other").alias("a"), F.greatest("group", "other").alias("b"),
                      (F.col("group") > F.col("other")).alias("second")).distinct())
     meets = stored(meets, "copies-meetings")
@@ -298,13 +347,8 @@ def near_copies(docs: DataFrame, n: int = 5, percent: int = 80, key: str = "doc_
             .applyInPandas(passing, "a long, b long, second boolean, id long, n long"))
     near = _with_texts(texts, near, whole_set, "copies-near")
 
-    def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.drop_duplicates("id").sort_values(["second", "id"])
-        ids, split = rows["id"].to_numpy(), int((~rows["second"].to_numpy(dtype=bool)).sum())
-        grams = [np.frombuffer(g, dtype=np.uint64) for g in rows["content"]]
-        links = links_between(grams[:split], grams[split:] or None, percent)
-        return pd.DataFrame([(ids[i], ids[j]) for i, j in links], columns=["src", "dst"], dtype="int64")
     links = near.groupBy("a", "b").applyInPandas(compare, "src long, dst long")
+    links = links.unionByName(roots.select(F.col("root").alias("src"), F.col("id").alias("dst")))
     components = connected_components(stored(links, "copies-links"))
     return (members.join(components, members["first"] == components["node"], "left")
             .select(F.col("id").alias(key), F.col("n").alias("n_shingles"),

@@ -138,3 +138,19 @@ def test_odd_rows(spark):
     assert sorted(map(tuple, near_copies(docs.selectExpr("*", "1 AS component_id"), 3, 90).collect())) == [
         (2, 2, 2), (5, 2, 2), (5, 2, 2), (7, 1, 7)]
     assert near_copies(docs.limit(0)).count() == 0
+
+
+def test_tree_roots_follow_chains_of_any_length(spark):
+    parents = [(i, i - 1) for i in range(1, 20)] + [(31, 30), (32, 30)]
+    got = operator.tree_roots(spark.createDataFrame(parents, "id long, parent long")).collect()
+    assert sorted(map(tuple, got)) == [(i, 0) for i in range(20)] + [(i, 30) for i in (30, 31, 32)]
+    none = spark.createDataFrame([], "id long, parent long")
+    assert operator.tree_roots(none).count() == 0
+
+
+def test_runs_are_neighbours_of_bounded_size(spark):
+    rows = [(i % 7, i, i % 5) for i in range(300)]
+    got = operator.in_runs(spark.createDataFrame(rows, "owner long, id long, n long"), ["owner", "id"], 20).collect()
+    ordered = [r["run"] for r in sorted(got, key=lambda r: (r["owner"], r["id"]))]
+    assert len(got) == 300 and ordered == sorted(ordered)
+    assert max(sum(r["n"] for r in got if r["run"] == run) for run in set(ordered)) <= 20 + 4
