@@ -202,26 +202,26 @@ def quarantine_status(df: DataFrame, table: str, accepted_parents: dict[str, Dat
     return rows.withColumn("_status", status).select(*df.columns, "_status")
 
 
-def delete_restrict(authors: DataFrame, referrers: dict[str, DataFrame],
-                    batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Plan the deletion of the author ids in ``batch`` (column ``author_id``).
+def delete_restrict(parents: DataFrame, referrers: dict[str, DataFrame], batch: DataFrame,
+                    key: str = "author_id") -> tuple[DataFrame, DataFrame]:
+    """Plan the deletion of the parent rows whose ``key`` is in ``batch``.
 
-    Returns ``(report, new_authors)``: per batch id its references in each
+    Returns ``(report, new_parents)``: per batch id its references in each
     referring table and ``deleted``, true on every row only when no batch id
-    has any reference; and the authors without the batch rows, which applies
+    has any reference; and the parents without the batch rows, which applies
     only when ``deleted`` is true.
     """
-    ids = batch.select("author_id").distinct()
+    ids = batch.select(key).distinct()
     report = ids
     for name, df in referrers.items():
-        n = df.where(F.col("author_id").isNotNull()).groupBy("author_id").agg(
+        n = df.where(F.col(key).isNotNull()).groupBy(key).agg(
             F.count(F.lit(1)).alias(f"n_{name}"))
-        report = report.join(n, "author_id", "left").withColumn(
+        report = report.join(n, key, "left").withColumn(
             f"n_{name}", F.coalesce(F.col(f"n_{name}"), F.lit(0)).cast("bigint"))
     refs = sum((F.col(f"n_{name}") for name in referrers), F.lit(0))
     blocked = report.agg(F.count_if(refs > 0)).scalar()
     report = report.withColumn("deleted", blocked == 0)
-    return report, authors.join(broadcast_if_small(ids), "author_id", "left_anti")
+    return report, parents.join(broadcast_if_small(ids), key, "left_anti")
 
 
 def delete_cascade(parent: DataFrame, child: DataFrame, batch: DataFrame, key: str,

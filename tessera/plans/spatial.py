@@ -23,7 +23,7 @@ from tessera.sources.geo_text import load_points as _load_points
 from tessera.sources.geo_text import load_rectangles as _load_rectangles
 from tessera.sources.geo_text import load_trip_events as _load_trip_events
 from tessera.sources.delimited import load_rect_file, read_delimited
-from tessera.sources.geo_text import readable_points
+from tessera.sources.geo_text import readable_points, readable_rectangles
 from tessera.sources.tables import read_table
 
 QUERY_RECTANGLE = "-73.90,40.80,-74.00,40.70"
@@ -100,12 +100,12 @@ def poi_proximity_pairs(spark: SparkSession, tables_dir: str, d: float = POI_PAI
     return distance_join(a, b, d).select("point_id_a", "point_id_b", "distance")
 
 
-def _filter_counts(p: DataFrame) -> DataFrame:
+def _filter_counts(p: DataFrame, rect: str, centre: tuple[float, float], radius: float) -> DataFrame:
     """The range and distance query counts from one pass over the points."""
-    min_x, min_y, max_x, max_y = parse_rect_literal(QUERY_RECTANGLE)
-    cx, cy = QUERY_CENTRE
+    min_x, min_y, max_x, max_y = parse_rect_literal(rect)
+    cx, cy = centre
     in_rect = F.col("x").between(min_x, max_x) & F.col("y").between(min_y, max_y)
-    near = distance(F.col("x"), F.col("y"), F.lit(cx), F.lit(cy)) <= F.lit(QUERY_RADIUS)
+    near = distance(F.col("x"), F.col("y"), F.lit(cx), F.lit(cy)) <= F.lit(radius)
     both = p.agg(F.count_if(in_rect).alias("range_query"), F.count_if(near).alias("distance_query"))
     return both.select(F.explode(F.array(
         F.struct(F.lit("range_query").alias("query"), F.col("range_query").alias("count")),
@@ -117,21 +117,27 @@ def _counted(name: str, df: DataFrame) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("count")).select(F.lit(name).alias("query"), "count")
 
 
-def spatial_query_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def spatial_query_counts(spark: SparkSession, tables_dir: str, rect: str = QUERY_RECTANGLE,
+                         centre: tuple[float, float] = QUERY_CENTRE, radius: float = QUERY_RADIUS,
+                         pair_distance: float = PICKUP_POI_RADIUS) -> DataFrame:
     """One match count per query kind for the batch of four spatial queries.
 
+    ``rect`` is the range query's, ``centre`` and ``radius`` are the distance
+    query's, and ``pair_distance`` is the distance join's.
     The two filters are counted in one pass over the pickups; each join is
     counted by a partial-then-final count; the rows are stacked with
     ``unionByName``.
     """
-    return (_filter_counts(pickups(spark, tables_dir))
+    return (_filter_counts(pickups(spark, tables_dir), rect, centre, radius)
             .unionByName(_counted("range_join_query", _zone_pickup_pairs(spark, tables_dir)))
             .unionByName(_counted("distance_join_query",
-                                  _pickup_site_pairs(spark, tables_dir, PICKUP_POI_RADIUS))))
+                                  _pickup_site_pairs(spark, tables_dir, pair_distance))))
 
 
 def spatial_query_counts_from_files(spark: SparkSession, pickup_path: str, zone_path: str,
-                                    site_path: str) -> DataFrame:
+                                    site_path: str, rect: str = QUERY_RECTANGLE,
+                                    centre: tuple[float, float] = QUERY_CENTRE, radius: float = QUERY_RADIUS,
+                                    pair_distance: float = PICKUP_POI_RADIUS) -> DataFrame:
     """The batch of four spatial queries over tab-delimited text files with the
     geometry in the first field: pickups ``(x,y)``, zones and sites."""
     raw = read_delimited(spark, pickup_path)
@@ -139,9 +145,9 @@ def spatial_query_counts_from_files(spark: SparkSession, pickup_path: str, zone_
     z = load_rect_file(spark, zone_path).rows
     s = readable_points(read_delimited(spark, site_path), "_c0", strip_parens=False, keep=()).select(
         F.col("x").alias("bx"), F.col("y").alias("by"))
-    return (_filter_counts(p)
+    return (_filter_counts(p, rect, centre, radius)
             .unionByName(_counted("range_join_query", range_join(z, p)))
-            .unionByName(_counted("distance_join_query", distance_join(p, s, PICKUP_POI_RADIUS))))
+            .unionByName(_counted("distance_join_query", distance_join(p, s, pair_distance))))
 
 
 def zone_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -150,7 +156,18 @@ def zone_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     Only exact two-field points and four-field rectangles match.  A text
     listed under two zone ids counts twice; zones without matches are absent.
     """
-    pairs = _zone_pickup_pairs(spark, tables_dir, strict=True)
+    return _counts_by_rectangle(_zone_pickup_pairs(spark, tables_dir, strict=True))
+
+
+def zone_counts_from_files(spark: SparkSession, trip_path: str, zone_path: str, point_field: int = 5) -> DataFrame:
+    """``zone_counts`` of text files: ``;``-delimited trips with the pickup in
+    ``point_field``, and tab-delimited zones with the rectangle in the first field."""
+    trip_points = readable_points(read_delimited(spark, trip_path, sep=";"), f"_c{point_field}", strict=True, keep=())
+    zones = readable_rectangles(read_delimited(spark, zone_path), "_c0", strict=True)
+    return _counts_by_rectangle(range_join(zones, trip_points))
+
+
+def _counts_by_rectangle(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("rectangle").agg(F.count(F.lit(1)).alias("count")).orderBy("rectangle")
 
 

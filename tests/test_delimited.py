@@ -51,3 +51,20 @@ def test_query_counts_from_files_equal_table_counts(spark, data_root, tmp_path):
     got = {r.query: r["count"] for r in S.spatial_query_counts_from_files(spark, *files).collect()}
     want = {r.query: r["count"] for r in S.spatial_query_counts(spark, d).collect()}
     assert got == want
+
+
+def test_query_batch_takes_its_own_parameters(spark, data_root):
+    d = data_dir("odd")
+    own = dict(rect="-73.95,40.70,-74.00,40.78", centre=(-73.97, 40.76), radius=0.02, pair_distance=0.0005)
+    got = {r.query: r["count"] for r in S.spatial_query_counts(spark, d, **own).collect()}
+    assert got["range_query"] == S.range_query(spark, d, own["rect"]).count()
+    assert got["distance_query"] == S.distance_query(spark, d, own["centre"], own["radius"]).count()
+    assert got["distance_join_query"] == S.distance_join_pairs(spark, d, own["pair_distance"]).count()
+
+
+def test_zone_counts_from_files(spark, tmp_path):
+    # made-up trips and zones for the test
+    (tmp_path / "trips.csv").write_text("a;t;b;c;d;(1,1)\na;t;b;c;d;(2,2)\na;t;b;c;d;(1,1,1)\na;t\n")
+    (tmp_path / "zones.tsv").write_text("0,0,2,2\tsouth\n0,0,1,1\tsmall\n5,5,6,6\tempty\n0,0,2\tbroken\n")
+    got = S.zone_counts_from_files(spark, str(tmp_path / "trips.csv"), str(tmp_path / "zones.tsv"))
+    assert [tuple(r) for r in got.collect()] == [("0,0,1,1", 1), ("0,0,2,2", 2)]

@@ -126,3 +126,14 @@ def test_an_empty_table_has_no_quarantine_counts(spark, data_root, tmp_path):
         (table.limit(0) if name == "comments" else table).write.parquet(str(tmp_path / f"{name}.parquet"))
     counts = J.quarantine_load(spark, str(tmp_path)).collect()
     assert {r["table_name"] for r in counts} == {"authors", "subreddits", "submissions"}
+
+
+def test_restricted_delete_of_communities(spark):
+    from tessera.operators.integrity import delete_restrict
+    communities = spark.createDataFrame([(1,), (2,), (3,)], "subreddit_id long")
+    submissions = spark.createDataFrame([(10, 1), (11, 1), (12, None)], "submission_id long, subreddit_id long")
+    for ids, refs, deleted in (([1, 2], [2, 0], False), ([2, 3], [0, 0], True)):
+        batch = spark.createDataFrame([(i,) for i in ids], "subreddit_id long")
+        report, left = delete_restrict(communities, {"submissions": submissions}, batch, key="subreddit_id")
+        assert sorted(map(tuple, report.collect())) == [(i, n, deleted) for i, n in zip(ids, refs)]
+        assert left.count() == 1
