@@ -51,9 +51,9 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sequence and place of every document's pieces, with a checksum of their token ids."""
+    """Token ids of every document's pieces and their checksum, with their sequence and place in it."""
     pieces = token_pieces(docs.select("doc_id", "text"))
-    return packed(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"))
+    return packed(pieces.withColumn("ids_crc32", F.crc32("token_ids")))
 
 
 STAGES = [

@@ -1,4 +1,8 @@
 import os
+import zlib
+
+import numpy as np
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 
@@ -20,3 +24,15 @@ def test_stages_keep_the_columns_and_pack_what_is_left(spark, data_root):
 def test_odd_documents_pass_all_stages(spark, data_root):
     out = corpus_pipeline.run(spark, os.path.join(data_root, "odd"))
     assert out.count() > 0 and out.where("offset + length > 1024").count() == 0
+
+
+def test_the_packed_corpus_holds_the_tokens_of_every_text(spark):
+    full = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    texts = {1: "a few words", 2: "many words " * 900, 3: ""}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    rows = corpus_pipeline.packed_sequences(spark, docs, "").orderBy("doc_id", "start").collect()
+    for doc, text in texts.items():
+        pieces = [bytes(r["token_ids"]) for r in rows if r["doc_id"] == doc]
+        want = full.encode(text, add_special_tokens=False).ids + [2]
+        assert np.frombuffer(b"".join(pieces), "<u4").tolist() == want
+    assert all(len(r["token_ids"]) == 4 * r["length"] and zlib.crc32(r["token_ids"]) == r["ids_crc32"] for r in rows)
