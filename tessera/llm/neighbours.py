@@ -8,7 +8,13 @@ are ranked by their exact inner product.
 
 With four tables and 32 of 128 cells opened in each, recall at 20 on clustered
 unit vectors of 64 dimensions is 0.95 among 500 vectors and 0.99 among 50,000.
-It holds for vectors of similar length.
+It holds for vectors of similar length.  Wider vectors are hashed by 64 of their
+rotated axes as well, so the share of cells opened does not shrink with the
+width; queries open eight more cells for each doubling, which makes up for the
+axes left out.
+
+A query that meets fewer than ``k`` others is compared with every vector of its
+length, so it gets all there are or the exact best.
 
 Defined results for odd rows: vectors that are NULL, empty, zero or hold NULL or
 non-finite components take no part; vectors meet only those of equal length;
@@ -25,8 +31,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.llm.store import stored
 from tessera.llm.vector_blocks import in_blocks, meetings, unpacked, whole_vectors
 
+AXES = 64
+
 
 def hadamard(rows: np.ndarray) -> np.ndarray:
     """The normalised Walsh-Hadamard transform of each row; the width must be a power of two."""
@@ -39,9 +48,19 @@ def hadamard(rows: np.ndarray) -> np.ndarray:
     return rows / np.sqrt(width)
 
 
+def padded_width(dims: int) -> int:
+    """The power of two, at least 2, that holds ``dims`` components."""
+    return 1 << max(1, (dims - 1).bit_length())
+
+
+def cells_to_open(dims: int, probes: int) -> int:
+    """``probes``, and eight more for each doubling of the width beyond ``AXES``."""
+    return probes + 8 * max(0, (padded_width(dims) // AXES).bit_length() - 1)
+
+
 def rotated(vectors: np.ndarray, table: int) -> np.ndarray:
     """``vectors`` at length one, turned by the pseudo-random rotation of ``table``."""
-    width = 1 << max(1, int(np.ceil(np.log2(vectors.shape[1]))))
+    width = padded_width(vectors.shape[1])
     out = np.zeros((len(vectors), width))
     out[:, :vectors.shape[1]] = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     signs = np.random.default_rng([table, width]).choice([-1.0, 1.0], size=(3, width))
@@ -51,19 +70,22 @@ def rotated(vectors: np.ndarray, table: int) -> np.ndarray:
 
 
 def nearest_axes(vectors: np.ndarray, table: int, probes: int) -> np.ndarray:
-    """The ``probes`` nearest signed axes of each vector, nearest first."""
-    turned = rotated(vectors, table)
+    """The ``probes`` nearest of the first ``AXES`` signed axes of each vector, nearest first."""
+    turned = rotated(vectors, table)[:, :AXES]
     return np.argsort(np.concatenate([-turned, turned], axis=1), axis=1, kind="stable")[:, :probes]
 
 
-def hashed(rows: DataFrame, tables: int, probes: int) -> DataFrame:
-    """``rows`` once for each of their cells, with the columns ``table`` and ``cell``."""
+def hashed(rows: DataFrame, tables: int, probes: int | None = None) -> DataFrame:
+    """``rows`` once for each of their cells, with the columns ``table`` and ``cell``.
+
+    Without ``probes``, that is the nearest cell of each table.
+    """
     def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for _, same in batch.groupby("dims"):
+            for dims, same in batch.groupby("dims"):
                 vectors = np.stack(same["vector"].to_numpy())
                 for table in range(tables):
-                    cells = nearest_axes(vectors, table, probes)
+                    cells = nearest_axes(vectors, table, cells_to_open(int(dims), probes) if probes else 1)
                     out = same.loc[same.index.repeat(cells.shape[1])]
                     yield out.assign(table=table, cell=cells.ravel())
     return rows.mapInPandas(assign, "id long, vector array<double>, dims int, table int, cell int")
@@ -90,17 +112,28 @@ def nearest_neighbours(table: DataFrame, is_query: Column, key: str = "vec_id",
     Queries are the rows of ``table`` for which ``is_query`` holds.
     """
     nonzero = lambda rows: whole_vectors(rows, key, vector).where(F.exists("vector", lambda x: x != 0))
-    by = ["dims", "table", "cell"]
-    candidates = in_blocks(hashed(nonzero(table), tables, 1), by, 512)
-    queries = in_blocks(hashed(nonzero(table.where(is_query)), tables, probes), by, 512)
+    everyone, asking = nonzero(table), nonzero(table.where(is_query))
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples(index=False):
                 yield best_in_cell(*unpacked(row.query_ids, row.query_vectors),
                                    *unpacked(row.ids, row.vectors), k)
-    found = meetings(queries, candidates, by).mapInPandas(search, "query_id long, vec_id long, score double")
-    once = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-    order = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
-    return (once.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-            .select("query_id", "rank", "vec_id", "score"))
+
+    def best(queries: DataFrame, candidates: DataFrame, by: list[str]) -> DataFrame:
+        met = meetings(in_blocks(queries, by, 512), in_blocks(candidates, by, 512), by)
+        found = met.mapInPandas(search, "query_id long, vec_id long, score double")
+        once = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+        order = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
+        return (once.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+                .select("query_id", "rank", "vec_id", "score"))
+
+    near = stored(best(hashed(asking, tables, probes), hashed(everyone, tables), ["dims", "table", "cell"]),
+                  "nearest-found")
+    enough = near.where(F.col("rank") == k)
+    short = stored(asking.join(enough.select(F.col("query_id").alias("id")), "id", "left_anti"), "nearest-short")
+    if short.isEmpty():
+        return near
+    same_length = everyone.join(short.select("dims").distinct(), "dims", "left_semi")
+    return (near.join(enough.select("query_id"), "query_id", "left_semi").select(*near.columns)
+            .unionByName(best(short, same_length, ["dims"])))

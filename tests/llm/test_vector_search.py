@@ -73,6 +73,26 @@ def test_hashing_of_odd_rows(spark):
     assert nearest_neighbours(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_few_vectors_are_all_found(spark):
+    vectors = np.random.default_rng(2).normal(size=(15, 64))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = results(nearest_neighbours(table, F.lit(True)).collect())
+    want = all_pairs(list(range(15)), vectors, range(15), 20)
+    assert {q: [i for i, _ in v] for q, v in got.items()} == {q: [i for i, _ in v] for q, v in want.items()}
+
+
+def test_recall_of_wide_vectors(spark):
+    rng = np.random.default_rng(3)
+    centres = rng.normal(size=(30, 768))
+    vectors = centres[rng.integers(0, 30, 1500)] + 1.5 * rng.normal(size=(1500, 768))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = results(nearest_neighbours(table, F.col("vec_id") % 50 == 0).collect())
+    want = all_pairs(list(range(1500)), vectors, range(0, 1500, 50), 20)
+    hits = sum(len({i for i, _ in got[q]} & {i for i, _ in want[q]}) for q in want)
+    assert hits >= 0.95 * 20 * len(want)
+
+
 def test_rotation_keeps_lengths_and_angles():
     v = np.random.default_rng(1).normal(size=(5, 48))
     unit = v / np.linalg.norm(v, axis=1, keepdims=True)
