@@ -6,7 +6,8 @@ decreasing in groups that fit one task.  Dual feasible functions (Fekete and
 Schepers, 2001) give a lower bound for the number of sequences that a group
 needs.  Where the packing uses more, and for the emptiest sequence everywhere,
 documents are taken out again, exchanged with those of other groups and packed
-anew, until one group is left.
+anew, until one group is left.  A group passes on one sequence or a sixteenth of
+its pieces at most, so groups stay bounded on every level.
 
 Defined results for odd rows: NULL texts are empty; an empty document is one
 piece with only the end token; repeated rows are separate documents; an empty
@@ -122,7 +123,9 @@ def fewest_bins(sizes: np.ndarray, room: int) -> int:
     """A proven lower bound for the bins of capacity ``room`` that ``sizes`` need.
 
     For each cut-off ``e`` up to half the capacity, sizes over ``room - e``
-    count as a full bin and sizes under ``e`` as nothing.
+    count as a full bin and sizes under ``e`` as nothing.  For each number of
+    parts, at most so many sizes over ``room / (parts + 1)`` share a bin, so each
+    counts as one part, and those over twice that as two.
     """
     if not len(sizes):
         return 0
@@ -131,7 +134,12 @@ def fewest_bins(sizes: np.ndarray, room: int) -> int:
     e = np.arange(0, room // 2 + 1)
     below = np.where(e > 0, volume[np.maximum(e - 1, 0)], 0)
     load = room * (number[room] - number[room - e]) + volume[room - e] - below
-    return int(-(-load.max() // room))
+    most, at = -(-load.max() // room), np.arange(room + 1)
+    for parts in range(2, 17):
+        whole, rest = np.divmod((parts + 1) * at, room)
+        shares = count @ np.where(rest == 0, parts * at, room * whole)
+        most = max(most, -(-shares // (parts * room)))
+    return int(most)
 
 
 def best_fit_decreasing(sizes: np.ndarray, room: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -169,6 +177,8 @@ def _pack_group(rows: pd.DataFrame, room: int) -> pd.DataFrame:
     gap = len(fill) - fewest_bins(sizes, room)
     open_ = np.flatnonzero(fill < room)
     given_up = open_[np.argsort(fill[open_], kind="stable")][:8 * gap + 1]
+    passed_on = np.cumsum(np.bincount(bins, minlength=len(fill))[given_up])
+    given_up = given_up[:max(1, np.searchsorted(passed_on, len(rows) // FAN_IN, side="right"))]
     rows["bin"], rows["offset"], rows["kept"] = bins, offsets, ~np.isin(bins, given_up)
     return rows
 

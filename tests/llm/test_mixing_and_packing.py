@@ -5,6 +5,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -12,7 +13,7 @@ from tokenizers import Tokenizer
 
 from tessera.llm import jobs
 from tessera.llm.mixing import pivot, share_out, with_copies
-from tessera.llm.packing import ByteBpe, best_fit_decreasing, cut, fewest_bins, packed, token_pieces
+from tessera.llm.packing import ByteBpe, _pack_group, best_fit_decreasing, cut, fewest_bins, packed, token_pieces
 
 
 def test_targets_stop_at_twice_the_size_and_reshare():
@@ -91,6 +92,15 @@ def test_best_fit_and_its_bound(sizes):
 
 def test_bound_counts_large_items():
     assert fewest_bins(np.array([11, 11, 11]), 20) == 3
+    assert fewest_bins(np.full(2048, 400), 1024) == 1024
+    assert fewest_bins(np.full(2100, 300), 1024) == 700
+
+
+@pytest.mark.parametrize("lengths", [[400], [500], [300], [350, 360, 650, 330], [341, 342, 300, 513, 511, 700, 320]])
+def test_a_group_passes_on_few_pieces(lengths):
+    sizes = np.random.default_rng(4).choice(lengths, 2048)
+    rows = _pack_group(pd.DataFrame({"row": np.arange(2048), "length": sizes}), 1024)
+    assert (~rows["kept"]).sum() <= 2048 / 16
 
 
 def check_sequences(rows, most):
