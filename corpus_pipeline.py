@@ -28,10 +28,24 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return found.withColumn("lang", F.col("lang_pred")).select(*docs.columns)
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` stored with a ``_row`` of their own, as ids can be missing or repeated."""
+    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "pipeline-rows")
+
+
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies."""
-    copies = stored(near_copies(docs).where("doc_id <> component_id").select("doc_id"), "pipeline-copies")
-    return docs.join(broadcast_if_small(copies), "doc_id", "left_anti").select(*docs.columns)
+    """The document with the smallest id of each group of near copies, once.
+
+    Documents without an id come last.  Those without words are copies only of
+    rows with their own id.
+    """
+    rows = numbered(docs)
+    groups = near_copies(rows, key="_row").join(rows.select("_row", "doc_id"), "_row")
+    wordless = F.when(F.col("n_shingles") == 0, F.col("doc_id"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")).alias("first")
+    kept = stored(groups.groupBy(wordless.alias("id"), F.when(wordless.isNull(), F.col("component_id")).alias("group"))
+                  .agg(first).select("first._row"), "pipeline-kept")
+    return rows.join(broadcast_if_small(kept), "_row", "left_semi").select(*docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,9 +58,10 @@ def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mixture of sources takes them: not at all, once or twice."""
-    sizes = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
-    copies = with_copies(sizes).where("copies > 0").select("doc_id", "copies")
-    repeated = docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies")))
+    rows = numbered(docs)
+    sizes = rows.select("_row", "source", word_count(F.col("text")).alias("size"))
+    copies = with_copies(sizes, key="_row").where("copies > 0").select("_row", "copies")
+    repeated = rows.join(copies, "_row").withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies")))
     return repeated.select(*docs.columns)
 
 

@@ -36,3 +36,20 @@ def test_the_packed_corpus_holds_the_tokens_of_every_text(spark):
         want = full.encode(text, add_special_tokens=False).ids + [2]
         assert np.frombuffer(b"".join(pieces), "<u4").tolist() == want
     assert all(len(r["token_ids"]) == 4 * r["length"] and zlib.crc32(r["token_ids"]) == r["ids_crc32"] for r in rows)
+
+
+def test_documents_with_repeated_or_missing_ids_stay_once(spark):
+    text = lambda i: " ".join(f"w{i}x{j}" for j in range(40))
+    rows = [(5, text(1)), (5, text(1)), (7, text(1)), (None, text(1)), (None, text(2)), (None, text(3)), (8, text(4)),
+            (9, ""), (9, ""), (10, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    out = [tuple(r) for r in corpus_pipeline.one_of_each_group(spark, docs, "").collect()]
+    want = [(5, text(1)), (None, text(2)), (None, text(3)), (8, text(4)), (9, ""), (10, None)]
+    assert sorted(out, key=str) == sorted(want, key=str)
+
+
+def test_the_mixture_meets_its_target_with_repeated_or_missing_ids(spark):
+    docs = spark.createDataFrame([(None if i % 2 else 1, "s", "ten words " * 5) for i in range(60)],
+                                 "doc_id long, source string, text string")
+    out = corpus_pipeline.mixed_sources(spark, docs, "")
+    assert out.count() == 90 and 30 <= out.where("doc_id IS NULL").count() <= 60
