@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import (impact_search, language, learning, mixing, near_copies, neighbours, packing, quality,
-                         secret_scan, url_filter)
+from tessera.llm import (filter_audit, impact_search, language, learning, mixing, near_copies, neighbours, packing,
+                         quality, resampling, secret_scan, text_probability, url_filter)
 from tessera.session import fresh_dir
 from tessera.sources.tables import read_table
 
@@ -75,3 +75,22 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", *[count(r.kind).alias(f"n_{r.kind}") for r in secret_scan.BASE_RULES],
                         F.sha2(secret_scan.span_text(base), 256).alias("base_sha256"),
                         secret_scan.span_text(F.col("secrets")).alias("spans"))
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five text filters remove per source, at each step of every order of them."""
+    failed = filter_audit.failed_filters(read_table(spark, tables_dir, "documents"))
+    return filter_audit.interactions(failed, read_table(spark, tables_dir, "labels"))
+
+
+def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of every document; learns only from documents outside the held-out tenth."""
+    held_out = F.coalesce(learning.fold("doc_id", 10) == 0, F.lit(False))
+    scored = text_probability.text_probabilities(read_table(spark, tables_dir, "documents"), ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score",
+                         "score")
+
+
+def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A quarter of all documents, drawn towards the texts of ``benchmark``."""
+    return resampling.resampled(*(read_table(spark, tables_dir, t) for t in ("documents", "benchmark")))
