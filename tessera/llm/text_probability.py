@@ -55,6 +55,16 @@ class Places(dict):
         return place
 
 
+def packed(values: np.ndarray) -> bytes:
+    """An array compressed byte by byte: first the lowest byte of each value, then the next."""
+    return zlib.compress(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes(), 1)
+
+
+def unpacked(data: bytes, kind: str) -> np.ndarray:
+    planes = np.frombuffer(zlib.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
 def _blocks(batches: Iterable[pd.DataFrame], block_words: int) -> Iterator[pd.DataFrame]:
     first, made = TaskContext.get().partitionId() << 32, 0
     places, keys, learn, texts, size = Places({b"": 0}), [], [], [], 0
@@ -65,7 +75,7 @@ def _blocks(batches: Iterable[pd.DataFrame], block_words: int) -> Iterator[pd.Da
         return pd.DataFrame([{
             "block": first + made, "keys": keys, "learn": learn, "lengths": lengths, "n_words": size,
             "n_learn": sum(n for n, known in zip(lengths, learn) if known), "hashes": hashes.tobytes(),
-            "words": zlib.compress(np.concatenate(texts).tobytes(), 1)}])
+            "words": packed(np.concatenate(texts))}])
     for batch in batches:
         for key, known, text in zip(batch["key"], batch["learn"], batch["text"]):
             words = text.lower().split()
@@ -88,7 +98,7 @@ class Pairs:
     """
 
     def __init__(self, row):
-        self.words = np.frombuffer(zlib.decompress(row.words), "<i4")
+        self.words = unpacked(row.words, "<i4")
         self.hashes = np.frombuffer(row.hashes, "<u8")
         self.width = len(self.hashes)
         self.learned = np.repeat(np.asarray(row.learn, bool), np.asarray(row.lengths))
@@ -101,7 +111,7 @@ class Pairs:
         self.word_order, self.pair_order = np.argsort(self.hashes), np.argsort(self.pair_hashes)
 
     def requests(self, ranges: int) -> Iterator[dict]:
-        """Sorted hashes with the block's own counts, by kind (1: words, 2: pairs) and range of hashes."""
+        """Steps between sorted hashes, with the block's own counts, by kind (1: words, 2: pairs) and range."""
         word_counts = np.bincount(self.words, self.learned, self.width).astype("<i8")
         bounds = (np.arange(1, ranges) * (2 ** 64 / ranges)).astype("<u8")
         for kind, hashes, counts, order in ((1, self.hashes, word_counts, self.word_order),
@@ -109,29 +119,30 @@ class Pairs:
             cuts = [0, *np.searchsorted(hashes[order], bounds), len(order)]
             for part, (a, b) in enumerate(zip(cuts, cuts[1:])):
                 if b > a:
-                    yield {"kind": kind, "part": part, "hashes": hashes[order[a:b]].tobytes(),
-                           "counts": counts[order[a:b]].tobytes()}
+                    steps = np.diff(hashes[order[a:b]], prepend=np.uint64(0))
+                    yield {"kind": kind, "part": part, "hashes": packed(steps), "counts": packed(counts[order[a:b]])}
 
     def totals(self, answers) -> tuple[np.ndarray, np.ndarray]:
         """Corpus counts of the block's words and pairs, from the answers in order of kind and range."""
         both = []
         for kind, order in ((1, self.word_order), (2, self.pair_order)):
             counts = np.empty(len(order), np.int64)
-            counts[order] = np.frombuffer(b"".join(a["counts"] for a in answers if a["kind"] == kind), "<i8")
+            counts[order] = np.concatenate([unpacked(a["counts"], "<i8") for a in answers if a["kind"] == kind])
             both.append(counts)
         return both[0], both[1]
 
 
 def _answered(requests: pd.DataFrame) -> pd.DataFrame:
     """The same requests with corpus counts in place of the blocks' own; ``seen`` adds up to the learned hashes."""
-    hashes = np.frombuffer(b"".join(requests["hashes"]), "<u8")
-    distinct, at = np.unique(hashes, return_inverse=True)
-    total = np.bincount(at, np.frombuffer(b"".join(requests["counts"]), "<i8"), len(distinct)).astype("<i8")
-    cuts = np.cumsum([len(h) // 8 for h in requests["hashes"]])[:-1]
+    hashes = [np.cumsum(unpacked(h, "<u8")) for h in requests["hashes"]]
+    distinct, at = np.unique(np.concatenate(hashes), return_inverse=True)
+    counts = np.concatenate([unpacked(c, "<i8") for c in requests["counts"]])
+    total = np.bincount(at, counts, len(distinct)).astype("<i8")
+    cuts = np.cumsum([len(h) for h in hashes])[:-1]
     seen = np.zeros(len(requests), np.int64)
     seen[0] = np.count_nonzero(total)
     return pd.DataFrame({"block": requests["block"], "kind": requests["kind"], "part": requests["part"],
-                         "counts": [c.tobytes() for c in np.split(total[at], cuts)], "seen": seen})
+                         "counts": [packed(c) for c in np.split(total[at], cuts)], "seen": seen})
 
 
 @dataclass(frozen=True)

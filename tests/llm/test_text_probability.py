@@ -1,6 +1,5 @@
 import math
 import re
-import zlib
 from collections import Counter
 from types import SimpleNamespace
 
@@ -9,7 +8,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from tessera.llm.text_probability import Automaton, Mixture, Pairs, best_trust, text_probabilities
+from tessera.llm.text_probability import Automaton, Mixture, Pairs, best_trust, packed, text_probabilities
 
 # made-up texts: copies, NULLs, an empty text, capitals and words that only held-out texts have
 DOCS = [(i, " ".join(f"w{(i * j) % 11}" for j in range(i % 9 + 1))) for i in range(60)]
@@ -67,7 +66,7 @@ def test_no_documents_and_nothing_to_learn_from(spark):
 def test_probabilities_after_every_word_add_up_to_one():
     words = np.array([1, 2, 1, 3, 0, 2, 2, 1, 0], "<i4")
     hashes = np.array([xxhash.xxh64_intdigest(str(i)) for i in range(4)], "<u8")
-    pairs = Pairs(SimpleNamespace(words=zlib.compress(words.tobytes()), hashes=hashes.tobytes(), learn=[True, True],
+    pairs = Pairs(SimpleNamespace(words=packed(words), hashes=hashes.tobytes(), learn=[True, True],
                                   lengths=[5, 4]))
     counts = np.bincount(words)
     mixture = Mixture(len(words), 4, np.full(64, 0.4))
