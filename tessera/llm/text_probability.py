@@ -40,7 +40,7 @@ from pyspark.sql import functions as F
 from tessera.llm.store import in_short_batches, stored
 
 # Words per block, and words whose requests meet in one task.
-BLOCK, RANGE = 1_000_000, 2_000_000
+BLOCK, RANGE = 500_000, 2_000_000
 # Added to the count of every word, and of one that stands for all unseen words.
 ADDED = 0.1
 # Ratios of the two predictions are counted in so many steps per power of two.
