@@ -129,9 +129,9 @@ def _moment_sums(counts: DataFrame) -> Column:
                                F.coalesce(F.sum(c * c), F.lit(0.0)).alias("s2"))).scalar()
 
 
-def _mean_std(sums: Column, n: int) -> tuple[Column, Column]:
-    mean = sums["s1"] / F.lit(float(n))
-    var = sums["s2"] / F.lit(float(n)) - mean * mean
+def mean_and_std(sums: Column, n: Column) -> tuple[Column, Column]:
+    mean = sums["s1"] / n
+    var = sums["s2"] / n - mean * mean
     return mean, F.sqrt(F.greatest(var, F.lit(0.0)))
 
 
@@ -185,6 +185,16 @@ def neighborhood_sums(counts: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame
     return sums.where(F.col("cnt").isNotNull()).withColumn("w", block_size(grid))
 
 
+def gi_score(sum_w: Column, w: Column, mean: Column, std: Column, n: Column) -> Column:
+    """Gi* of a neighbourhood of ``w`` of the grid's ``n`` cells that holds ``sum_w`` events.
+
+    NULL where the divisor is zero (std = 0, w = n or n = 1).
+    """
+    w, sum_w, n = (c.cast("double") for c in (w, sum_w, n))
+    divisor = std * F.sqrt(F.try_divide(n * w - w * w, n - 1))
+    return F.when(divisor != 0, F.try_divide(sum_w - mean * w, divisor))
+
+
 def gi_star_scores(counts: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
     """``(x, y, z, cnt, sum_w, w, gi)`` for every non-empty cell.
 
@@ -193,12 +203,8 @@ def gi_star_scores(counts: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
     """
     n = grid.n_cells
     sums = neighborhood_sums(counts, grid).withColumn("_m", _moment_sums(counts))
-    mean, std = _mean_std(F.col("_m"), n)
-    w = F.col("w").cast("double")
-    # try_divide: a zero divisor (std = 0, w = N, or N = 1) gives NULL, not an error.
-    denom = std * F.sqrt(F.try_divide(F.lit(float(n)) * w - w * w, F.lit(float(n - 1))))
-    numer = F.col("sum_w").cast("double") - mean * w
-    gi = F.when(denom != 0, F.try_divide(numer, denom))
+    mean, std = mean_and_std(F.col("_m"), F.lit(float(n)))
+    gi = gi_score(F.col("sum_w"), F.col("w"), mean, std, F.lit(float(n)))
     return sums.withColumn("gi", gi).drop("_m")
 
 

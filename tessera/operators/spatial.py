@@ -124,30 +124,31 @@ def _level_side(base: float, level: Column) -> Column:
     return F.lit(base) * F.pow(F.lit(2.0), level.cast("double"))
 
 
-def range_join(rects: DataFrame, points: DataFrame, tile: float | None = None,
-               x: str = "x", y: str = "y",
-               broadcast_max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
-    """Every (rectangle row, point row) pair with the point inside or on the rectangle.
+TILE = ["_lvl", "_tx", "_ty"]
 
-    ``rects`` needs ``min_x, min_y, max_x, max_y``; ``points`` needs ``x`` and
-    ``y``.  Other columns of both sides are carried through; their names must
-    not clash.  Planning reads the rectangles for the tile side and levels in use,
-    and once more for the size of their tiles, which are broadcast when small;
-    the points are read only by the join itself.
-    """
+
+def tiling(rects: DataFrame, tile: float | None = None) -> tuple[float, list[int]]:
+    """The side of the smallest tiles and the tile levels that suit ``rects``."""
     median, buckets = rect_stats(rects)
     base = tile if tile is not None else _tile_from_median(median)
-    levels = _levels_for(buckets, base)
+    return base, _levels_for(buckets, base)
+
+
+def with_rect_tiles(rects: DataFrame, base: float) -> DataFrame:
+    """``rects`` with a row for each tile that they touch at their level."""
     leveled = rects.withColumn("_lvl", _rect_level(base))
     side = _level_side(base, F.col("_lvl"))
     glob = F.col("_lvl") == GLOBAL_LEVEL
     zero = F.array(F.lit(0).cast("bigint"))
-    rect_tiles = (leveled
+    return (leveled
         .withColumn("_tx", F.explode(F.when(glob, zero).otherwise(
             F.sequence(tile_index(F.col("min_x"), side), tile_index(F.col("max_x"), side)))))
         .withColumn("_ty", F.explode(F.when(glob, zero).otherwise(
             F.sequence(tile_index(F.col("min_y"), side), tile_index(F.col("max_y"), side))))))
 
+
+def with_point_tiles(points: DataFrame, base: float, levels: list[int], x: str = "x", y: str = "y") -> DataFrame:
+    """``points`` with a row for their tile at each of ``levels``."""
     def point_tile(lv: int) -> Column:
         if lv == GLOBAL_LEVEL:
             tx = ty = F.lit(0).cast("bigint")
@@ -156,12 +157,27 @@ def range_join(rects: DataFrame, points: DataFrame, tile: float | None = None,
             ty = tile_index(F.col(y), base * 2.0 ** lv)
         return F.struct(F.lit(lv).alias("_lvl"), tx.alias("_tx"), ty.alias("_ty"))
 
-    point_tiles = points.withColumn("_pt", F.explode(F.array(*[point_tile(lv) for lv in levels])))
-    point_tiles = point_tiles.select("*", "_pt._lvl", "_pt._tx", "_pt._ty").drop("_pt")
-    joined = point_tiles.join(broadcast_if_small(rect_tiles, broadcast_max_bytes), ["_lvl", "_tx", "_ty"])
+    tiled = points.withColumn("_pt", F.explode(F.array(*[point_tile(lv) for lv in levels])))
+    return tiled.select("*", "_pt._lvl", "_pt._tx", "_pt._ty").drop("_pt")
+
+
+def range_join(rects: DataFrame, points: DataFrame, tile: float | None = None,
+               x: str = "x", y: str = "y",
+               broadcast_max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Every (rectangle row, point row) pair with the point inside or on the rectangle.
+
+    ``rects`` needs ``min_x, min_y, max_x, max_y``; ``points`` needs ``x`` and
+    ``y``.  Other columns of both sides are carried through; their names must
+    not clash.  Planning reads the rectangles for the tile side and levels in use,
+    and once more for the size of their tiles, which are broadcast when small;
+    the points are read only by the join itself.
+    """
+    base, levels = tiling(rects, tile)
+    tiles = broadcast_if_small(with_rect_tiles(rects, base), broadcast_max_bytes)
+    joined = with_point_tiles(points, base, levels, x, y).join(tiles, TILE)
     inside = (F.col(x).between(F.col("min_x"), F.col("max_x"))
               & F.col(y).between(F.col("min_y"), F.col("max_y")))
-    return joined.where(inside).drop("_lvl", "_tx", "_ty")
+    return joined.where(inside).drop(*TILE)
 
 
 def distance_join(probe: DataFrame, build: DataFrame, d: float,

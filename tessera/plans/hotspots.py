@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tessera.operators import grid as G
+from tessera.operators.area_sums import rectangle_sums, summed_area
 from tessera.operators.graph import connected_components
 from tessera.operators.spatial import range_join
 from tessera.plans import sqltext as Q
@@ -124,6 +125,52 @@ def hotspot_top_k(spark: SparkSession, tables_dir: str, k: int = 50) -> DataFram
                       "x", "y", "z", "cnt", "gi")
 
 
+def weekly_zone_scores(zones: DataFrame, events: DataFrame, grid: G.Grid = G.DEFAULT_GRID) -> DataFrame:
+    """``zone_id, week, rank, pickups, gi`` per zone and ISO week with events inside the zone.
+
+    A zone's neighbourhood is its cells and one more on each side, in its week and
+    the weeks before and after it, as far as they have events.  Sums come from a
+    summed-area table per week, so a large zone costs as much as a small one.
+    """
+    step = F.lit(grid.step)
+    cells = events.select("x", "y", F.trunc(F.to_date("ts"), "week").alias("week"),
+                          F.floor(F.col("x") / step).alias("cell_x"), F.floor(F.col("y") / step).alias("cell_y"))
+    cells = cells.where(F.col("cell_x").between(grid.x_lo, grid.x_hi) & F.col("cell_y").between(grid.y_lo, grid.y_hi))
+    counts = materialized(cells.groupBy("week", F.col("cell_x").cast("int").alias("x"), F.col("cell_y").cast("int")
+                                        .alias("y")).agg(F.count("*").alias("cnt")))
+    # Each week's counts also go to the week before and after it.
+    three = F.explode(F.array(*[F.struct(F.date_add("week", d).alias("at")) for d in (-7, 0, 7)]))
+    weeks = counts.select("week").distinct()
+    near = weeks.select(three.alias("t")).groupBy(F.col("t.at").alias("week")).agg(F.count("*").alias("n_near"))
+    near = weeks.join(near, "week")
+    around = counts.select("x", "y", "cnt", three.alias("t")).groupBy(F.col("t.at").alias("week"), "x", "y").agg(
+        F.sum("cnt").alias("cnt"))
+    table = summed_area(around, weeks, grid, "week")
+
+    pickups_in = range_join(zones.select("zone_id", "min_x", "min_y", "max_x", "max_y"), cells.select("x", "y", "week")
+                            ).groupBy("zone_id", "week").agg(F.count("*").alias("pickups"))
+    bounds = {"x1": F.greatest(F.floor(F.col("min_x") / step) - 1, F.lit(grid.x_lo)),
+              "x2": F.least(F.floor(F.col("max_x") / step) + 1, F.lit(grid.x_hi)),
+              "y1": F.greatest(F.floor(F.col("min_y") / step) - 1, F.lit(grid.y_lo)),
+              "y2": F.least(F.floor(F.col("max_y") / step) + 1, F.lit(grid.y_hi))}
+    asked = materialized(pickups_in.join(zones.select("zone_id", *[c.cast("int").alias(n) for n, c in bounds.items()]),
+                                         "zone_id").join(near, "week"))
+    moments = counts.agg(F.struct(F.sum(F.col("cnt").cast("double")).alias("s1"),
+                                  F.sum(F.col("cnt").cast("double") * F.col("cnt")).alias("s2"),
+                                  F.count_distinct("week").alias("weeks"))).scalar()
+    summed = asked.join(rectangle_sums(asked, table, ["zone_id"], "week"), ["zone_id", "week"]).withColumn("_m", moments)
+    n = F.col("_m.weeks") * float((grid.x_hi - grid.x_lo + 1) * (grid.y_hi - grid.y_lo + 1))
+    w = (F.col("x2") - F.col("x1") + 1) * (F.col("y2") - F.col("y1") + 1) * F.col("n_near")
+    scored = summed.withColumn("gi", G.gi_score(F.col("sum_w"), w, *G.mean_and_std(F.col("_m"), n), n))
+    order = Window.partitionBy("week").orderBy(F.col("gi").desc_nulls_last(), "zone_id")
+    return scored.select("zone_id", "week", F.row_number().over(order).cast("long").alias("rank"), "pickups", "gi")
+
+
+def zone_weekly_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Zones ranked by Gi* in every ISO week."""
+    return weekly_zone_scores(zone_rects(spark, tables_dir), pickup_events(spark, tables_dir))
+
+
 def hotspot_significant_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cells that are hot spots at the 5% one-sided level, with p-values."""
     return G.significant_hot_cells(G.gi_star_scores(_counts(spark, tables_dir)))
@@ -313,3 +360,24 @@ WHERE est_count >= 0.01e0 * (SELECT count(*) FROM p)"""
 HOTSPOT_PERSISTENCE_SQL = f"""WITH {_GRID}
 SELECT x, y, count(*) AS hot_days, CAST(sum(cnt) AS BIGINT) AS pickups_on_hot_days, max(gi) AS max_gi,
   avg(gi) AS mean_gi FROM scored WHERE gi >= 1.96 GROUP BY x, y"""
+
+ZONE_WEEKLY_HOTSPOTS_SQL = f"""WITH ev AS (SELECT x, y, CAST(date_trunc('week', ts) AS DATE) AS week,
+  floor(x / 0.01e0) AS cx, floor(y / 0.01e0) AS cy FROM ({Q.events()})
+  WHERE floor(x / 0.01e0) BETWEEN -7450 AND -7370 AND floor(y / 0.01e0) BETWEEN 4050 AND 4090),
+cnt AS (SELECT week, cx, cy, CAST(count(*) AS DOUBLE) AS c FROM ev GROUP BY ALL),
+wk AS (SELECT DISTINCT week FROM ev),
+m AS (SELECT n, s1 / n AS mean, sqrt(greatest(s2 / n - (s1 / n) * (s1 / n), 0)) AS std FROM (SELECT sum(c) AS s1,
+  sum(c * c) AS s2, 3321e0 * count(DISTINCT week) AS n FROM cnt)),
+z AS (SELECT *, greatest(floor(min_x / 0.01e0) - 1, -7450) AS x1, least(floor(max_x / 0.01e0) + 1, -7370) AS x2,
+  greatest(floor(min_y / 0.01e0) - 1, 4050) AS y1, least(floor(max_y / 0.01e0) + 1, 4090) AS y2
+  FROM ({Q.rects('zones', 'zone_id')})),
+p AS (SELECT zone_id, week, x1, x2, y1, y2, CAST(count(*) AS BIGINT) AS pickups FROM z JOIN ev
+  ON x BETWEEN min_x AND max_x AND y BETWEEN min_y AND max_y GROUP BY ALL),
+s AS (SELECT p.*, (SELECT sum(c) FROM cnt WHERE cx BETWEEN x1 AND x2 AND cy BETWEEN y1 AND y2
+    AND abs(date_diff('day', cnt.week, p.week)) <= 7) AS sum_w,
+  (x2 - x1 + 1) * (y2 - y1 + 1)
+    * (SELECT count(*) FROM wk WHERE abs(date_diff('day', wk.week, p.week)) <= 7) AS w FROM p),
+g AS (SELECT s.*, CASE WHEN std > 0 AND w < n THEN (sum_w - mean * w) / (std * sqrt((n * w - w * w) / (n - 1))) END AS gi
+  FROM s, m)
+SELECT zone_id, week, row_number() OVER (PARTITION BY week ORDER BY gi DESC NULLS LAST, zone_id) AS rank,
+  pickups, gi FROM g"""

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.geometry import parse_rect_literal
+from tessera.operators.nearest import nearest_join
+from tessera.operators.requests import match_counts
 from tessera.operators.spatial import (distance, distance_filter, distance_join, range_filter,
                                       range_join)
 from tessera.plans import sqltext as Q
@@ -235,6 +237,31 @@ def zone_flow_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).withColumn("net_inflow", F.col("dropoffs") - F.col("pickups"))
 
 
+def nearest_poi(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nearest point of interest of every pickup, without a distance limit."""
+    found = nearest_join(pickups(spark, tables_dir), sites(spark, tables_dir), "point_id")
+    return found.select("trip_id", "point_id", "distance")
+
+
+def zone_requests(zones: DataFrame) -> DataFrame:
+    """Two requests per zone: its rectangle, and the circle around its centre that
+    reaches as far as half its longer side."""
+    longer = F.greatest(F.col("max_x") - F.col("min_x"), F.col("max_y") - F.col("min_y"))
+    none = F.lit(None).cast("double")
+    sides = ["min_x", "min_y", "max_x", "max_y"]
+    rectangle = F.struct(F.lit("range_query").alias("query"), *[F.col(c).alias(c) for c in sides],
+                         *[none.alias(c) for c in ("cx", "cy", "radius")])
+    circle = F.struct(F.lit("distance_query").alias("query"), *[none.alias(c) for c in sides],
+                      ((F.col("min_x") + F.col("max_x")) / 2).alias("cx"),
+                      ((F.col("min_y") + F.col("max_y")) / 2).alias("cy"), (longer / 2).alias("radius"))
+    return zones.select("zone_id", F.explode(F.array(rectangle, circle)).alias("r")).select("zone_id", "r.*")
+
+
+def spatial_request_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pickups inside each zone, and within reach of each zone's centre."""
+    return match_counts(zone_requests(zone_rects(spark, tables_dir)), pickups(spark, tables_dir), ["zone_id", "query"])
+
+
 _PICKUPS = Q.points("trip_records", "trip_id", "pickup_point")
 _PICKUPS_STRICT = Q.points("trip_records", "trip_id", "pickup_point", strict=True)
 _SITES = Q.points("poi_points", "point_id, kind", "geom", strip_parens=False)
@@ -308,3 +335,17 @@ SELECT z.zone_id, z.rectangle, CAST(coalesce(pc.n, 0) AS BIGINT) AS pickups,
   CAST(coalesce(dc.n, 0) AS BIGINT) AS dropoffs,
   CAST(coalesce(dc.n, 0) - coalesce(pc.n, 0) AS BIGINT) AS net_inflow
 FROM z LEFT JOIN pc ON pc.zone_id = z.zone_id LEFT JOIN dc ON dc.zone_id = z.zone_id"""
+
+NEAREST_SITE_SQL = f"""WITH p AS (SELECT row_number() OVER () AS rid, * FROM ({_PICKUPS})),
+d AS (SELECT p.rid, p.trip_id, s.point_id,
+  sqrt((p.x - s.x) * (p.x - s.x) + (p.y - s.y) * (p.y - s.y)) AS distance FROM p, ({_SITES}) s),
+m AS (SELECT *, min(distance) OVER (PARTITION BY rid) AS least FROM d)
+SELECT trip_id, min(point_id) AS point_id, least AS distance FROM m
+WHERE distance <= least + 1e-12 * greatest(1, least) GROUP BY rid, trip_id, least"""
+
+REQUEST_COUNTS_SQL = f"""WITH p AS ({_PICKUPS}), z AS (SELECT *, (min_x + max_x) / 2 AS cx, (min_y + max_y) / 2 AS cy,
+  greatest(max_x - min_x, max_y - min_y) / 2 AS radius FROM ({_ZONES}))
+SELECT zone_id, 'range_query' AS query, CAST(count(p.x) AS BIGINT) AS count FROM z LEFT JOIN p
+  ON p.x BETWEEN z.min_x AND z.max_x AND p.y BETWEEN z.min_y AND z.max_y GROUP BY zone_id
+UNION ALL SELECT zone_id, 'distance_query', CAST(count(p.x) AS BIGINT) FROM z LEFT JOIN p
+  ON sqrt((p.x - cx) * (p.x - cx) + (p.y - cy) * (p.y - cy)) <= radius + 1e-13 GROUP BY zone_id"""
