@@ -1,7 +1,7 @@
 """The nearest site of every point, however far away.
 
-Points and sites are put into square tiles of one size; four by four tiles make
-one of the next level, up to a level where the sites take at most two by two.
+Points and sites are put into square tiles of one size; eight by eight tiles make
+one of the next level, up to a level where the sites take few tiles.
 The search goes down these levels with pairs of tiles.  A pair gives two proven
 bounds from the boxes around what the tiles really hold: how near a site can be,
 and how near one must be.  Tiles whose sites can't be nearer than another tile's
@@ -26,8 +26,11 @@ from tessera.operators.layout import broadcast_if_small
 from tessera.operators.spatial import distance, tile_index
 from tessera.session import materialized
 
-FAN = 4
+FAN = 8
+# The search starts on the lowest level where the sites take at most so many tiles.
+FIRST = 64
 BOX = ["x0", "y0", "x1", "y1"]
+PAIR = ["ptx", "pty", "stx", "sty"]
 
 
 def _boxes(rows: DataFrame, x: str, y: str, side: float) -> DataFrame:
@@ -48,7 +51,7 @@ def _at_level(tiles: DataFrame, level: int, prefix: str) -> DataFrame:
     return up.select(*[F.col(c).alias(prefix + c) for c in up.columns])
 
 
-def _promising(pairs: DataFrame) -> DataFrame:
+def _promising(pairs: DataFrame, *kept: str) -> DataFrame:
     """Pairs of tiles of points and sites that can hold a nearest pair.
 
     A thousand-millionth of the distance is left for rounding and ties.
@@ -60,18 +63,19 @@ def _promising(pairs: DataFrame) -> DataFrame:
     farthest = length(lambda p0, p1, s0, s1: F.greatest(s1 - p0, p1 - s0))
     must = F.min("farthest").over(Window.partitionBy("ptx", "pty"))
     bounded = pairs.withColumns({"nearest": nearest, "farthest": farthest}).withColumn("must", must)
-    return bounded.where(F.col("nearest") <= F.col("must") * (1 + 1e-9) + 1e-9).select("ptx", "pty", "stx", "sty")
+    return bounded.where(F.col("nearest") <= F.col("must") * (1 + 1e-9) + 1e-9).select(*PAIR, *kept)
 
 
-def _leaf_side(sites: DataFrame, extent: float, most: int) -> float:
-    """A tile side with which no tile holds more than ``most`` sites, unless they all but coincide."""
-    side = extent / math.sqrt(max(1, sites.count())) or 0.01
-    for _ in range(30):
-        fullest = sites.groupBy(tile_index(F.col("sx"), side), tile_index(F.col("sy"), side)).count()
-        if fullest.agg(F.max("count")).first()[0] <= most:
-            break
-        side /= FAN
-    return side
+def _leaf_side(sites: DataFrame, widest: float, most: int) -> float:
+    """The largest of a row of tile sides with which no tile holds more than ``most`` sites.
+
+    Sites that all but coincide may share a tile with the smallest side.
+    """
+    sides = [widest / 4 ** n for n in range(20)]
+    tiles = F.explode(F.array(*[F.struct(F.lit(s).alias("side"), tile_index(F.col("sx"), s).alias("tx"),
+                                         tile_index(F.col("sy"), s).alias("ty")) for s in sides]))
+    fullest = sites.select(tiles.alias("t")).groupBy("t").count().groupBy("t.side").agg(F.max("count").alias("n"))
+    return max([r["side"] for r in fullest.where(F.col("n") <= most).collect()], default=sides[-1])
 
 
 def nearest_join(points: DataFrame, sites: DataFrame, site_id: str, site_xy: tuple[str, str] = ("x", "y"),
@@ -89,19 +93,23 @@ def nearest_join(points: DataFrame, sites: DataFrame, site_id: str, site_xy: tup
     if area[0] is None:
         return points.where(F.lit(False)).select("*", F.lit(None).cast(sites.schema[site_id].dataType).alias(site_id),
                                                  F.lit(None).cast("double").alias("distance"))
-    side = _leaf_side(places, max(area), most)
-    top = max(0, math.ceil(math.log(max(area) / side, FAN))) if max(area) else 0
+    side = _leaf_side(places, max(area) or 0.01, most)
     point_tiles, site_tiles = materialized(_boxes(points, x, y, side)), materialized(_boxes(places, "sx", "sy", side))
+    most_levels = max(0, math.ceil(math.log(max(area) / side, FAN))) if max(area) else 0
+    taken = site_tiles.agg(*[F.count_distinct(_above("tx", n), _above("ty", n)) for n in range(most_levels + 1)]).first()
+    top = next((n for n, tiles in enumerate(taken) if tiles <= FIRST), most_levels)
 
-    # At the top level the sites take at most two by two tiles.
     first = [F.struct(*[F.lit(r[c]).alias(c) for c in r.__fields__]) for r in _at_level(site_tiles, top, "s").collect()]
     pairs = _promising(_at_level(point_tiles, top, "p").withColumn("s", F.explode(F.array(*first))).select("*", "s.*"))
     for level in reversed(range(top)):
         above = pairs.select(*[F.col(c).alias(c[0] + "u" + c[2]) for c in pairs.columns])
         pairs = _promising(above.join(_at_level(point_tiles, level, "p"), ["pux", "puy"])
                            .join(_at_level(site_tiles, level, "s"), ["sux", "suy"]))
-    tiled = places.withColumns({"stx": tile_index(F.col("sx"), side), "sty": tile_index(F.col("sy"), side)})
-    candidates = materialized(pairs.join(tiled, ["stx", "sty"]).groupBy("ptx", "pty").agg(
+    tiled = places.withColumns({"stx": tile_index(F.col("sx"), side), "sty": tile_index(F.col("sy"), side),
+                                **{f"s{a}{end}": F.col(f"s{a}") for a in "xy" for end in "01"}})
+    boxes = _at_level(point_tiles, 0, "p").drop("pux", "puy")
+    single = _promising(pairs.join(tiled, ["stx", "sty"]).join(boxes, ["ptx", "pty"]), "site", "sx", "sy")
+    candidates = materialized(single.groupBy("ptx", "pty").agg(
         F.collect_list(F.struct("site", "sx", "sy")).alias("_sites")))
 
     met = points.withColumns({"ptx": tile_index(F.col(x), side), "pty": tile_index(F.col(y), side)}).join(
