@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators.layout import (BROADCAST_MAX_BYTES, broadcast_if_small, estimated_bytes,
                                       with_global_rank)
+from tessera.session import materialized
 
 CELL_COLUMNS = ("key", "id", "column_name", "value")
 
@@ -143,3 +144,33 @@ def kv_delete(store: DataFrame, keys: DataFrame) -> DataFrame:
     """The store without the cells whose key equals a delete key."""
     gone = broadcast_if_small(keys.select("key").distinct())
     return store.join(gone, "key", "left_anti").select(*CELL_COLUMNS)
+
+
+def kv_scan_prefix(store: DataFrame, prefixes: DataFrame) -> DataFrame:
+    """``(rank, prefix, key, id, value)`` of every cell whose key starts with one of ``prefixes``.
+
+    A cell offers the beginnings of its key, one for each prefix length in use,
+    and meets the prefixes by equality.  The empty prefix fits every cell and
+    needs no join.  Ranked by prefix, then key, both by bytes.
+    """
+    asked = materialized(prefixes.where(F.col("prefix").isNotNull()).select("prefix").distinct())
+    lengths = sorted(r[0] for r in asked.select(F.length("prefix")).distinct().collect())
+    begins = F.filter(F.array(*[F.lit(n) for n in lengths if n]).cast("array<int>"), lambda n: n <= F.length("key"))
+    offered = store.select("key", "id", "value", F.explode(begins).alias("n")).withColumn(
+        "prefix", F.substring("key", F.lit(1), F.col("n"))).drop("n")
+    found = offered.join(broadcast_if_small(asked), "prefix")
+    if 0 in lengths:
+        found = found.unionByName(store.select("key", "id", "value", F.lit("").alias("prefix")))
+    return with_global_rank(found, [F.col("prefix").asc(), F.col("key").asc()]).select(
+        "rank", "prefix", "key", "id", "value")
+
+
+def wide_rows(store: DataFrame, columns: list[str]) -> DataFrame:
+    """One row per id with a cell left: ``entity_id``, ``columns`` and ``cells``, their number.
+
+    The inverse of :func:`unpivot_cells`: a missing cell is NULL, an empty one
+    the empty string.
+    """
+    return store.groupBy(F.col("id").alias("entity_id")).agg(
+        *[F.max(F.when(F.col("column_name") == c, F.col("value"))).alias(c) for c in columns],
+        F.count("*").alias("cells"))

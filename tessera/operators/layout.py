@@ -79,3 +79,17 @@ def top_k_per_group(df: DataFrame, group: list[str], order: list[Column], k: int
     candidates = salted.withColumn("_r", first).where(F.col("_r") <= k).drop("_r", "_salt")
     final = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
     return candidates.withColumn(name, final.cast("int")).where(F.col(name) <= k)
+
+
+def group_medians(df: DataFrame, group: str, value: str, tie: str, name: str = "median") -> DataFrame:
+    """``group`` and the exact median of ``value`` per group; the mean of the middle two for an even number.
+
+    All rows are ranked together by group, value and ``tie``, so a group with
+    half of all rows is spread over many tasks, and only its middle rows are kept.
+    """
+    rows = df.where(F.col(group).isNotNull() & F.col(value).isNotNull()).select(group, value, tie)
+    ranked = with_global_rank(rows, [F.col(group), F.col(value), F.col(tie)], "_rank")
+    sizes = ranked.groupBy(group).agg(F.min("_rank").alias("_first"), F.count("*").alias("_n"))
+    middle = [F.col("_first") + F.expr(f"(_n - {odd}) div 2") for odd in (1, 0)]
+    found = ranked.join(broadcast_if_small(sizes), group).where(F.col("_rank").isin(*middle))
+    return found.groupBy(group).agg(F.avg(value).alias(name))

@@ -16,7 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.operators.layout import broadcast_if_small, top_k_per_group, with_global_rank
+from tessera.operators.layout import broadcast_if_small, group_medians, top_k_per_group, with_global_rank
+from tessera.session import materialized
 
 
 def _count_by(df: DataFrame, *keys: str, name: str = "n") -> DataFrame:
@@ -203,3 +204,67 @@ def interaction_edges(comments: DataFrame, submissions: DataFrame) -> DataFrame:
         s.withColumnRenamed("author_id", "dst"), "submission_id")
     return (linked.where(F.col("src") != F.col("dst"))
             .groupBy("src", "dst").agg(F.sum(F.col("nc") * F.col("ns")).alias("weight")))
+
+
+def commenters(comments: DataFrame, submissions: DataFrame) -> DataFrame:
+    """Distinct ``(subreddit_id, author_id)`` of comments on known submissions."""
+    wrote = comments.where(F.col("author_id").isNotNull()).select("submission_id", "author_id").distinct()
+    posts = submissions.where(F.col("subreddit_id").isNotNull()).select("submission_id", "subreddit_id").distinct()
+    return wrote.join(posts, "submission_id").select("subreddit_id", "author_id").distinct()
+
+
+def community_overlap(comments: DataFrame, submissions: DataFrame, width: int = 64) -> DataFrame:
+    """``(subreddit_a, subreddit_b, shared, jaccard)`` for communities with a commenter in common.
+
+    Commenters with the same communities are counted as one row with a number,
+    so the work follows the different sets rather than the accounts.  A set's
+    pairs are made in cells of at most ``width`` by ``width`` communities, dealt
+    over all tasks: an account active everywhere doesn't fill one.
+    """
+    spark = comments.sparkSession
+    members = materialized(commenters(comments, submissions))
+    sizes = members.groupBy("subreddit_id").agg(F.count("*").alias("size"))
+    sets = members.groupBy("author_id").agg(F.array_sort(F.collect_list("subreddit_id")).alias("places")).where(
+        F.size("places") > 1).groupBy("places").agg(F.count("*").alias("n"))
+    last = F.floor((F.size("places") - 1) / width).cast("int")
+    cells = (sets.withColumn("i", F.explode(F.sequence(F.lit(0), last)))
+             .withColumn("j", F.explode(F.sequence(F.col("i"), last)))
+             .select("n", *[F.slice("places", F.col(c) * width + 1, width).alias(c) for c in ("i", "j")])
+             .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "i", "j"))
+    pairs = cells.select("n", "j", F.explode("i").alias("subreddit_a")).select(
+        "n", "subreddit_a", F.explode("j").alias("subreddit_b")).where("subreddit_a < subreddit_b")
+    shared = pairs.groupBy("subreddit_a", "subreddit_b").agg(F.sum("n").alias("shared"))
+    for side in ("a", "b"):
+        own = sizes.select(F.col("subreddit_id").alias(f"subreddit_{side}"), F.col("size").alias(f"size_{side}"))
+        shared = shared.join(broadcast_if_small(own), f"subreddit_{side}")
+    return shared.select("subreddit_a", "subreddit_b", "shared",
+                         (F.col("shared") / (F.col("size_a") + F.col("size_b") - F.col("shared"))).alias("jaccard"))
+
+
+def wall_clock_micros(ts: str):
+    """Microseconds since 1970 on the wall clock, whatever the session's time zone."""
+    seconds = F.hour(ts) * 3600 + F.minute(ts) * 60
+    return (F.unix_date(F.to_date(ts)).cast("long") * 86_400_000_000 + seconds.cast("long") * 1_000_000
+            + (F.expr(f"extract(SECOND FROM {ts})") * 1_000_000).cast("long"))
+
+
+def community_health(subreddits: DataFrame, submissions: DataFrame, comments: DataFrame) -> DataFrame:
+    """Per community: posts, comments, commenters, unanswered posts and the median minutes to a first reply.
+
+    Expects rows that satisfy all constraints.  Comments are counted per post
+    before they meet it, and the median comes from ranks over all posts.
+    """
+    replies = comments.groupBy("submission_id").agg(F.count("*").alias("n"), F.min("created_utc").alias("replied"))
+    posts = materialized(submissions.select("submission_id", "subreddit_id", "created_utc").join(
+        replies, "submission_id", "left"))
+    totals = posts.groupBy("subreddit_id").agg(
+        F.count("*").alias("submissions"), F.sum("n").alias("comments"), F.count_if(F.col("n").isNull()).alias("unanswered"))
+    people = commenters(comments, submissions).groupBy("subreddit_id").agg(F.count("*").alias("commenters"))
+    waits = posts.withColumn("minutes", (wall_clock_micros("replied") - wall_clock_micros("created_utc")) / 60_000_000)
+    medians = group_medians(waits, "subreddit_id", "minutes", "submission_id", "median_first_reply_minutes")
+    joined = subreddits.select("subreddit_id", "display_name")
+    for part in (totals, people, medians):
+        joined = joined.join(part, "subreddit_id", "left")
+    count = lambda c: F.coalesce(c, F.lit(0)).cast("long").alias(c)
+    return joined.select("subreddit_id", "display_name", count("submissions"), count("comments"), count("commenters"),
+                         count("unanswered"), "median_first_reply_minutes")

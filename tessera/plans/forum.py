@@ -91,13 +91,9 @@ def author_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("node").alias("author_id"), "pagerank")
 
 
-REPORTS = {
-    "community_comment_volume": community_comment_volume,
-    "author_activity": author_activity,
-    "discussion_intensity": discussion_intensity,
-    "daily_activity": daily_activity,
-    "community_author_contribution": community_author_contribution,
-}
+def community_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many commenters any two communities share."""
+    return R.community_overlap(*_t(spark, tables_dir, "comments", "submissions"))
 
 
 def refresh_reports(spark: SparkSession, tables: dict[str, DataFrame], root: str,
@@ -217,6 +213,14 @@ NAMESAKES_SQL = """SELECT author_name, CAST(count(DISTINCT author_id) AS BIGINT)
   min(author_id) AS min_author_id, max(author_id) AS max_author_id FROM authors
 WHERE author_name IS NOT NULL GROUP BY author_name HAVING count(DISTINCT author_id) >= 2"""
 
+COMMUNITY_OVERLAP_SQL = """WITH m AS (SELECT DISTINCT s.subreddit_id, c.author_id FROM comments c
+  JOIN submissions s ON s.submission_id = c.submission_id WHERE c.author_id IS NOT NULL),
+n AS (SELECT subreddit_id, count(*) AS n FROM m GROUP BY subreddit_id),
+p AS (SELECT a.subreddit_id AS subreddit_a, b.subreddit_id AS subreddit_b, CAST(count(*) AS BIGINT) AS shared
+  FROM m a JOIN m b ON a.author_id = b.author_id AND a.subreddit_id < b.subreddit_id GROUP BY ALL)
+SELECT p.*, shared / CAST(x.n + y.n - shared AS DOUBLE) AS jaccard FROM p
+JOIN n x ON x.subreddit_id = subreddit_a JOIN n y ON y.subreddit_id = subreddit_b"""
+
 SUBMISSIONS_AS_GIVEN_SQL = "SELECT * FROM submissions"
 
 COMMENTS_AS_GIVEN_SQL = "SELECT * FROM comments"

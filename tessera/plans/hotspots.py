@@ -14,11 +14,14 @@ from pyspark.sql.window import Window
 from tessera.operators import grid as G
 from tessera.operators.area_sums import rectangle_sums, summed_area
 from tessera.operators.graph import connected_components
+from tessera.functions.text import split_fields
+from tessera.operators.layout import with_global_rank
 from tessera.operators.spatial import range_join
 from tessera.plans import sqltext as Q
 from tessera.plans.inputs import pickup_events, pickups, trips, zone_rects
 from tessera.session import fresh_dir, materialized
-from tessera.sources.geo_text import load_trip_events, with_event
+from tessera.sources.delimited import read_delimited
+from tessera.sources.geo_text import load_trip_events, readable_rectangles, with_event
 
 
 def _counts(spark: SparkSession, tables_dir: str, grid: G.Grid = G.DEFAULT_GRID) -> DataFrame:
@@ -72,8 +75,12 @@ def counts_with_skips(trips_df: DataFrame, grid: G.Grid = G.DEFAULT_GRID) -> Dat
     without a cell), so the skipped rows are counted in the same pass that
     counts the cells.
     """
-    ev = with_event(trips_df.select("pickup_at", "pickup_point"))
-    cells = ev.select(F.col("ts"), F.col("x").isNull().alias("_bad_point"),
+    return tally_events(with_event(trips_df.select("pickup_at", "pickup_point")), grid)
+
+
+def tally_events(events: DataFrame, grid: G.Grid = G.DEFAULT_GRID) -> DataFrame:
+    """:func:`counts_with_skips` of parsed events, with NULL for unreadable times and points."""
+    cells = events.select(F.col("ts"), F.col("x").isNull().alias("_bad_point"),
                       F.floor(F.col("x") / grid.step).alias("x"),
                       F.floor(F.col("y") / grid.step).alias("y"),
                       grid.time_index(F.col("ts")).alias("z"))
@@ -93,9 +100,12 @@ def hotspot_ranking(spark: SparkSession, tables_dir: str, out_dir: str | None =
     feed.  The ranking is stored in ``ranking`` and the number of skipped rows by
     reason next to it in ``skipped``; the ranking is returned.
     """
-    out = out_dir or fresh_dir(spark, "hotspot_ranking")
-    grid = G.DEFAULT_GRID
-    tally = materialized(counts_with_skips(trips(spark, tables_dir), grid))
+    return store_ranking(counts_with_skips(trips(spark, tables_dir)), out_dir or fresh_dir(spark, "hotspot_ranking"))
+
+
+def store_ranking(tally: DataFrame, out: str, grid: G.Grid = G.DEFAULT_GRID) -> DataFrame:
+    """Store the ranking of the cells in ``tally`` and its skipped rows by reason; return the ranking."""
+    spark, tally = tally.sparkSession, materialized(tally)
     tally.where(F.col("status") != "ok").select("status", "cnt").write.parquet(f"{out}/skipped")
     counts = tally.where(F.col("status") == "ok").select("x", "y", "z", "cnt")
     scored = G.gi_star_scores(counts, grid)
@@ -103,6 +113,32 @@ def hotspot_ranking(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return spark.read.parquet(f"{out}/ranking")
 
 
+def analyse_trip_files(spark: SparkSession, trip_path: str, zone_path: str, out: str, time_field: int = 1,
+                       point_field: int = 5) -> DataFrame:
+    """Pickups per zone and the ranking of hot cells, from ``;`` trip files and tab-separated zone files.
+
+    Fields may be quoted and hold separators and line breaks; a zone's rectangle
+    comes first.  The trips are parsed once and stored typed; both analyses read
+    them there.  Stores ``zones``, ``ranking`` and ``skipped`` (trip rows that the
+    ranking left out, by reason) under ``out`` and returns both results in one
+    table, told apart by ``analysis``.
+    """
+    raw = read_delimited(spark, trip_path, ";", quoted=True).select(
+        F.col(f"_c{time_field}").alias("pickup_at"), F.col(f"_c{point_field}").alias("pickup_point"))
+    # Zone counts take points of exactly two fields, the grid ignores further ones.
+    two_fields = F.size(split_fields(F.translate("pickup_point", "()", ""))) == 2
+    with_event(raw).select("ts", "x", "y", two_fields.alias("exact")).write.parquet(f"{out}/trips")
+    events = spark.read.parquet(f"{out}/trips")
+    ranking = store_ranking(tally_events(events), out)
+    zones = readable_rectangles(read_delimited(spark, zone_path, quoted=True), "_c0", strict=True)
+    counts = range_join(zones, events.where("exact AND x IS NOT NULL").select("x", "y")).groupBy("rectangle").agg(
+        F.count("*").alias("count"))
+    with_global_rank(counts, [F.col("rectangle")]).select("rank", "rectangle", "count").write.parquet(f"{out}/zones")
+    both = spark.read.parquet(f"{out}/zones").select(F.lit("zone").alias("analysis"), "*").unionByName(
+        ranking.select(F.lit("cell").alias("analysis"), "*"), allowMissingColumns=True)
+    return both.select("analysis", "rank", "rectangle", "count", "x", "y", "z")
+
+
 def hotspot_ranking_day_of_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hotspot ranking with day of year as the time axis (z 1..366)."""
     return _ranking(pickup_events(spark, tables_dir), G.DAY_OF_YEAR_GRID)

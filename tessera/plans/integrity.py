@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import integrity as I
+from tessera.operators.reports import community_health
 from tessera.plans.forum import refresh_reports
 from tessera.session import fresh_dir
 from tessera.sources.sinks import materialize_table
@@ -100,26 +101,45 @@ def validated_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store_if_valid(spark, forum_tables(spark, tables_dir), fresh_dir(spark, "validated_load"))
 
 
-def quarantine_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Keep only rows that satisfy every constraint; set the rest aside.
+def load_with_quarantine(spark: SparkSession, tables_dir: str, root: str) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
+    """``(accepted, stored)``: rows that satisfy every constraint, and all distinct rows with ``_status``.
 
     Tables are processed parents first; a child's references are checked
     against the *accepted* parent rows, so rejecting a submission also
     rejects its comments.  Each table is written once, split by status, and
     the accepted part of that stored table feeds its children.
     """
-    root = fresh_dir(spark, "quarantine_load")
     tables = forum_tables(spark, tables_dir)
-    accepted: dict[str, DataFrame] = {}
-    counts = []
+    accepted, all_rows = {}, {}
     for name in SCHEMA.load_order:
         status = I.quarantine_status(tables[name], name, accepted)
         status.write.partitionBy("_status").parquet(f"{root}/{name}")
-        stored = spark.read.schema(status.schema).parquet(f"{root}/{name}")
-        accepted[name] = stored.where(F.col("_status") == "accepted").drop("_status")
-        counts.append(stored.groupBy(F.col("_status").alias("status")).agg(
-            F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("table_name"), "status", "n_rows"))
-    return _union(counts)
+        all_rows[name] = spark.read.schema(status.schema).parquet(f"{root}/{name}")
+        accepted[name] = all_rows[name].where(F.col("_status") == "accepted").drop("_status")
+    return accepted, all_rows
+
+
+def quarantine_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep only rows that satisfy every constraint; set the rest aside. Returns rows per table and status."""
+    _, stored = load_with_quarantine(spark, tables_dir, fresh_dir(spark, "quarantine_load"))
+    return _union([rows.groupBy(F.col("_status").alias("status")).agg(F.count(F.lit(1)).alias("n_rows")).select(
+        F.lit(name).alias("table_name"), "status", "n_rows") for name, rows in stored.items()])
+
+
+def community_health_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts, answers and answering times per community, from rows that satisfy every constraint.
+
+    Stores the accepted rows of each table, the rejected ones as ``rejected`` with
+    table, key and reason, and the report.
+    """
+    root = fresh_dir(spark, "community_health")
+    accepted, stored = load_with_quarantine(spark, tables_dir, root)
+    _union([rows.where("_status <> 'accepted'").select(
+        F.lit(name).alias("table_name"), F.col(SCHEMA.keys[name]).alias("key_value"), F.col("_status").alias("reason"))
+        for name, rows in stored.items()]).write.parquet(f"{root}/rejected")
+    report = community_health(accepted["subreddits"], accepted["submissions"], accepted["comments"])
+    report.write.parquet(f"{root}/report")
+    return spark.read.parquet(f"{root}/report")
 
 
 def delete_restrict(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -241,8 +261,9 @@ UNION ALL SELECT 'submissions', s.submission_id, m.old, m.new FROM submissions s
 UNION ALL SELECT 'comments', c.comment_id, m.old, m.new FROM comments c JOIN m ON c.author_id = m.old"""
 
 
-def _quarantine_sql() -> str:
-    ctes, selects = [], []
+def _quarantine_ctes() -> str:
+    """CTEs ``<table>_q``: the distinct rows of each table with their status."""
+    ctes = []
     for t in SCHEMA.load_order:
         k = _KEYS[t]
         nn = " OR ".join(f"{c.columns[0]} IS NULL" for c in SCHEMA.of(t, "nn")) or "FALSE"
@@ -255,9 +276,22 @@ def _quarantine_sql() -> str:
             f"{k} IN (SELECT {k} FROM {t}_d GROUP BY {k} HAVING count(*) > 1) THEN 'duplicate_key' "
             f"WHEN {nn} THEN 'not_null' WHEN {chk} THEN 'check' WHEN {orphan} THEN 'orphan' "
             f"ELSE 'accepted' END AS status FROM {t}_d)")
-        selects.append(f"SELECT '{t}' AS table_name, status, CAST(count(*) AS BIGINT) AS n_rows "
-                       f"FROM {t}_q GROUP BY status")
-    return "WITH " + ",\n".join(ctes) + "\n" + "\nUNION ALL ".join(selects)
-
-
-QUARANTINE_COUNTS_SQL = _quarantine_sql()
+    return "WITH " + ",\n".join(ctes)
+
+
+QUARANTINE_COUNTS_SQL = _quarantine_ctes() + "\n" + "\nUNION ALL ".join(
+    f"SELECT '{t}' AS table_name, status, CAST(count(*) AS BIGINT) AS n_rows FROM {t}_q GROUP BY status"
+    for t in SCHEMA.load_order)
+
+COMMUNITY_HEALTH_SQL = f"""{_quarantine_ctes()},
+s AS (SELECT * FROM submissions_q WHERE status = 'accepted'),
+c AS (SELECT * FROM comments_q WHERE status = 'accepted'),
+f AS (SELECT s.subreddit_id, s.submission_id, count(c.comment_id) AS n,
+  date_diff('microsecond', any_value(s.created_utc), min(c.created_utc)) / 60000000.0 AS minutes
+  FROM s LEFT JOIN c ON c.submission_id = s.submission_id GROUP BY ALL)
+SELECT r.subreddit_id, r.display_name, CAST(count(f.submission_id) AS BIGINT) AS submissions,
+  CAST(coalesce(sum(f.n), 0) AS BIGINT) AS comments,
+  CAST((SELECT count(DISTINCT c.author_id) FROM c JOIN s ON s.submission_id = c.submission_id
+    WHERE s.subreddit_id = r.subreddit_id) AS BIGINT) AS commenters,
+  CAST(count(*) FILTER (WHERE f.n = 0) AS BIGINT) AS unanswered, median(f.minutes) AS median_first_reply_minutes
+FROM subreddits_q r LEFT JOIN f ON f.subreddit_id = r.subreddit_id WHERE r.status = 'accepted' GROUP BY ALL"""

@@ -81,6 +81,20 @@ def kv_delete(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/after_delete")
 
 
+def kv_scan_prefix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cells under every id prefix that the ``get`` requests begin with."""
+    store = build_store(spark, tables_dir, fresh_dir(spark, "kv_scan_prefix"))
+    gets = read_table(spark, tables_dir, "cell_requests").where(F.col("op") == "get")
+    return K.kv_scan_prefix(store, gets.select(F.substring_index("key", "_", 1).alias("prefix")))
+
+
+def cell_store_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The store after the requested deletes, as one wide row per entity."""
+    out = fresh_dir(spark, "cell_store_export")
+    K.wide_rows(kv_delete(spark, tables_dir), ENTITY_COLUMNS[1:]).write.parquet(out)
+    return spark.read.parquet(out)
+
+
 _WRITES = """SELECT seq, _id || '_' || column_name AS key, _id AS id, column_name, value FROM (
   UNPIVOT (SELECT seq, id AS _id, coalesce(id, '') AS id, coalesce(display_name, '') AS display_name,
     coalesce(title, '') AS title, coalesce(subscribers, '') AS subscribers,
@@ -114,3 +128,14 @@ WHERE id >= '15' AND id <= '2' AND column_name = 'display_name'"""
 
 DELETE_SQL = f"""WITH store AS ({CELL_STORE_SQL})
 SELECT * FROM store WHERE key NOT IN (SELECT key FROM cell_requests WHERE op = 'delete')"""
+
+SCAN_PREFIX_SQL = f"""WITH store AS ({CELL_STORE_SQL}),
+p AS (SELECT DISTINCT string_split(key, '_')[1] AS prefix FROM cell_requests WHERE op = 'get')
+SELECT row_number() OVER (ORDER BY prefix, key) AS rank, prefix, key, id, value
+FROM p JOIN store ON starts_with(key, prefix)"""
+
+EXPORT_SQL = f"""SELECT id AS entity_id, max(value) FILTER (WHERE column_name = 'display_name') AS display_name,
+  max(value) FILTER (WHERE column_name = 'title') AS title,
+  max(value) FILTER (WHERE column_name = 'subscribers') AS subscribers,
+  max(value) FILTER (WHERE column_name = 'created_utc') AS created_utc, CAST(count(*) AS BIGINT) AS cells
+FROM ({DELETE_SQL}) GROUP BY id"""

@@ -15,10 +15,14 @@ from pyspark.sql import functions as F
 from tessera.sources.geo_text import Loaded, load_points, load_rectangles, load_trip_events
 
 
-def read_delimited(spark: SparkSession, path: str, sep: str = "\t") -> DataFrame:
-    """All fields as strings ``_c0, _c1, ...``; no header, no quoting."""
-    return (spark.read.option("sep", sep).option("header", "false").option("quote", "")
-            .option("inferSchema", "false").option("mode", "PERMISSIVE").csv(path))
+def read_delimited(spark: SparkSession, path: str, sep: str = "\t", quoted: bool = False) -> DataFrame:
+    """All fields as strings ``_c0, _c1, ...``; no header.
+
+    With ``quoted``, a field in double quotes may hold separators, line breaks and
+    doubled quotes; otherwise a quote is a character like any other.
+    """
+    quoting = {"quote": '"', "escape": '"', "multiLine": "true"} if quoted else {"quote": ""}
+    return spark.read.options(sep=sep, header="false", inferSchema="false", mode="PERMISSIVE", **quoting).csv(path)
 
 
 def _checked(loaded: Loaded, on_error: str, what: str) -> Loaded:

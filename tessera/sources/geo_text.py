@@ -2,8 +2,7 @@
 
 Each loader returns a :class:`Loaded` pair: the typed rows and the rows that
 could not be read, with the raw text (or a reason) kept for inspection.  Both
-are lazy views of the same input; :func:`tessera.sources.sinks.write_split`
-stores them in one pass.
+are lazy views of the same input.
 """
 
 from __future__ import annotations

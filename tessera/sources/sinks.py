@@ -12,7 +12,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def _quoted(name: str) -> str:
@@ -37,33 +36,22 @@ def materialize_table(df: DataFrame, table: str, root: str) -> DataFrame:
 
 
 def write_clustered(df: DataFrame, table: str, location: str, by: list[str],
-                    buckets: int | None = None, bloom_filter_columns: tuple[str, ...] = ()) -> DataFrame:
-    """Rewrite ``df`` so that rows sharing ``by[0]`` sit together, sorted by ``by``.
-
-    The table is bucketed on the first column and sorted by all of them, and
-    the catalog records that layout, so a lookup of one ``by[0]`` value reads
-    one bucket and Parquet min/max statistics skip the rest of it.  Columns in
-    ``bloom_filter_columns`` get Parquet bloom filters, which let point
-    lookups on them skip row groups although the table is not sorted by them.
+                    files: int | None = None, bloom_filter_columns: tuple[str, ...] = ()) -> DataFrame:
+    """Rewrite ``df`` sorted by ``by`` over about ``files`` files that each hold one range of it.
+
+    The ranges run over all columns of ``by``, so a first value with half of all
+    rows is written by many tasks and takes several files, while a lookup still
+    skips the files of other values by their Parquet min/max statistics.  The
+    table's properties record the columns.  Columns in ``bloom_filter_columns``
+    get Parquet bloom filters, which let point lookups on them skip row groups
+    although the table is not sorted by them.
     """
     spark = df.sparkSession
-    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    writer = df.repartition(n, by[0]).sortWithinPartitions(*by).write
+    n = files or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    writer = df.repartitionByRange(n, *by).sortWithinPartitions(*by).write
     for c in bloom_filter_columns:
         writer = writer.option(f"parquet.bloom.filter.enabled#{c}", "true")
-    (writer.mode("errorifexists")
-       .option("path", location)
-       .bucketBy(n, by[0]).sortBy(*by)
-       .saveAsTable(table))
+    writer.mode("errorifexists").option("path", location).saveAsTable(table)
     spark.sql(f"ALTER TABLE {_quoted(table)} SET TBLPROPERTIES "
               f"('clustering.columns' = '{','.join(by)}')")
     return spark.table(table)
-
-
-def write_split(df: DataFrame, status_col: str, location: str) -> None:
-    """Write accepted and set-aside rows of ``df`` in one pass, one folder per status."""
-    df.write.mode("errorifexists").partitionBy(status_col).parquet(location)
-
-
-def read_status(spark: SparkSession, location: str, status: str) -> DataFrame:
-    return spark.read.parquet(location).where(F.col("_status") == status).drop("_status")

@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tessera.plans import hotspots as H
 from tessera.plans import spatial as S
 from tessera.sources.delimited import load_point_file, load_rect_file, load_trip_file
 from tests.compare import data_dir, rows_of
@@ -68,3 +69,18 @@ def test_zone_counts_from_files(spark, tmp_path):
     (tmp_path / "zones.tsv").write_text("0,0,2,2\tsouth\n0,0,1,1\tsmall\n5,5,6,6\tempty\n0,0,2\tbroken\n")
     got = S.zone_counts_from_files(spark, str(tmp_path / "trips.csv"), str(tmp_path / "zones.tsv"))
     assert [tuple(r) for r in got.collect()] == [("0,0,1,1", 1), ("0,0,2,2", 2)]
+
+
+def test_trip_files_with_quotes_and_line_breaks_feed_both_analyses(spark, tmp_path):
+    # made-up trips: quoted separators, quotes and line breaks, an unreadable time, a point with three fields
+    (tmp_path / "trips.csv").write_text(
+        'a;2025-01-05 08:30:00;"x;y";c;d;(-73.985,40.755)\n'
+        'b;"bad ""time""\nover lines";v;c;d;"(-73.985,\n40.755)"\n'
+        'c;2025-01-05 09:30:00;v;c;d;(-73.985,40.755,1)\nd;;v;c;d;\n')
+    (tmp_path / "zones.tsv").write_text('-74,40,-73,41\tcity\n"-74,40,-73,\n41"\tsame\n0,0,1,1\tfar\n')
+    got = H.analyse_trip_files(spark, str(tmp_path / "trips.csv"), str(tmp_path / "zones.tsv"), str(tmp_path / "out"))
+    assert sorted(map(tuple, got.collect()), key=str) == [
+        ("cell", 1, None, None, -7399, 4075, 5), ("zone", 1, "-74,40,-73,\n41", 2, None, None, None),
+        ("zone", 2, "-74,40,-73,41", 2, None, None, None)]
+    skipped = spark.read.parquet(str(tmp_path / "out" / "skipped")).collect()
+    assert {r["status"]: r["cnt"] for r in skipped} == {"bad_time": 2}

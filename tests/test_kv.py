@@ -118,3 +118,29 @@ def test_csv_without_id_column_fails(spark, tmp_path):
     (folder / "a.csv").write_text("name,display_name\nx,y\n")
     with pytest.raises(ValueError):
         K.read_entity_csv(spark, str(folder))
+
+
+def test_prefix_scan_and_export_by_hand(spark, store):
+    asked = spark.createDataFrame([("2",), ("2",), ("20",), ("",), ("9",), ("2_id_and_more",), (None,)], "prefix string")
+    got = K.kv_scan_prefix(store, asked)
+    assert "NestedLoop" not in got._jdf.queryExecution().executedPlan().toString()
+    keys = sorted(r["key"] for r in store.collect())
+    want = [(p, k) for p in ("", "2", "20") for k in keys if k.startswith(p)]
+    assert [(r["prefix"], r["key"]) for r in got.orderBy("rank").collect()] == want
+    left = K.kv_delete(store, spark.createDataFrame([("2_display_name",), ("10_id",), ("1_id",), ("1_display_name",)], "key string"))
+    rows = {r["entity_id"]: (r["display_name"], r["cells"]) for r in K.wide_rows(left, ["display_name"]).collect()}
+    assert rows == {"2": (None, 1), "10": ("ten", 1), "20": ("twenty", 2)}
+
+
+def test_export_of_untouched_entities_is_their_last_row(spark):
+    rows = [(1, "a", "x", None), (2, "b_c", "", "t"), (3, "a", None, "new"), (4, "", "skipped", "")]
+    wide = spark.createDataFrame(rows, "seq long, id string, display_name string, title string")
+    got = K.wide_rows(K.kv_ingest(wide), ["display_name", "title"])
+    assert sorted(map(tuple, got.collect())) == [("a", "", "new", 3), ("b_c", "", "t", 3)]
+
+
+@pytest.mark.parametrize("job,sql", [(KV.kv_scan_prefix, KV.SCAN_PREFIX_SQL), (KV.cell_store_export, KV.EXPORT_SQL)])
+@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
+def test_prefix_scan_and_export_match_sql(spark, data_root, job, sql, folder):
+    got, want = compare(job(spark, data_dir(folder)), sql, data_dir(folder))
+    assert got and diff(got, want) == ""

@@ -1,7 +1,11 @@
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.operators import reports as R
+from tessera.operators.layout import group_medians, with_global_rank
 from tessera.plans import forum as FO
+from tessera.plans import integrity as IN
+from tessera.sources.sinks import write_clustered
 from tests.compare import compare, data_dir, diff
 
 
@@ -44,7 +48,6 @@ def test_top_authors_spreads_a_hot_community(spark):
     rows = [("hot", f"u{i:03d}", i) for i in range(300)] + [("cold", "z", 1), ("cold", None, 5)]
     counts = spark.createDataFrame(rows, "subreddit string, author string, comment_count long")
     from tessera.operators.layout import top_k_per_group
-    from pyspark.sql import functions as F
     top = top_k_per_group(counts, ["subreddit"], [F.col("comment_count").desc(),
                                                   F.col("author").asc_nulls_last()], 3, salt_buckets=8)
     got = sorted((r.subreddit, r.position, r.author) for r in top.collect())
@@ -53,8 +56,6 @@ def test_top_authors_spreads_a_hot_community(spark):
 
 
 def test_global_rank_spans_partitions(spark):
-    from pyspark.sql import functions as F
-    from tessera.operators.layout import with_global_rank
     df = spark.range(0, 5000).select((F.col("id") * 7919 % 5000).alias("v"))
     ranked = with_global_rank(df, [F.col("v").desc()]).collect()
     assert sorted((r["rank"], r.v) for r in ranked) == [(i + 1, 4999 - i) for i in range(5000)]
@@ -68,7 +69,8 @@ SQL_BACKED_JOBS = [
     (FO.stored_comment_count_drift, FO.COMMENT_COUNT_DRIFT_SQL),
     (FO.subreddit_daily_activity, FO.SUBREDDIT_DAILY_SQL), (FO.namesake_authors, FO.NAMESAKES_SQL),
     (FO.materialize_table, FO.SUBMISSIONS_AS_GIVEN_SQL), (FO.write_clustered, FO.SUBMISSIONS_AS_GIVEN_SQL),
-    (FO.forum_reports_refresh, FO.REPORT_SIZES_SQL),
+    (FO.forum_reports_refresh, FO.REPORT_SIZES_SQL), (FO.community_overlap, FO.COMMUNITY_OVERLAP_SQL),
+    (IN.community_health_report, IN.COMMUNITY_HEALTH_SQL),
 ]
 
 
@@ -95,15 +97,53 @@ def test_clustered_table_records_layout(spark, data_root):
     table = [t for t in spark.catalog.listTables() if t.name.startswith("forum_submissions_by_community")]
     assert table
     desc = spark.sql(f"DESCRIBE TABLE EXTENDED {table[-1].name}").collect()
-    text = " ".join(f"{r[0]} {r[1]}" for r in desc)
-    assert "Bucket Columns [`subreddit_id`]" in text
-    assert "Sort Columns [`subreddit_id`, `created_utc`]" in text
-    assert "clustering.columns=subreddit_id,created_utc" in text
+    assert "clustering.columns=subreddit_id,created_utc" in " ".join(f"{r[0]} {r[1]}" for r in desc)
     assert df.count() == spark.read.parquet(f"{data_dir('sf0.001')}/submissions.parquet").count()
 
 
+def test_busy_community_takes_several_files_and_lookups_skip_the_others(spark, tmp_path):
+    rows = spark.range(8000).select(F.when(F.col("id") % 2 == 0, 7).otherwise(F.col("id") % 50).alias("place"), "id")
+    df = write_clustered(rows, "clustered_by_place", str(tmp_path / "t"), ["place", "id"], files=16)
+    files = df.groupBy(F.input_file_name().alias("file")).agg(
+        F.min("place").alias("low"), F.max("place").alias("high"), F.count("*").alias("n")).collect()
+    holding = lambda place: [f for f in files if f["low"] <= place <= f["high"]]
+    assert len(holding(7)) >= 6 and max(f["n"] for f in files) < 2000
+    assert len(holding(49)) <= 2 and sum(f["n"] for f in files) == 8000
+    spark.sql("DROP TABLE clustered_by_place")
+
+
 def test_materialize_twice_leaves_one_copy(spark, data_root):
     d = data_dir("sf0.001")
     first = FO.materialize_table(spark, d).count()
     assert first == spark.read.parquet(f"{d}/submissions.parquet").count()
     assert FO.materialize_table(spark, d).count() == first
+
+
+@pytest.mark.parametrize("width", [1, 3, 64])
+def test_overlap_of_accounts_active_everywhere(spark, width):
+    # made-up comments: account 1 writes in all 20 communities, the others in three each
+    wrote = [(1, c) for c in range(20)] + [(a, (a * k) % 20) for a in range(2, 40) for k in (1, 3, 7)]
+    comments = spark.createDataFrame([(c, a) for a, c in wrote] + [(0, None), (99, 1)], "submission_id long, author_id long")
+    posts = spark.createDataFrame([(c, c) for c in range(20)], "submission_id long, subreddit_id long")
+    people = {c: {a for a, b in wrote if b == c} for c in range(20)}
+    want = {(a, b): (len(people[a] & people[b]), len(people[a] & people[b]) / len(people[a] | people[b]))
+            for a in people for b in people if a < b}
+    got = R.community_overlap(comments, posts, width)
+    assert {(r[0], r[1]): (r[2], r[3]) for r in got.collect()} == want
+
+
+def test_medians_of_a_group_that_holds_most_rows(spark):
+    rows = [(1, float(v % 97), v) for v in range(3000)] + [(2, 5.0, 1), (2, 8.0, 2), (3, -1.0, 1), (4, None, 1)]
+    df = spark.createDataFrame(rows, "g int, v double, t int")
+    got = {r["g"]: r["median"] for r in group_medians(df, "g", "v", "t").collect()}
+    values = sorted(v for g, v, _ in rows if g == 1)
+    assert got == {1: (values[1499] + values[1500]) / 2, 2: 6.5, 3: -1.0}
+    spread = with_global_rank(df, [F.col("g"), F.col("v"), F.col("t")]).where("g = 1")
+    assert spread.select(F.spark_partition_id()).distinct().count() >= 3
+
+
+def test_community_health_by_hand(spark, forum):
+    _, subreddits, submissions, comments = forum
+    got = {r["subreddit_id"]: tuple(r)[2:] for r in R.community_health(subreddits, submissions, comments).collect()}
+    # post 100 was answered after one day, post 101 after one day, post 102 has no answer
+    assert got == {10: (2, 3, 3, 0, 1440.0), 20: (1, 0, 0, 1, None), 30: (0, 0, 0, 0, None)}
