@@ -2,9 +2,10 @@ r"""Chat formatting that provably reads back.
 
 A turn is written as ``<|im_start|>role``, a line break, its text and
 ``<|im_end|>``.  Each rendered turn is parsed again by the deterministic reader
-and compared with its source.  Where they differ - the text itself contains a
-marker, or looks as if it had been escaped - the text is escaped and the turn
-rendered again, until both are identical.
+and compared with its source.  The reader refuses a turn with ``<|`` inside, as a
+trainer's tokenizer could take that for a control string.  Where a turn is refused
+or differs - the text itself contains a marker, or looks as if it had been
+escaped - the text is escaped and the turn rendered again, until both are identical.
 
 Escaping puts one more backslash between ``<`` and ``|`` wherever only
 backslashes stand between them (``<|`` becomes ``<\|``), and reading takes one
@@ -27,7 +28,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 START, END = "<|im_start|>", "<|im_end|>"
-TURN = re.compile(r"<\|im_start\|>([^\n]*)\n(.*?)<\|im_end\|>\n", re.S)
+# Inside a turn, ``<`` is never followed by ``|``.
+TURN = re.compile(r"<\|im_start\|>([^<\n]*(?:<(?!\|)[^<\n]*)*)\n([^<]*(?:<(?!\|)[^<]*)*)<\|im_end\|>\n")
 OPENING, ESCAPED = re.compile(r"<(\\*)\|"), re.compile(r"<\\(\\*)\|")
 
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import (filter_audit, impact_search, language, learning, mixing, near_copies, neighbours, packing,
+from tessera.llm import (chat, filter_audit, impact_search, language, learning, mixing, near_copies, neighbours, packing,
                          quality, resampling, secret_scan, text_probability, url_filter)
 from tessera.session import fresh_dir
 from tessera.sources.tables import read_table
@@ -39,6 +39,12 @@ def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
 
 
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Turns and loss text of every conversation, read back from its training text."""
+    found = chat.read_back(chat.formatted_turns(turns))
+    return found.withColumn("conv_id", F.col("conv_id").cast(turns.schema["conv_id"].dataType))
+
+
 def top_inner_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five vectors with the largest integer inner product, for every 50th vector."""
     return impact_search.exact_top_k(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0)
@@ -46,9 +52,8 @@ def top_inner_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each piece of every document stands in the packed training sequences."""
-    pieces = packing.token_pieces(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
-    placed = packing.packed(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"))
-    return placed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return packing.packed(packing.token_pieces(docs, keep_ids=False)).select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 
 
 def near_copy_components(spark: SparkSession, tables_dir: str) -> DataFrame:
