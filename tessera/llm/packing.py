@@ -19,6 +19,8 @@ from __future__ import annotations
 import base64
 import os
 import re
+import zlib
+from collections.abc import Iterable
 from functools import lru_cache
 
 import numpy as np
@@ -30,56 +32,72 @@ from pyspark.sql.functions import pandas_udf
 from tokenizers import Tokenizer
 
 from tessera.llm.store import in_short_batches, stored
+from tessera.operators.layout import broadcast_if_small
 
 # How the public byte-level BPE splits text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPLIT_BY_SPACE = re.compile(r" (?:\s|$)")
+# Longer blanks exceed what the faster encoder can match.
+LONG_BLANK = re.compile(r"\s{100000}")
 GROUP, FAN_IN = 2048, 16
 
 
-class WordIds(dict):
-    """Token ids of words, each with the space before it, as little-endian 32-bit integers.
-
-    Tokens never span the start of a word that follows a single space, so a
-    text's ids are those of its words in a row.  Remembers up to ``room`` words.
-    """
-
-    def __init__(self, encode, before: str, room: int = 150_000):
-        super().__init__()
-        self.encode, self.before, self.room = encode, before, room
-
-    def __missing__(self, word: str) -> bytes:
-        ids = self.encode(self.before + word)
-        if len(self) < self.room and len(word) <= 64:
-            self[word] = ids
-        return ids
-
-
 class ByteBpe:
     """Ids of the tokenizer ``<folder>/<name>.json``, several times as fast.
 
-    Uses the same vocabulary as ranks (``<name>.tiktoken``) and remembers
-    words.  Texts that hold the name of a special token go to the tokenizer.
+    Uses the same vocabulary as ranks (``<name>.tiktoken``).  Tokens never span
+    the start of a word that follows a single space, so a text's ids are those of
+    its words in a row.  Up to ``room`` words are remembered, each with the space
+    before it; new ones of a batch are encoded in one call.  Texts that hold the
+    name of a special token or a very long blank go to the tokenizer.
     """
 
-    def __init__(self, folder: str, name: str):
+    def __init__(self, folder: str, name: str, room: int = 400_000):
         self.full = Tokenizer.from_file(os.path.join(folder, f"{name}.json"))
         self.special = [t.content for t in self.full.get_added_tokens_decoder().values()]
         with open(os.path.join(folder, f"{name}.tiktoken"), "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        self.widths = np.zeros(max(ranks.values()) + 1, np.int64)
+        self.widths[list(ranks.values())] = list(map(len, ranks))
         self.ranked = tiktoken.Encoding(name, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self.first, self.later = WordIds(self._ids, "", 50_000), WordIds(self._ids, " ")
+        self.words, self.room = {}, room
 
-    def _ids(self, text: str) -> bytes:
-        return np.array(self.ranked.encode_ordinary(text), dtype="<u4").tobytes()
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.ranked.encode_ordinary(text), dtype="<u4")
 
-    def encode(self, text: str) -> bytes:
-        if any(s in text for s in self.special):
+    def _whole(self, text: str) -> bytes | None:
+        """Ids of a text that can't be split into words at its spaces."""
+        if any(s in text for s in self.special) or LONG_BLANK.search(text):
             return np.array(self.full.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
-        if SPLIT_BY_SPACE.search(text):
-            return self._ids(text)
-        first, *later = text.split(" ")
-        return self.first[first] + b"".join(map(self.later.__getitem__, later))
+        return self._ids(text).tobytes() if SPLIT_BY_SPACE.search(text) else None
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode ``words`` in a row and cut their ids where each word ends."""
+        ids = self._ids(" " + " ".join(words))
+        ends = np.cumsum([len(w.encode("utf-8", "surrogatepass")) + 1 for w in words])
+        cuts = 4 * np.searchsorted(np.cumsum(self.widths[ids]), ends, side="right")
+        data = ids.tobytes()
+        self.words.update(zip(words, map(data.__getitem__, map(slice, [0, *cuts.tolist()], cuts.tolist()))))
+
+    def encode_all(self, texts: Iterable[str]) -> list[bytes]:
+        """Ids of each text as little-endian unsigned 32-bit integers."""
+        texts = list(texts)
+        whole = [self._whole(t) for t in texts]
+        split = [t.split(" ") if w is None else [""] for t, w in zip(texts, whole)]
+        if len(self.words) > self.room:
+            self.words.clear()
+        new = list(set().union(*(words[1:] for words in split)) - self.words.keys())
+        if new:
+            self._learn(new)
+        found = [w if w is not None else self._ids(words[0]).tobytes() + b"".join(map(self.words.__getitem__, words[1:]))
+                 for w, words in zip(whole, split)]
+        for word in new:
+            if len(word) > 64:
+                del self.words[word]
+        return found
+
+    def encode(self, text: str) -> bytes:
+        return self.encode_all([text])[0]
 
 
 @lru_cache(maxsize=2)
@@ -94,26 +112,32 @@ def cut(length: int, most: int) -> list[tuple[int, int]]:
 
 
 def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None, tokenizer: str = "byte_bpe_50k",
-                 end_id: int = 2, most: int = 1024) -> DataFrame:
-    """``docs`` with a row per piece: ``piece, start, length, token_ids`` in place of ``text``.
+                 end_id: int = 2, most: int = 1024, keep_ids: bool = True) -> DataFrame:
+    """``docs`` with a row per piece: ``piece, start, length, ids_crc32, token_ids`` in place of ``text``.
 
-    ``token_ids`` holds little-endian unsigned 32-bit ids.  ``tokenizer_dir``
+    ``token_ids`` holds little-endian unsigned 32-bit ids, ``ids_crc32`` their
+    checksum; without ``keep_ids`` there is only the latter.  ``tokenizer_dir``
     must be readable on every executor; by default the environment variable
     TOKENIZER_DIR names it.
     """
     in_short_batches(docs.sparkSession)
     end = np.array([end_id], dtype="<u4").tobytes()
 
-    @pandas_udf("array<struct<piece: int, start: long, length: long, token_ids: binary>>")
+    fields = "piece: int, start: long, length: long, ids_crc32: long" + (", token_ids: binary" if keep_ids else "")
+
+    @pandas_udf(f"array<struct<{fields}>>")
     def pieces(texts: pd.Series) -> pd.Series:
         bpe = byte_bpe(tokenizer_dir or os.environ["TOKENIZER_DIR"], tokenizer)
         out = []
-        for text in texts.fillna(""):
-            ids = bpe.encode(text) + end
-            out.append([{"piece": i, "start": s, "length": n, "token_ids": ids[4 * s:4 * (s + n)]}
-                        for i, (s, n) in enumerate(cut(len(ids) // 4, most))])
+        for ids in bpe.encode_all(texts.fillna("")):
+            ids, rows = ids + end, []
+            for i, (s, n) in enumerate(cut(len(ids) // 4, most)):
+                part = ids[4 * s:4 * (s + n)]
+                rows.append({"piece": i, "start": s, "length": n, "ids_crc32": zlib.crc32(part)}
+                            | ({"token_ids": part} if keep_ids else {}))
+            out.append(rows)
         return pd.Series(out)
-    names = ("piece", "start", "length", "token_ids")
+    names = ["piece", "start", "length", "ids_crc32", "token_ids"][:5 if keep_ids else 4]
     kept = [c for c in docs.columns if c not in (*names, "text")]
     return (docs.select(*kept, F.explode(pieces("text")).alias("_piece"))
             .select(*kept, *[F.col("_piece")[c].alias(c) for c in names]))
@@ -184,9 +208,13 @@ def _pack_group(rows: pd.DataFrame, room: int) -> pd.DataFrame:
 
 
 def packed(pieces: DataFrame, most: int = 1024) -> DataFrame:
-    """``pieces`` with the ``sequence_id`` and ``offset`` of each row's ``length`` tokens."""
-    items = stored(pieces, "pack-pieces").withColumn("row", F.monotonically_increasing_id())
-    sizes = items.select("row", F.col("length").cast("long").alias("length"))
+    """``pieces`` with the ``sequence_id`` and ``offset`` of each row's ``length`` tokens.
+
+    Rows are numbered as they are stored: a number worked out while reading would
+    change with the number of cores.
+    """
+    items = stored(pieces.withColumn("_row", F.monotonically_increasing_id()), "pack-pieces")
+    sizes = items.select(F.col("_row").alias("row"), F.col("length").cast("long").alias("length"))
     schema = ("row long, length long, level int, part long, bin long, offset long, kept boolean")
     open_, level, done = sizes, 0, []
     number = sizes.count()
@@ -206,6 +234,6 @@ def packed(pieces: DataFrame, most: int = 1024) -> DataFrame:
     places = done[0]
     for d in done[1:]:
         places = places.unionByName(d)
-    places = places.select("row", "offset", (
+    places = places.select(F.col("row").alias("_row"), "offset", (
         F.shiftleft(F.col("level").cast("long"), 58) + F.shiftleft("part", 20) + F.col("bin")).alias("sequence_id"))
-    return items.drop("sequence_id", "offset").join(places, "row").drop("row")
+    return items.drop("sequence_id", "offset").join(broadcast_if_small(places), "_row").drop("_row")
