@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.store import stored
+from tessera.operators.layout import with_global_rank
 
 GROUP = 256
 
@@ -95,9 +96,9 @@ def with_copies(docs: DataFrame, source: str = "source", size: str = "size",
     reaches the driver; documents only meet in groups of about ``GROUP``.
     """
     spark = docs.sparkSession
-    rows = stored(docs.select(F.col(key).alias("key"), F.col(source).alias("source"),
-                              F.col(size).alias("size")), "mix-sizes")
-    rows = rows.withColumn("row", F.monotonically_increasing_id())
+    # Numbered by content, so that groups don't depend on how the rows are stored.
+    rows = with_global_rank(docs.select(F.col(key).alias("key"), F.col(source).alias("source"), F.col(size).alias("size")),
+                            [F.col(c).asc() for c in ("source", "key", "size")], "row")
     sources = rows.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("n")).collect()
     target = share_out({r["source"]: r["size"] for r in sources}, **targets)
     plan = spark.createDataFrame(

@@ -151,3 +151,37 @@ def test_packing_of_odd_rows(spark):
     assert sum(r["piece"] == 0 for r in out) == len(rows)
     check_sequences(out, 1024)
     assert packed(token_pieces(docs.limit(0))).count() == 0
+
+
+CORES = "spark.sql.leafNodeDefaultParallelism"
+
+
+def test_packing_keeps_every_piece_when_the_number_of_cores_changes(spark):
+    sizes = [200 + i * 37 % 800 for i in range(6000)]
+    pieces = spark.createDataFrame(list(enumerate(sizes)), "doc_id long, length long").repartition(9)
+    placed = packed(pieces)
+    spark.conf.set(CORES, "1")
+    try:
+        rows = placed.collect()
+    finally:
+        spark.conf.unset(CORES)
+    assert sorted((r["doc_id"], r["length"]) for r in rows) == list(enumerate(sizes))
+    check_sequences(rows, 1024)
+
+
+def test_mixture_is_the_same_for_any_number_of_cores(spark):
+    docs = [(i // 2, "ab"[i % 2], 5 + i * 31 % 90) for i in range(6000)]
+    taken = []
+    for cores in ("1", "4"):
+        spark.conf.set(CORES, cores)
+        try:
+            rows = with_copies(spark.createDataFrame(docs, "doc_id long, source string, size long").repartition(int(cores) * 2))
+            taken.append(sorted(tuple(r) for r in rows.collect()))
+        finally:
+            spark.conf.unset(CORES)
+    assert taken[0] == taken[1]
+
+
+def test_very_long_blanks(bpe):
+    text = "a" + " " * 2_000_000 + "b"
+    assert np.frombuffer(bpe.encode(text), "<u4").tolist() == bpe.full.encode(text, add_special_tokens=False).ids
