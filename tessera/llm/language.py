@@ -33,15 +33,21 @@ UNDETERMINED = "und"
 OTHER = re.compile(r"[\W\d_]+")
 
 
-def subwords(text: str, buckets: int) -> np.ndarray:
-    """Hash bucket of every run of two, three and four characters of the letters of ``text``."""
+def subwords(text: str, buckets: int, at_once: int = 1_000_000) -> np.ndarray:
+    """How often the runs of two, three and four characters of the letters of ``text`` fall into each bucket.
+
+    Long texts are hashed in slices by where a run starts, so none is lost.
+    """
     letters = f" {OTHER.sub(' ', text.lower()).strip()} "
-    c = np.frombuffer(letters.encode("utf-32-le", "surrogatepass"), dtype=np.uint32).astype(np.uint64)
-    found, code = [], c
-    for n in (1, 2, 3):
-        code = code[:-1] * np.uint64(0x9E3779B97F4A7C15) + c[n:]
-        found.append((code * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(40))
-    return (np.concatenate(found) % np.uint64(buckets)).astype(np.int64)
+    points = np.frombuffer(letters.encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
+    hits = np.zeros(buckets, np.int64)
+    for start in range(0, len(points), at_once):
+        code = c = points[start:start + at_once + 3].astype(np.uint64)
+        for n in (1, 2, 3):
+            code = code[:-1] * np.uint64(0x9E3779B97F4A7C15) + c[n:]
+            found = (code[:at_once] * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(40)
+            hits += np.bincount((found % np.uint64(buckets)).astype(np.int64), minlength=buckets)
+    return hits
 
 
 def has_letter(text: str) -> bool:
@@ -56,18 +62,13 @@ class LanguageModel:
     temperature: float = 1.0
     threshold: float = 0.0
 
-    def logits(self, text: str, at_once: int = 1_000_000) -> np.ndarray:
-        total, n = np.zeros(len(self.languages)), 0
-        for start in range(0, len(text), at_once):
-            hit = np.bincount(subwords(text[start:start + at_once], len(self.table)),
-                              minlength=len(self.table))
-            total += hit @ self.table
-            n += hit.sum()
-        return total / max(n, 1) + self.bias
+    def logits(self, text: str) -> np.ndarray:
+        hits = subwords(text, len(self.table))
+        return hits @ self.table / max(hits.sum(), 1) + self.bias
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
         """Language and calibrated probability of each text."""
-        known = np.array([t is not None and has_letter(t) for t in texts], dtype=bool)
+        known = np.array([bool(self.languages) and t is not None and has_letter(t) for t in texts], dtype=bool)
         names, scores = np.full(len(texts), UNDETERMINED, dtype=object), np.zeros(len(texts))
         if known.any():
             p = softmax(np.stack([self.logits(t) for t, k in zip(texts, known) if k])
@@ -94,7 +95,7 @@ def fit_language(texts: list[str], labels: list[str], buckets: int = 1 << 13, di
     both = [(part, y) for t, y in rows for part in (t, t.strip().split("\n")[0])]
     x = np.zeros((len(both), buckets), dtype=np.float32)
     for i, (t, _) in enumerate(both):
-        hit = np.bincount(subwords(t, buckets), minlength=buckets)
+        hit = subwords(t, buckets)
         x[i] = hit / hit.sum()
     y = np.array([languages.index(v) for _, v in both])
     held = np.array(held) & (len(rows) >= 5)
@@ -126,8 +127,14 @@ def fit_language(texts: list[str], labels: list[str], buckets: int = 1 << 13, di
 
 def learn_language(docs: DataFrame, key: str = "doc_id", label: str = "lang",
                    max_rows: int = 2500, max_chars: int = 60_000) -> LanguageModel:
-    """Fit on at most ``max_rows`` labelled documents of at most ``max_chars`` characters."""
-    return fit_language(*learning_sample(docs, docs, key, label, max_rows, max_chars))
+    """Fit on at most ``max_rows`` labelled documents of at most ``max_chars`` characters.
+
+    Without any that has letters, the model knows no language and rejects all texts.
+    """
+    texts, labels = learning_sample(docs, docs, key, label, max_rows, max_chars)
+    if not any(map(has_letter, texts)):
+        return LanguageModel([], np.zeros((1, 0)), np.zeros(0))
+    return fit_language(texts, labels)
 
 
 def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:

@@ -43,8 +43,16 @@ def word_shape(word: str) -> str:
         return "AA" if len(w) > 1 and w.isupper() else "Aa" if w[0].isupper() else "a"
     if word.isalpha():
         return "AA" if len(word) > 1 and word.isupper() else "Aa" if word[0].isupper() else "a"
-    marks = REPEATED.sub(r"\1", re.sub(r"\d+", "0", word[:64]))
-    return LETTERS.sub(run, marks)[:12]
+    return LETTERS.sub(run, REPEATED.sub(r"\1", re.sub(r"\d+", "0", word)))
+
+
+def words_of(text: str, longest: int = 32) -> list[str]:
+    """The words of ``text``; longer ones, as in writing without spaces, in parts of half of ``longest``."""
+    words = text.split()
+    if max(map(len, words), default=0) <= longest:
+        return words
+    part = longest // 2
+    return [p for w in words for p in ([w] if len(w) <= longest else [w[i:i + part] for i in range(0, len(w), part)])]
 
 
 class WordCodes(dict):
@@ -60,7 +68,7 @@ class WordCodes(dict):
     def __missing__(self, word: str) -> int:
         core = word.lower() if word.isalpha() else EDGES.sub("", word).lower()
         code = self.words.get(core, 0) * len(self.shapes) + self.shapes.get(word_shape(word), 0)
-        if len(self) < self.room and len(word) <= 64:
+        if len(self) < self.room:
             self[word] = code
         return code
 
@@ -86,7 +94,7 @@ class QualityModel:
         d = self.word_vectors.shape[1]
         out = np.zeros((len(texts), d + self.shape_vectors.shape[1] + 2), dtype=np.float32)
         for i, text in enumerate(texts):
-            words = text.split()
+            words = words_of(text)
             if not words:
                 continue
             total = np.zeros(out.shape[1] - 2)
@@ -139,14 +147,14 @@ def fit_quality(texts: list[str], labels: list[int], dims: int = 24, vocabulary:
     rng = np.random.default_rng(seed)
     seen, shaped = Counter(), Counter()
     for text in texts:
-        for word in text.split():
+        for word in words_of(text):
             seen[EDGES.sub("", word).lower()] += 1
             shaped[word_shape(word)] += 1
     words = {w: i for i, (w, n) in enumerate(chain([("", 0)], (
         x for x in seen.most_common(vocabulary) if x[0] and x[1] > 1)))}
     shapes = {s: i for i, (s, _) in enumerate(chain([("", 0)], shaped.most_common(1000)))}
     codes = WordCodes(words, shapes)
-    stream = np.fromiter((codes[w] for t in texts for w in t.split()), dtype=np.int64)
+    stream = np.fromiter((codes[w] for t in texts for w in words_of(t)), dtype=np.int64)
 
     def sparse_index(n: int) -> np.ndarray:
         return rng.choice([-1.0, 0.0, 1.0], size=(n, dims), p=[0.1, 0.8, 0.1])
@@ -181,13 +189,29 @@ def fit_quality(texts: list[str], labels: list[int], dims: int = 24, vocabulary:
     return model
 
 
+@dataclass
+class SameForAll:
+    """Stands in for a model where the labels tell nothing apart."""
+    score: float
+
+    def scores(self, texts: list[str]) -> np.ndarray:
+        return np.full(len(texts), self.score)
+
+
 def learn_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", label: str = "quality",
-                  max_rows: int = 6000, max_chars: int = 60_000) -> QualityModel:
-    """Fit on at most ``max_rows`` labelled documents of at most ``max_chars`` characters."""
-    return fit_quality(*learning_sample(labels, docs, key, label, max_rows, max_chars))
+                  max_rows: int = 6000, max_chars: int = 60_000) -> QualityModel | SameForAll:
+    """Fit on at most ``max_rows`` labelled documents of at most ``max_chars`` characters.
+
+    Where all of them have one label, every document gets it as its score, and
+    0.5 where there are none.
+    """
+    texts, found = learning_sample(labels, docs, key, label, max_rows, max_chars)
+    if len(set(found)) < 2:
+        return SameForAll(float(found[0]) if found else 0.5)
+    return fit_quality(texts, found)
 
 
-def with_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
+def with_quality(docs: DataFrame, model: QualityModel | SameForAll) -> DataFrame:
     """``docs`` with ``score``, the probability that its whole text is of good quality."""
     in_short_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)

@@ -5,9 +5,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.llm import jobs
-from tessera.llm.language import fit_language, with_language
+from tessera.llm.language import fit_language, learn_language, subwords, with_language
 from tessera.llm.learning import fold
-from tessera.llm.quality import fit_quality, with_quality, word_shape
+from tessera.llm.quality import fit_quality, learn_quality, with_quality, word_shape, words_of
 
 # made up for the tests
 GOOD = ["the house stands on a hill", "rain fell over the quiet town", "we walked home along the river"]
@@ -73,3 +73,28 @@ def test_folds_follow_the_checksum_of_the_key_as_text(spark):
     import zlib
     rows = spark.range(50).select("id", fold("id", 4).alias("fold")).collect()
     assert all(r["fold"] == zlib.crc32(str(r["id"]).encode()) % 4 for r in rows)
+
+
+def test_quality_reads_long_words_to_their_end():
+    rng = random.Random(1)
+    texts = [" ".join(rng.choices(kind, k=4)) for kind in (GOOD, BAD) for _ in range(60)]
+    model = fit_quality(texts, [1] * 60 + [0] * 60)
+    start = "aquietriverranalong" * 300
+    plain, spoiled = model.scores([start * 2, start + "WIN***CASH$$$" * 400])
+    assert plain != spoiled
+    assert "".join(words_of("ab " + start)) == "ab" + start
+
+
+@pytest.mark.parametrize("size", [1, 2, 5, 40, 10_000])
+def test_language_counts_every_run_for_any_slice_size(size):
+    text = "Ein Hund, zwei Katzen; été 12 漢字 " * 9
+    assert (subwords(text, 512, size) == subwords(text, 512)).all()
+
+
+def test_learning_from_nothing(spark):
+    docs = spark.createDataFrame([(1, "some text", None), (2, None, "en"), (3, "12", "en")], "doc_id long, text string, lang string")
+    found = with_language(docs, learn_language(docs)).collect()
+    assert {(r["lang_pred"], r["score"], r["rejected"]) for r in found} == {("und", 0.0, True)}
+    labels = spark.createDataFrame([(1, 1), (2, None)], "doc_id long, quality int")
+    assert [r["score"] for r in with_quality(docs, learn_quality(docs, labels)).collect()] == [1.0] * 3
+    assert [r["score"] for r in with_quality(docs, learn_quality(docs, labels.limit(0))).collect()] == [0.5] * 3
