@@ -37,10 +37,11 @@ BASE_RULES = (
     SecretRule("access", r"AKIA[A-Z0-9]{14,}", 0, 18),
     SecretRule("hex", r"[0-9a-f]{16,}", 0, 16),
 )
-# Private keys in text form, on top of the base rules.
-KEY_BLOCK = SecretRule("pem", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", 0, 1)
+# Private keys in text form, on top of the base rules: up to their last line, or to the end of the text without one.
+KEY_BLOCK = SecretRule("pem", r"-----BEGIN [A-Z ]*PRIVATE KEY[A-Z ]*-----(?s:.*?)"
+                              r"(?:-----END [A-Z ]*PRIVATE KEY[A-Z ]*-----|\z)", 0, 1)
 RULES = (*BASE_RULES, KEY_BLOCK)
-RULES_VERSION = "1"
+RULES_VERSION = "2"
 
 
 def _matches(text: Column, rule: SecretRule) -> Column:

@@ -53,3 +53,16 @@ def test_the_mixture_meets_its_target_with_repeated_or_missing_ids(spark):
                                  "doc_id long, source string, text string")
     out = corpus_pipeline.mixed_sources(spark, docs, "")
     assert out.count() == 90 and 30 <= out.where("doc_id IS NULL").count() <= 60
+
+
+def test_empty_tables_and_columns_named_like_results(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet")
+    names = ["score", "lang_pred", "rejected", "secrets", "copies", "_blob", "size"]
+    more = docs.selectExpr("*", *[f"concat('{n}', doc_id) AS `{n}`" for n in names])
+    empty = more.limit(0)
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        more = corpus_pipeline.stored(stage(spark, more, ""), "test-named")
+        empty = corpus_pipeline.stored(stage(spark, empty, ""), "test-empty")
+        assert more.columns == empty.columns and empty.count() == 0
+        assert more.where(" OR ".join(f"`{n}` <> concat('{n}', doc_id)" for n in names)).count() == 0 < more.count()
+    assert corpus_pipeline.packed_sequences(spark, empty, "").count() == 0
