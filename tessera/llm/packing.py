@@ -52,7 +52,7 @@ class ByteBpe:
     name of a special token or a very long blank go to the tokenizer.
     """
 
-    def __init__(self, folder: str, name: str, room: int = 400_000):
+    def __init__(self, folder: str, name: str, room: int = 150_000):
         self.full = Tokenizer.from_file(os.path.join(folder, f"{name}.json"))
         self.special = [t.content for t in self.full.get_added_tokens_decoder().values()]
         with open(os.path.join(folder, f"{name}.tiktoken"), "rb") as lines:
