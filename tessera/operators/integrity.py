@@ -248,12 +248,15 @@ def update_key_cascade(tables: dict[str, DataFrame], mapping: DataFrame, parent:
 
     Returns ``(changes, new_tables, clash)``: one ``(table_name, key_value,
     old_<key>, new_<key>)`` row per changed row; the updated tables; and a
-    scalar that counts new keys already used by a parent row, which must be 0
-    for the change to apply.
+    scalar that counts new keys already used by a parent row, old keys with
+    several new ones and new keys with several old ones, which must be 0 for the
+    change to apply.
     """
     m = broadcast_if_small(mapping.select("old", "new").distinct())
     clash = (tables[parent].select(F.col(key).alias("new")).join(m.select("new"), "new", "left_semi")
              .agg(F.count(F.lit(1))).scalar())
+    for side in ("old", "new"):
+        clash = clash + m.groupBy(side).count().agg(F.count_if(F.col("count") > 1)).scalar()
     changes = []
     new_tables = dict(tables)
     for table, pk in {parent: key, **referrers}.items():

@@ -56,6 +56,22 @@ def author_activity(authors: DataFrame, submissions: DataFrame, comments: DataFr
                          "total_activity")
 
 
+def author_activity_by_month(authors: DataFrame, submissions: DataFrame, comments: DataFrame) -> DataFrame:
+    """Submissions and comments of every authors row per month with any; one row without a month if there is none."""
+    dated = lambda df, name: df.where(F.col("author_id").isNotNull() & F.col("created_utc").isNotNull()).groupBy(
+        "author_id", F.trunc(F.to_date("created_utc"), "month").alias("month")).agg(F.count("*").alias(name))
+    months = dated(submissions, "num_submissions").unionByName(
+        dated(comments, "num_comments"), allowMissingColumns=True).groupBy("author_id", "month").agg(
+        F.sum("num_submissions").alias("num_submissions"), F.sum("num_comments").alias("num_comments"))
+    count = lambda c: F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+    rows = authors.select("author_id", "author_name").join(months, "author_id", "left").select(
+        "author_id", "author_name", "month", count("num_submissions"), count("num_comments"))
+    rows = rows.withColumn("total_activity", F.col("num_submissions") + F.col("num_comments"))
+    ranked = with_global_rank(rows, [F.col("month").asc_nulls_last(), F.col("total_activity").desc(),
+                                     F.col("author_name").asc_nulls_last(), F.col("author_id").asc()])
+    return ranked.select("rank", *rows.columns)
+
+
 def discussion_intensity(submissions: DataFrame, subreddits: DataFrame,
                          authors: DataFrame) -> DataFrame:
     """Submissions with stored comments per point of score (score below 1 counts as 1)."""

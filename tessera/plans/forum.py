@@ -28,6 +28,11 @@ def author_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.author_activity(*_t(spark, tables_dir, "authors", "submissions", "comments"))
 
 
+def author_activity_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Submissions and comments of every author by calendar month, ranked within the month."""
+    return R.author_activity_by_month(*_t(spark, tables_dir, "authors", "submissions", "comments"))
+
+
 def discussion_intensity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Report 3: submissions by stored comment count and score."""
     return R.discussion_intensity(*_t(spark, tables_dir, "submissions", "subreddits", "authors"))
@@ -164,6 +169,15 @@ SELECT row_number() OVER (ORDER BY num_submissions + num_comments DESC, author_n
   author_id) AS rank, author_id, author_name, num_submissions, num_comments,
   num_submissions + num_comments AS total_activity FROM a"""
 
+AUTHOR_ACTIVITY_BY_MONTH_SQL = """WITH e AS (
+  SELECT author_id, CAST(date_trunc('month', created_utc) AS DATE) AS month, 1 AS s, 0 AS c FROM submissions
+  UNION ALL SELECT author_id, CAST(date_trunc('month', created_utc) AS DATE), 0, 1 FROM comments),
+m AS (SELECT author_id, month, sum(s) AS s, sum(c) AS c FROM e WHERE month IS NOT NULL GROUP BY ALL),
+a AS (SELECT a.author_id, a.author_name, m.month, CAST(coalesce(m.s, 0) AS BIGINT) AS num_submissions,
+  CAST(coalesce(m.c, 0) AS BIGINT) AS num_comments FROM authors a LEFT JOIN m ON m.author_id = a.author_id)
+SELECT row_number() OVER (ORDER BY month ASC NULLS LAST, num_submissions + num_comments DESC,
+  author_name ASC NULLS LAST, author_id) AS rank, *, num_submissions + num_comments AS total_activity FROM a"""
+
 DISCUSSION_INTENSITY_SQL = """WITH j AS (SELECT s.submission_id, r.display_name AS subreddit,
   a.author_name AS author, s.title, s.score, CAST(coalesce(s.num_comments, 0) AS INT) AS num_comments,
   CAST(coalesce(s.num_comments, 0) AS DOUBLE) / CAST(greatest(coalesce(s.score, 1), 1) AS DOUBLE)

@@ -156,6 +156,19 @@ def delete_restrict(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored.select("author_id", "n_submissions", "n_comments", "deleted")
 
 
+def subreddit_delete_restrict(spark: SparkSession, tables_dir: str, fewest: int = 100) -> DataFrame:
+    """Delete the communities with under ``fewest`` subscribers, unless a submission refers to any of them."""
+    communities, submissions = (read_table(spark, tables_dir, t) for t in ("subreddits", "submissions"))
+    report, left = I.delete_restrict(communities, {"submissions": submissions},
+                                     communities.where(F.col("subscribers") < fewest), key="subreddit_id")
+    root = fresh_dir(spark, "subreddit_delete_restrict")
+    report.write.parquet(f"{root}/report")
+    stored = spark.read.parquet(f"{root}/report")
+    if not stored.where("deleted").isEmpty():
+        left.write.parquet(f"{root}/subreddits")
+    return stored.select("subreddit_id", "n_submissions", "deleted")
+
+
 def delete_cascade(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delete submissions with a negative score and every comment on them."""
     t = forum_tables(spark, tables_dir)
@@ -183,7 +196,7 @@ def update_key_cascade(spark: SparkSession, tables_dir: str, shift: int = ID_SHI
     changes.withColumn("_clash", clash).write.parquet(f"{root}/changes")
     stored = spark.read.parquet(f"{root}/changes")
     if stored.where(F.col("_clash") > 0).limit(1).count():
-        raise ValueError("new author ids already exist as keys; change refused")
+        raise ValueError("new author ids are taken or not one to one; change refused")
     for name in ("authors", "submissions", "comments"):
         new_tables[name].write.parquet(f"{root}/{name}")
     return stored.drop("_clash")
@@ -248,6 +261,11 @@ r AS (SELECT b.author_id,
   CAST((SELECT count(*) FROM comments c WHERE c.author_id = b.author_id) AS BIGINT) AS n_comments FROM b)
 SELECT *, (SELECT count(*) FROM r WHERE n_submissions + n_comments > 0) = 0 AS deleted FROM r"""
 
+SUBREDDIT_DELETE_RESTRICT_SQL = """WITH b AS (SELECT DISTINCT subreddit_id FROM subreddits WHERE subscribers < 100),
+r AS (SELECT b.subreddit_id, CAST((SELECT count(*) FROM submissions s WHERE s.subreddit_id = b.subreddit_id) AS BIGINT)
+  AS n_submissions FROM b)
+SELECT *, (SELECT count(*) FROM r WHERE n_submissions > 0) = 0 AS deleted FROM r"""
+
 DELETE_CASCADE_SQL = """WITH b AS (SELECT DISTINCT submission_id FROM submissions WHERE score < 0)
 SELECT 'submissions' AS table_name, submission_id AS key_value FROM submissions
   WHERE submission_id IN (SELECT submission_id FROM b)

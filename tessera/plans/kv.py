@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import kv as K
 from tessera.session import fresh_dir
+from tessera.sources.cell_store import change_store, read_store, write_store
 from tessera.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -21,16 +22,21 @@ ENTITY_COLUMNS = ["id", "display_name", "title", "subscribers", "created_utc"]
 SCAN_START, SCAN_END = "15", "2"
 
 
-def build_store(spark: SparkSession, tables_dir: str, location: str) -> DataFrame:
-    """Ingest ``entity_rows`` into a store at ``location``; report key collisions."""
+def build_version(spark: SparkSession, tables_dir: str, location: str) -> str:
+    """Ingest ``entity_rows`` into a store at ``location``; report key collisions. Returns its version."""
     rows = read_table(spark, tables_dir, "entity_rows")
     writes = K.unpivot_cells(rows, "id", "seq", ENTITY_COLUMNS)
     K.key_collisions(writes).write.parquet(f"{location}/collisions")
-    K.layout_by_key(K.latest_cells(writes).select(*K.CELL_COLUMNS)).write.parquet(f"{location}/store")
+    version = write_store(K.latest_cells(writes), f"{location}/store")
     n = spark.read.parquet(f"{location}/collisions").count()
     if n:
         log.warning("%d keys were written from more than one (id, column) pair", n)
-    return spark.read.parquet(f"{location}/store")
+    return version
+
+
+def build_store(spark: SparkSession, tables_dir: str, location: str) -> DataFrame:
+    """The cells of :func:`build_version`."""
+    return read_store(spark, build_version(spark, tables_dir, location))
 
 
 def kv_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -50,13 +56,12 @@ def subreddit_cells(subreddits: DataFrame) -> DataFrame:
 
 def kv_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The store merged with cells built from ``subreddits``; conflicting batch
-    keys are reported and left out."""
+    keys are reported and left out.  Only the key ranges of the batch are rewritten."""
     root = fresh_dir(spark, "kv_upsert")
-    store = build_store(spark, tables_dir, root)
-    merged, conflicts = K.kv_upsert(store, subreddit_cells(read_table(spark, tables_dir, "subreddits")))
+    version = build_version(spark, tables_dir, root)
+    merged, conflicts = K.batch_cells(subreddit_cells(read_table(spark, tables_dir, "subreddits")))
     conflicts.write.parquet(f"{root}/conflicts")
-    K.layout_by_key(merged).write.parquet(f"{root}/merged")
-    return spark.read.parquet(f"{root}/merged")
+    return read_store(spark, change_store(spark, version, f"{root}/store", merged.select("key"), merged))
 
 
 def kv_multiget(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,12 +78,11 @@ def kv_range_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def kv_delete(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The store without the cells named by ``delete`` requests, stored anew."""
+    """The store without the cells named by ``delete`` requests; only their key ranges are rewritten."""
     root = fresh_dir(spark, "kv_delete")
-    store = build_store(spark, tables_dir, root)
+    version = build_version(spark, tables_dir, root)
     deletes = read_table(spark, tables_dir, "cell_requests").where(F.col("op") == "delete")
-    K.layout_by_key(K.kv_delete(store, deletes)).write.parquet(f"{root}/after_delete")
-    return spark.read.parquet(f"{root}/after_delete")
+    return read_store(spark, change_store(spark, version, f"{root}/store", deletes))
 
 
 def kv_scan_prefix(spark: SparkSession, tables_dir: str) -> DataFrame:

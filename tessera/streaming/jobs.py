@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tessera.operators import grid as G
 from tessera.operators import kv as K
@@ -164,16 +165,25 @@ def run_comment_validation(spark: SparkSession, source: str, submissions: DataFr
 
     Exact repeated rows pass once however far apart they arrive; the query state
     keeps a digest of each row seen, in which NULL and empty text differ.  Every
-    batch is written once, into its own epoch folder, so a replayed batch
-    overwrites rather than duplicates its output.
+    batch is written once, split into the table of clean comments and the
+    quarantine, so a replayed batch overwrites rather than duplicates its output.
+    Both can be read on their own with :func:`validated_comments`.
     """
     comments = table_stream(spark, source, "comments", max_files)
     whole_row = F.to_json(F.struct(*comments.columns), {"ignoreNullFields": "false"})
     stream = comments.withColumn("_row", F.sha2(whole_row, 256)).dropDuplicates(["_row"]).drop("_row")
-    checked = comment_status(stream, submissions, authors)
-    _run(checked.writeStream.foreachBatch(
-        lambda batch, epoch: _publish(batch, epoch, f"{state}/comments")), state)
-    return spark.read.parquet(f"{state}/comments").select("comment_id", "submission_id", "status")
+    kind = F.when(F.col("status") == "accepted", "clean").otherwise("quarantine")
+    checked = comment_status(stream, submissions, authors).withColumn("kind", kind)
+    _run(checked.writeStream.foreachBatch(lambda batch, epoch: batch.withColumn("epoch", F.lit(epoch)).write.mode(
+        "overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("kind", "epoch").parquet(f"{state}/comments")), state)
+    both = [validated_comments(spark, state, kind, checked.schema) for kind in ("clean", "quarantine")]
+    return both[0].unionByName(both[1]).select("comment_id", "submission_id", "status")
+
+
+def validated_comments(spark: SparkSession, state: str, kind: str, schema: StructType) -> DataFrame:
+    """The ``clean`` comments of all batches so far, or the ``quarantine`` with the status of each."""
+    stored = spark.read.schema(StructType([*schema, StructField("epoch", LongType())])).parquet(f"{state}/comments")
+    return stored.where(F.col("kind") == kind).drop("kind", "epoch")
 
 
 def streaming_cell_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -71,6 +71,7 @@ SQL_BACKED_JOBS = [
     (J.quarantine_load, J.QUARANTINE_COUNTS_SQL),
     (J.delete_restrict, J.DELETE_RESTRICT_SQL), (J.delete_cascade, J.DELETE_CASCADE_SQL),
     (J.update_key_cascade, J.UPDATE_KEY_CASCADE_SQL),
+    (J.subreddit_delete_restrict, J.SUBREDDIT_DELETE_RESTRICT_SQL),
 ]
 
 
@@ -137,3 +138,18 @@ def test_restricted_delete_of_communities(spark):
         report, left = delete_restrict(communities, {"submissions": submissions}, batch, key="subreddit_id")
         assert sorted(map(tuple, report.collect())) == [(i, n, deleted) for i, n in zip(ids, refs)]
         assert left.count() == 1
+
+
+@pytest.mark.parametrize("mapping", [[(1, 2)], [(1, 8), (1, 9)], [(1, 9), (2, 9)]])
+def test_key_changes_that_would_break_the_key_are_refused(forum, spark, mapping):
+    _, _, clash = I.update_key_cascade(_tables(forum), spark.createDataFrame(mapping, "old long, new long"), "authors",
+                                       "author_id", {"submissions": "submission_id", "comments": "comment_id"})
+    assert spark.range(1).select(clash).first()[0] > 0
+
+
+def test_a_refused_key_change_raises_and_stores_no_tables(forum, spark, tmp_path):
+    for name, df in _tables(forum).items():
+        df.write.parquet(f"{tmp_path}/{name}.parquet")
+    # every author of the fixture lacks a creation time, so a shift by one runs into the next author
+    with pytest.raises(ValueError, match="refused"):
+        J.update_key_cascade(spark, str(tmp_path), shift=1)

@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import kv as K
 from tessera.plans import kv as KV
+from tessera.sources.cell_store import change_store, read_ranges, read_store, write_store
 from tests.compare import compare, data_dir, diff
 
 
@@ -144,3 +145,35 @@ def test_export_of_untouched_entities_is_their_last_row(spark):
 def test_prefix_scan_and_export_match_sql(spark, data_root, job, sql, folder):
     got, want = compare(job(spark, data_dir(folder)), sql, data_dir(folder))
     assert got and diff(got, want) == ""
+
+
+def test_a_batch_rewrites_only_its_key_ranges(spark, tmp_path):
+    root = str(tmp_path)
+    cells = spark.range(400).selectExpr("lpad(id, 4, '0') AS key", "'i' AS id", "'c' AS column_name", "'old' AS value")
+    first = write_store(cells, root, ranges=8)
+    before = read_ranges(spark, first)
+    assert len(before) == 8 and read_store(spark, first).count() == 400
+    low, folder = before[3]
+    new = spark.createDataFrame([(low, "i", "c", "new"), (low + "x", "i", "c", "added")], cells.schema)
+    second = change_store(spark, first, root, new.select("key"), new)
+    after = read_ranges(spark, second)
+    assert [r for r in after if r not in before] == [(low, after[3][1])] and set(before) - set(after) == {(low, folder)}
+    want, _ = K.kv_upsert(cells, new)
+    assert sorted(map(tuple, read_store(spark, second).collect())) == sorted(map(tuple, want.collect()))
+    assert read_store(spark, first).where("value <> 'old'").count() == 0
+
+
+def test_ranges_can_be_emptied_and_filled_again(spark, tmp_path):
+    root = str(tmp_path)
+    cells = spark.createDataFrame([(k, "i", "c", "v") for k in "bcdefgh"], "key string, id string, column_name string, value string")
+    version = write_store(cells, root, ranges=3)
+    keys = lambda v: sorted(r["key"] for r in read_store(spark, v).collect())
+    assert change_store(spark, version, root, cells.limit(0)) == version
+    first = change_store(spark, version, root, cells.where("key < 'd'"))
+    assert keys(first) == list("defgh")
+    none = change_store(spark, first, root, cells)
+    assert keys(none) == []
+    again = change_store(spark, none, root, cells.limit(0), cells.where("key IN ('b', 'h')"))
+    assert keys(again) == ["b", "h"]
+    below = spark.createDataFrame([("a", "i", "c", "v")], cells.schema)
+    assert keys(change_store(spark, again, root, below.select("key"), below)) == ["a", "b", "h"]

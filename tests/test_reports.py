@@ -71,6 +71,7 @@ SQL_BACKED_JOBS = [
     (FO.materialize_table, FO.SUBMISSIONS_AS_GIVEN_SQL), (FO.write_clustered, FO.SUBMISSIONS_AS_GIVEN_SQL),
     (FO.forum_reports_refresh, FO.REPORT_SIZES_SQL), (FO.community_overlap, FO.COMMUNITY_OVERLAP_SQL),
     (IN.community_health_report, IN.COMMUNITY_HEALTH_SQL),
+    (FO.author_activity_by_month, FO.AUTHOR_ACTIVITY_BY_MONTH_SQL),
 ]
 
 
@@ -147,3 +148,13 @@ def test_community_health_by_hand(spark, forum):
     got = {r["subreddit_id"]: tuple(r)[2:] for r in R.community_health(subreddits, submissions, comments).collect()}
     # post 100 was answered after one day, post 101 after one day, post 102 has no answer
     assert got == {10: (2, 3, 3, 0, 1440.0), 20: (1, 0, 0, 1, None), 30: (0, 0, 0, 0, None)}
+
+
+def test_distinct_commenters_quantiles_and_links_by_hand(forum):
+    _, _, submissions, comments = forum
+    assert [tuple(r) for r in R.approx_distinct_commenters(comments, submissions).collect()] == [(10, 3.0)]
+    assert [tuple(r) for r in R.approx_distinct_commenters(comments, submissions, rsd=0.01).collect()] == [(10, 3.0)]
+    scored = comments.withColumn("score", (F.col("comment_id") - 999).cast("int"))
+    assert [tuple(r) for r in R.approx_comment_score_quantiles(scored, submissions).collect()] == [(10, 3, 2, 3)]
+    links = R.interaction_edges(comments.unionByName(comments.where("comment_id = 1000")), submissions)
+    assert sorted(map(tuple, links.collect())) == [(1, 2, 1), (2, 1, 2), (3, 1, 1)]

@@ -109,8 +109,11 @@ def test_comment_validation_passes_repeats_once(spark, src, tmp_path):
     _arrive(paths, feed, 3)
     got = S.run_comment_validation(spark, str(feed), subs, authors, state)
     comments = spark.read.parquet(f"{src}/comments.parquet").distinct()
-    want = S.comment_status(comments, subs, authors).select("comment_id", "submission_id", "status")
-    assert rows_of(got.collect()) == rows_of(want.collect())
+    want = S.comment_status(comments, subs, authors)
+    assert rows_of(got.collect()) == rows_of(want.select("comment_id", "submission_id", "status").collect())
+    clean, quarantine = (spark.read.parquet(f"{state}/comments/kind={kind}") for kind in ("clean", "quarantine"))
+    assert rows_of(clean.drop("epoch").collect()) == rows_of(want.where("status = 'accepted'").collect())
+    assert rows_of(quarantine.drop("epoch").collect()) == rows_of(want.where("status <> 'accepted'").collect())
 
 
 def test_tables_stored_as_folders_are_streamed(spark, src, tmp_path):
