@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tessera.operators.layout import (BROADCAST_MAX_BYTES, broadcast_if_small, estimated_bytes,
                                       with_global_rank)
@@ -51,6 +52,27 @@ def latest_cells(writes: DataFrame) -> DataFrame:
     return won.select("key", "w.id", "w.column_name", "w.value", "seq")
 
 
+def change_log(writes: DataFrame, bands: int = 32) -> DataFrame:
+    """``(seq, key, old_value, new_value)`` of the writes that change their cell, from :func:`unpivot_cells`.
+
+    ``old_value`` is NULL for a new key; writes that repeat the value are left
+    out.  The log is cut into ``bands`` of writes in a row.  Each write is
+    compared within its band, and a key's first write in a band with what the
+    bands before left, so a cell with most of the writes is spread over tasks.
+    """
+    writes = materialized(writes.select("seq", "key", "value"))
+    cuts = writes.agg(F.percentile_approx("seq", [i / bands for i in range(1, bands)])).first()[0] or []
+    band = sum((F.when(F.col("seq") > cut, 1).otherwise(0) for cut in sorted(set(cuts))), F.lit(0))
+    dealt = writes.withColumn("band", band)
+    left = dealt.groupBy("key", "band").agg(F.max_by("value", F.struct("seq", "value")).alias("left"))
+    found = left.select("key", "band", F.lag("left").over(Window.partitionBy("key").orderBy("band")).alias("found"))
+    in_band = Window.partitionBy("key", "band").orderBy("seq", "value")
+    old = F.coalesce(F.lag("value").over(in_band), "found")
+    compared = dealt.join(found, ["key", "band"]).withColumn("old_value", old)
+    return compared.where(~F.col("old_value").eqNullSafe(F.col("value"))).select(
+        "seq", "key", "old_value", F.col("value").alias("new_value"))
+
+
 def kv_ingest(rows: DataFrame, id_col: str = "id", seq_col: str = "seq") -> DataFrame:
     """The cell store built from wide rows, later writes winning."""
     return latest_cells(unpivot_cells(rows, id_col, seq_col)).select(*CELL_COLUMNS)

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tessera.operators.layout import broadcast_if_small, group_medians, top_k_per_group, with_global_rank
 from tessera.session import materialized
@@ -229,16 +230,17 @@ def commenters(comments: DataFrame, submissions: DataFrame) -> DataFrame:
     return wrote.join(posts, "submission_id").select("subreddit_id", "author_id").distinct()
 
 
-def community_overlap(comments: DataFrame, submissions: DataFrame, width: int = 64) -> DataFrame:
-    """``(subreddit_a, subreddit_b, shared, jaccard)`` for communities with a commenter in common.
+def shared_commenters(members: DataFrame, width: int = 64) -> DataFrame:
+    """``(subreddit_a, subreddit_b, shared, either)`` for communities with a commenter in common, each pair once.
 
-    Commenters with the same communities are counted as one row with a number,
-    so the work follows the different sets rather than the accounts.  A set's
-    pairs are made in cells of at most ``width`` by ``width`` communities, dealt
-    over all tasks: an account active everywhere doesn't fill one.
+    ``members`` comes from :func:`commenters`.  ``shared`` counts those of both
+    communities, ``either`` those of one or both.  Commenters with the same
+    communities are counted as one row with a number, so the work follows the
+    different sets rather than the accounts.  A set's pairs are made in cells of
+    at most ``width`` by ``width`` communities, dealt over all tasks: an account
+    active everywhere doesn't fill one.
     """
-    spark = comments.sparkSession
-    members = materialized(commenters(comments, submissions))
+    spark = members.sparkSession
     sizes = members.groupBy("subreddit_id").agg(F.count("*").alias("size"))
     sets = members.groupBy("author_id").agg(F.array_sort(F.collect_list("subreddit_id")).alias("places")).where(
         F.size("places") > 1).groupBy("places").agg(F.count("*").alias("n"))
@@ -254,7 +256,59 @@ def community_overlap(comments: DataFrame, submissions: DataFrame, width: int =
         own = sizes.select(F.col("subreddit_id").alias(f"subreddit_{side}"), F.col("size").alias(f"size_{side}"))
         shared = shared.join(broadcast_if_small(own), f"subreddit_{side}")
     return shared.select("subreddit_a", "subreddit_b", "shared",
-                         (F.col("shared") / (F.col("size_a") + F.col("size_b") - F.col("shared"))).alias("jaccard"))
+                         (F.col("size_a") + F.col("size_b") - F.col("shared")).alias("either"))
+
+
+def community_overlap(comments: DataFrame, submissions: DataFrame, width: int = 64) -> DataFrame:
+    """``(subreddit_a, subreddit_b, shared, jaccard)`` for communities with a commenter in common."""
+    shared = shared_commenters(materialized(commenters(comments, submissions)), width)
+    return shared.select("subreddit_a", "subreddit_b", "shared", (F.col("shared") / F.col("either")).alias("jaccard"))
+
+
+def community_recommendations(comments: DataFrame, submissions: DataFrame, k: int = 5) -> DataFrame:
+    """``(author_id, position, subreddit_id, score)``: up to ``k`` communities that each commenter may like.
+
+    Two communities are alike by the millionths of their commenters that they
+    share; a community's score adds up its likeness to those the author
+    comments in.  Authors with the same communities get the same answer, which
+    is worked out once for all of them.
+    """
+    members = materialized(commenters(comments, submissions))
+    pairs = shared_commenters(members).withColumn("likeness", F.expr("1000000 * shared div either")).where("likeness > 0")
+    alike = materialized(pairs.select(F.col("subreddit_a").alias("place"), F.col("subreddit_b").alias("other"), "likeness")
+                         .unionByName(pairs.select(F.col("subreddit_b").alias("place"), F.col("subreddit_a").alias("other"),
+                                                   "likeness")))
+    people = materialized(members.groupBy("author_id").agg(F.array_sort(F.collect_list("subreddit_id")).alias("places")))
+    tastes = materialized(people.groupBy("places").agg(F.min("author_id").alias("taste")))
+    known = tastes.select("taste", F.explode("places").alias("place"))
+    offered = known.join(broadcast_if_small(alike), "place").select("taste", "other", "likeness")
+    own = known.select("taste", F.col("place").alias("other"), F.lit(None).cast("long").alias("likeness"))
+    scores = offered.unionByName(own).groupBy("taste", "other").agg(
+        F.sum("likeness").alias("score"), F.count_if(F.col("likeness").isNull()).alias("own")).where("own = 0")
+    best = materialized(top_k_per_group(scores.select("taste", F.col("other").alias("subreddit_id"), "score"), ["taste"],
+                                        [F.col("score").desc(), F.col("subreddit_id")], k))
+    asking = people.join(broadcast_if_small(tastes), "places").select("author_id", "taste")
+    return asking.join(broadcast_if_small(best), "taste").select("author_id", "position", "subreddit_id", "score")
+
+
+def author_retention(submissions: DataFrame, comments: DataFrame) -> DataFrame:
+    """``(cohort, month, cohort_size, active, retained)``: how many authors that started in a month write in later ones.
+
+    Rows shrink to one per author and month before they are shuffled, so a very
+    active account costs no more than others.  The report lists every month in
+    which anyone wrote, from the cohort's own on.
+    """
+    wrote = lambda rows: rows.where("author_id IS NOT NULL AND created_utc IS NOT NULL").select(
+        "author_id", F.trunc(F.to_date("created_utc"), "month").alias("month"))
+    active = wrote(submissions).unionByName(wrote(comments)).distinct()
+    first = F.min("month").over(Window.partitionBy("author_id"))
+    counts = materialized(active.withColumn("cohort", first).groupBy("cohort", "month").agg(F.count("*").alias("active")))
+    months = counts.agg(F.array_sort(F.collect_set("month"))).scalar()
+    sizes = counts.where("cohort = month").select("cohort", F.col("active").alias("cohort_size"), months.alias("months"))
+    later = sizes.select("cohort", "cohort_size", F.explode("months").alias("month")).where("month >= cohort")
+    return later.join(counts, ["cohort", "month"], "left").select(
+        "cohort", "month", "cohort_size", F.coalesce("active", F.lit(0)).cast("long").alias("active"),
+        (F.coalesce("active", F.lit(0)) / F.col("cohort_size")).alias("retained"))
 
 
 def wall_clock_micros(ts: str):

@@ -101,6 +101,16 @@ def community_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.community_overlap(*_t(spark, tables_dir, "comments", "submissions"))
 
 
+def community_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five communities for every commenter, like those they comment in."""
+    return R.community_recommendations(*_t(spark, tables_dir, "comments", "submissions"))
+
+
+def author_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many of the authors that started in a month are active in each later one."""
+    return R.author_retention(*_t(spark, tables_dir, "submissions", "comments"))
+
+
 def refresh_reports(spark: SparkSession, tables: dict[str, DataFrame], root: str,
                     prefix: str = "forum_") -> DataFrame:
     """Store the five reports as catalog tables, each replacing its previous
@@ -235,6 +245,29 @@ p AS (SELECT a.subreddit_id AS subreddit_a, b.subreddit_id AS subreddit_b, CAST(
 SELECT p.*, shared / CAST(x.n + y.n - shared AS DOUBLE) AS jaccard FROM p
 JOIN n x ON x.subreddit_id = subreddit_a JOIN n y ON y.subreddit_id = subreddit_b"""
 
+COMMUNITY_RECOMMENDATIONS_SQL = """WITH m AS (SELECT DISTINCT s.subreddit_id, c.author_id FROM comments c
+  JOIN submissions s ON s.submission_id = c.submission_id WHERE c.author_id IS NOT NULL AND s.subreddit_id IS NOT NULL),
+n AS (SELECT subreddit_id, count(*) AS n FROM m GROUP BY subreddit_id),
+p AS (SELECT a.subreddit_id AS a, b.subreddit_id AS b, count(*) AS shared FROM m a
+  JOIN m b ON a.author_id = b.author_id AND a.subreddit_id <> b.subreddit_id GROUP BY ALL),
+alike AS (SELECT a, b, 1000000 * shared // (x.n + y.n - shared) AS v FROM p
+  JOIN n x ON x.subreddit_id = a JOIN n y ON y.subreddit_id = b),
+scores AS (SELECT m.author_id, b AS subreddit_id, CAST(sum(v) AS BIGINT) AS score FROM m JOIN alike ON a = m.subreddit_id
+  GROUP BY ALL HAVING sum(v) > 0)
+SELECT author_id, CAST(row_number() OVER (PARTITION BY author_id ORDER BY score DESC, subreddit_id) AS INT) AS position,
+  subreddit_id, score FROM scores ANTI JOIN m USING (author_id, subreddit_id) QUALIFY position <= 5"""
+
+AUTHOR_RETENTION_SQL = """WITH e AS (SELECT author_id, created_utc FROM submissions UNION ALL
+  SELECT author_id, created_utc FROM comments),
+a AS (SELECT DISTINCT author_id, CAST(date_trunc('month', created_utc) AS DATE) AS month FROM e
+  WHERE author_id IS NOT NULL AND created_utc IS NOT NULL),
+c AS (SELECT author_id, min(month) AS cohort FROM a GROUP BY author_id),
+n AS (SELECT cohort, count(*) AS cohort_size FROM c GROUP BY cohort)
+SELECT n.cohort, t.month, cohort_size, count(a.author_id) AS active, count(a.author_id) / cohort_size AS retained
+FROM n JOIN (SELECT DISTINCT month FROM a) t ON t.month >= n.cohort
+JOIN c ON c.cohort = n.cohort LEFT JOIN a ON a.author_id = c.author_id AND a.month = t.month
+GROUP BY n.cohort, t.month, cohort_size"""
+
 SUBMISSIONS_AS_GIVEN_SQL = "SELECT * FROM submissions"
 
 COMMENTS_AS_GIVEN_SQL = "SELECT * FROM comments"

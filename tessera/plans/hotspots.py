@@ -17,6 +17,7 @@ from tessera.operators.graph import connected_components
 from tessera.functions.text import split_fields
 from tessera.operators.layout import with_global_rank
 from tessera.operators.spatial import range_join
+from tessera.operators.surges import demand_surges as strongest_surges
 from tessera.plans import sqltext as Q
 from tessera.plans.inputs import pickup_events, pickups, trips, zone_rects
 from tessera.session import fresh_dir, materialized
@@ -207,6 +208,16 @@ def zone_weekly_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
     return weekly_zone_scores(zone_rects(spark, tables_dir), pickup_events(spark, tables_dir))
 
 
+def demand_surges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The days on which pickups most exceed what is normal, for every 0.01-degree cell of the study area."""
+    grid = G.DEFAULT_GRID
+    cells = pickup_events(spark, tables_dir).select(
+        F.floor(F.col("x") / grid.step).alias("x"), F.floor(F.col("y") / grid.step).alias("y"), F.to_date("ts").alias("day"))
+    inside = cells.where(F.col("x").between(grid.x_lo, grid.x_hi) & F.col("y").between(grid.y_lo, grid.y_hi))
+    return strongest_surges(inside.groupBy(F.col("x").cast("int").alias("x"), F.col("y").cast("int").alias("y"), "day")
+                            .agg(F.count("*").alias("n")))
+
+
 def hotspot_significant_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cells that are hot spots at the 5% one-sided level, with p-values."""
     return G.significant_hot_cells(G.gi_star_scores(_counts(spark, tables_dir)))
@@ -417,3 +428,19 @@ g AS (SELECT s.*, CASE WHEN std > 0 AND w < n THEN (sum_w - mean * w) / (std * s
   FROM s, m)
 SELECT zone_id, week, row_number() OVER (PARTITION BY week ORDER BY gi DESC NULLS LAST, zone_id) AS rank,
   pickups, gi FROM g"""
+
+DEMAND_SURGES_SQL = f"""WITH ev AS ({Q.events()}),
+d AS (SELECT CAST(floor(x / 0.01e0) AS INT) AS x, CAST(floor(y / 0.01e0) AS INT) AS y, CAST(ts AS DATE) AS day,
+  count(*) AS n FROM ev WHERE floor(x / 0.01e0) BETWEEN -7450 AND -7370 AND floor(y / 0.01e0) BETWEEN 4050 AND 4090
+  GROUP BY ALL),
+t AS (SELECT day, sum(n) AS all_n, sum(sum(n)) OVER (ORDER BY day) AS upto FROM d GROUP BY day),
+c AS (SELECT d.*, upto, upto - all_n AS before, sum(n) OVER (PARTITION BY x, y ORDER BY day) AS own,
+  sum(n) OVER (PARTITION BY x, y) AS cell_n, (SELECT CAST(sum(n) AS DOUBLE) FROM d) AS total FROM d JOIN t USING (day)),
+spans AS (SELECT a.x, a.y, a.day AS first_day, b.day AS last_day, CAST(b.own - a.own + a.n AS BIGINT) AS pickups,
+  CAST(a.cell_n AS DOUBLE) * (b.upto - a.before) / a.total AS expected, a.total
+  FROM c a JOIN c b ON a.x = b.x AND a.y = b.y AND a.day <= b.day),
+s AS (SELECT *, pickups * ln(pickups / expected) + (total - pickups) * ln((total - pickups) / (total - expected)) AS strength
+  FROM spans WHERE pickups > expected)
+SELECT x, y, first_day, last_day, pickups, expected, strength FROM (
+  SELECT *, max(strength) OVER (PARTITION BY x, y) AS most FROM s) WHERE strength >= most * (1 - 1e-7)
+QUALIFY row_number() OVER (PARTITION BY x, y ORDER BY last_day - first_day, first_day) = 1"""

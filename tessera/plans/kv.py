@@ -44,6 +44,11 @@ def kv_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return build_store(spark, tables_dir, fresh_dir(spark, "kv_ingest"))
 
 
+def cell_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every change of a cell in the order of writing, with its old and new value."""
+    return K.change_log(K.unpivot_cells(read_table(spark, tables_dir, "entity_rows"), "id", "seq", ENTITY_COLUMNS))
+
+
 def subreddit_cells(subreddits: DataFrame) -> DataFrame:
     """Cells of the community table: id is the decimal subreddit_id."""
     rows = subreddits.select(
@@ -143,3 +148,7 @@ EXPORT_SQL = f"""SELECT id AS entity_id, max(value) FILTER (WHERE column_name =
   max(value) FILTER (WHERE column_name = 'subscribers') AS subscribers,
   max(value) FILTER (WHERE column_name = 'created_utc') AS created_utc, CAST(count(*) AS BIGINT) AS cells
 FROM ({DELETE_SQL}) GROUP BY id"""
+
+CHANGE_LOG_SQL = f"""SELECT seq, key, old_value, value AS new_value FROM (
+  SELECT *, lag(value) OVER (PARTITION BY key ORDER BY seq) AS old_value FROM ({_WRITES}))
+WHERE old_value IS DISTINCT FROM value"""

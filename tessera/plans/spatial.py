@@ -14,8 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.geometry import parse_rect_literal
+from tessera.functions.text import emit_where
 from tessera.operators.nearest import nearest_join
+from tessera.operators.reports import wall_clock_micros
 from tessera.operators.requests import match_counts
+from tessera.operators.shared_rides import ride_partners
 from tessera.operators.spatial import (distance, distance_filter, distance_join, range_filter,
                                       range_join)
 from tessera.plans import sqltext as Q
@@ -25,7 +28,7 @@ from tessera.sources.geo_text import load_points as _load_points
 from tessera.sources.geo_text import load_rectangles as _load_rectangles
 from tessera.sources.geo_text import load_trip_events as _load_trip_events
 from tessera.sources.delimited import load_rect_file, read_delimited
-from tessera.sources.geo_text import readable_points, readable_rectangles
+from tessera.sources.geo_text import readable_points, readable_rectangles, with_event
 from tessera.sources.tables import read_table
 
 QUERY_RECTANGLE = "-73.90,40.80,-74.00,40.70"
@@ -213,6 +216,15 @@ def zone_od_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sum("copies").cast("bigint").alias("trips"))
 
 
+def shareable_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every trip, how many others start and end near it at about the same time."""
+    ends = readable_points(trips(spark, tables_dir), "dropoff_point", keep=("trip_id", "pickup_at", "pickup_point"))
+    parsed = with_event(ends.withColumnsRenamed({"x": "to_x", "y": "to_y"}))
+    rides = emit_where(parsed, F.col("ts").isNotNull() & F.col("x").isNotNull(),
+                       {c: F.col(c) for c in ("ts", "x", "y")}, ("trip_id", "to_x", "to_y"))
+    return ride_partners(rides.withColumn("at", wall_clock_micros("ts")))
+
+
 def zone_flow_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per readable zone, trip rows picked up and dropped off inside it.
 
@@ -324,6 +336,15 @@ JOIN z pz ON p.x BETWEEN pz.min_x AND pz.max_x AND p.y BETWEEN pz.min_y AND pz.m
 JOIN z dz ON d.x BETWEEN dz.min_x AND dz.max_x AND d.y BETWEEN dz.min_y AND dz.max_y
 GROUP BY ALL"""
 
+SHAREABLE_TRIPS_SQL = f"""WITH p AS ({Q.events()}),
+d AS ({Q.points('trip_records', 'trip_id', 'dropoff_point')}),
+t AS (SELECT DISTINCT trip_id, epoch_us(ts) AS at, p.x, p.y, d.x AS to_x, d.y AS to_y FROM p JOIN d USING (trip_id))
+SELECT a.trip_id, count(b.trip_id) AS partners FROM t a LEFT JOIN t b ON a.trip_id <> b.trip_id
+  AND b.at BETWEEN a.at - 600000000 AND a.at + 600000000
+  AND sqrt((a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y)) <= 0.01
+  AND sqrt((a.to_x - b.to_x) * (a.to_x - b.to_x) + (a.to_y - b.to_y) * (a.to_y - b.to_y)) <= 0.01
+GROUP BY a.trip_id"""
+
 ZONE_FLOW_BALANCE_SQL = f"""WITH p AS ({_PICKUPS}),
 d AS ({Q.points('trip_records', 'trip_id', 'dropoff_point')}),
 z AS ({_ZONES}),

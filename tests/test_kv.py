@@ -140,7 +140,8 @@ def test_export_of_untouched_entities_is_their_last_row(spark):
     assert sorted(map(tuple, got.collect())) == [("a", "", "new", 3), ("b_c", "", "t", 3)]
 
 
-@pytest.mark.parametrize("job,sql", [(KV.kv_scan_prefix, KV.SCAN_PREFIX_SQL), (KV.cell_store_export, KV.EXPORT_SQL)])
+@pytest.mark.parametrize("job,sql", [(KV.kv_scan_prefix, KV.SCAN_PREFIX_SQL), (KV.cell_store_export, KV.EXPORT_SQL),
+                                     (KV.cell_change_log, KV.CHANGE_LOG_SQL)])
 @pytest.mark.parametrize("folder", ["odd", "sf0.001"])
 def test_prefix_scan_and_export_match_sql(spark, data_root, job, sql, folder):
     got, want = compare(job(spark, data_dir(folder)), sql, data_dir(folder))
@@ -177,3 +178,20 @@ def test_ranges_can_be_emptied_and_filled_again(spark, tmp_path):
     assert keys(again) == ["b", "h"]
     below = spark.createDataFrame([("a", "i", "c", "v")], cells.schema)
     assert keys(change_store(spark, again, root, below.select("key"), below)) == ["a", "b", "h"]
+
+
+@pytest.mark.parametrize("bands", [1, 3, 40])
+def test_changes_replay_to_every_state(spark, bands):
+    values = ["a", "a", "A", "", "", "a", None, "b", "b ", "b"]
+    rows = [(10 * i, "busy", v) for i, v in enumerate(values)] + [(45, "rare", None), (95, "rare", "")]
+    writes = K.unpivot_cells(spark.createDataFrame(rows, "seq long, id string, name string"))
+    log = sorted(map(tuple, K.change_log(writes, bands).collect()))
+    assert [r for r in log if r[1] == "busy_name"] == [
+        (0, "busy_name", None, "a"), (20, "busy_name", "a", "A"), (30, "busy_name", "A", ""), (50, "busy_name", "", "a"),
+        (60, "busy_name", "a", ""), (70, "busy_name", "", "b"), (80, "busy_name", "b", "b "), (90, "busy_name", "b ", "b")]
+    assert [r for r in log if r[1] != "busy_name"] == [
+        (0, "busy_id", None, "busy"), (45, "rare_id", None, "rare"), (45, "rare_name", None, "")]
+
+
+def test_change_log_of_nothing(spark):
+    assert K.change_log(K.unpivot_cells(spark.createDataFrame([], "seq long, id string"))).collect() == []

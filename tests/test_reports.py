@@ -72,6 +72,7 @@ SQL_BACKED_JOBS = [
     (FO.forum_reports_refresh, FO.REPORT_SIZES_SQL), (FO.community_overlap, FO.COMMUNITY_OVERLAP_SQL),
     (IN.community_health_report, IN.COMMUNITY_HEALTH_SQL),
     (FO.author_activity_by_month, FO.AUTHOR_ACTIVITY_BY_MONTH_SQL),
+    (FO.community_recommendations, FO.COMMUNITY_RECOMMENDATIONS_SQL), (FO.author_retention, FO.AUTHOR_RETENTION_SQL),
 ]
 
 
@@ -158,3 +159,24 @@ def test_distinct_commenters_quantiles_and_links_by_hand(forum):
     assert [tuple(r) for r in R.approx_comment_score_quantiles(scored, submissions).collect()] == [(10, 3, 2, 3)]
     links = R.interaction_edges(comments.unionByName(comments.where("comment_id = 1000")), submissions)
     assert sorted(map(tuple, links.collect())) == [(1, 2, 1), (2, 1, 2), (3, 1, 1)]
+
+
+def test_recommendations_by_hand(spark):
+    # community 1: authors 1, 2, 3; 2: authors 1, 2; 3: author 3; 4: author 4
+    wrote = [(1, 1), (1, 2), (2, 1), (2, 2), (2, 2), (3, 1), (3, 3), (4, 4), (5, 3), (None, 4)]
+    comments = spark.createDataFrame(wrote, "author_id long, submission_id long")
+    posts = spark.createDataFrame([(i, i) for i in range(1, 5)], "submission_id long, subreddit_id long")
+    got = R.community_recommendations(comments, posts).collect()
+    # likeness: 1 and 2 share 2 of 3 authors, 1 and 3 share 1 of 4
+    assert sorted(map(tuple, got)) == [(1, 1, 3, 250000), (2, 1, 3, 250000), (3, 1, 2, 666666), (5, 1, 1, 250000)]
+
+
+def test_retention_by_hand(spark):
+    import datetime as dt
+    at = lambda *day: dt.datetime(*day, 23, 59)
+    posts = [(1, at(2024, 1, 31)), (1, at(2024, 1, 31)), (2, at(2024, 1, 1)), (None, at(2023, 1, 1)), (3, None)]
+    comments = [(1, at(2024, 4, 1)), (3, at(2024, 2, 29)), (3, at(2024, 4, 2))]
+    rows = lambda r: spark.createDataFrame(r, "author_id long, created_utc timestamp_ntz")
+    got = R.author_retention(rows(posts), rows(comments)).orderBy("cohort", "month").collect()
+    assert [(r.cohort.month, r.month.month, r.cohort_size, r.active, r.retained) for r in got] == [
+        (1, 1, 2, 2, 1.0), (1, 2, 2, 0, 0.0), (1, 4, 2, 1, 0.5), (2, 2, 1, 1, 1.0), (2, 4, 1, 1, 1.0)]
