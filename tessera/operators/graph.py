@@ -85,7 +85,9 @@ def weighted_pagerank(edges: DataFrame, src: str = "src", dst: str = "dst",
          .agg(F.sum(F.col(weight).cast("double")).alias("w")))
     out = e.groupBy("s").agg(F.sum("w").alias("out_w"))
     trans = e.join(out, "s").select("s", "t", (F.col("w") / F.col("out_w")).alias("p"))
-    trans = trans.checkpoint(eager=True)
+    # Edges stay laid out by source, so that only the scores move in each round.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    trans = trans.checkpoint(eager=True).repartition(tasks, "s").persist()
     nodes = e.select(F.col("s").alias("node")).unionByName(
         e.select(F.col("t").alias("node"))).distinct()
     nodes = nodes.join(out.select(F.col("s").alias("node"), F.lit(False).alias("dangling")),
@@ -93,6 +95,7 @@ def weighted_pagerank(edges: DataFrame, src: str = "src", dst: str = "dst",
         "node", F.col("dangling").isNull().alias("dangling")).checkpoint(eager=True)
     n = nodes.count()
     if n == 0:
+        trans.unpersist()
         return nodes.select("node", F.lit(None).cast("double").alias("pagerank"))
     ranks = nodes.select("node", "dangling", F.lit(1.0 / n).alias("pr"))
     for i in range(1, max_iter + 1):
@@ -113,5 +116,7 @@ def weighted_pagerank(edges: DataFrame, src: str = "src", dst: str = "dst",
             if change is not None and change < tol:
                 break
     else:
+        trans.unpersist()
         raise RuntimeError("PageRank did not converge")
+    trans.unpersist()
     return ranks.select("node", F.col("pr").alias("pagerank"))

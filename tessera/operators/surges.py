@@ -12,6 +12,8 @@ each other, each with one row per day, however many events there are.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -39,6 +41,7 @@ def strongest_span(day: np.ndarray, n: np.ndarray, before: np.ndarray, upto: np.
     ends = np.cumsum(n)
     starts, share = ends - n, ends[-1] / total
 
+    @lru_cache(maxsize=1)
     def spans(first: int, last: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         found = ends - starts[first:last, None]
         expected = (upto - before[first:last, None]) * share
@@ -84,6 +87,9 @@ def demand_surges(daily: DataFrame) -> DataFrame:
         rows = [] if span is None else [(place["x"].iloc[0], place["y"].iloc[0], *span)]
         return pd.DataFrame(rows, columns=["x", "y", "first_day", "last_day", "pickups", "expected", "strength"])
 
-    found = daily.join(broadcast_if_small(days), "day").groupBy("x", "y").applyInPandas(
+    # Few rows make long scans, so the number of tasks is set here and not by the size of the rows.
+    tasks = int(daily.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = daily.join(broadcast_if_small(days), "day").repartition(tasks, "x", "y")
+    found = dealt.groupBy("x", "y").applyInPandas(
         scan, "x int, y int, first_day int, last_day int, pickups long, expected double, strength double")
     return found.withColumns({c: F.date_from_unix_date(c) for c in ("first_day", "last_day")})

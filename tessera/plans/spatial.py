@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.geometry import parse_rect_literal
 from tessera.functions.text import emit_where
+from tessera.operators.dense_areas import dense_areas
 from tessera.operators.nearest import nearest_join
 from tessera.operators.reports import wall_clock_micros
 from tessera.operators.requests import match_counts
@@ -216,6 +217,12 @@ def zone_od_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sum("copies").cast("bigint").alias("trips"))
 
 
+def pickup_hot_areas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Crowded pickup areas of any shape and size, found from the points themselves."""
+    return dense_areas(pickups(spark, tables_dir), "trip_id").withColumnsRenamed(
+        {"dense_points": "dense_pickups", "points": "pickups"})
+
+
 def shareable_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every trip, how many others start and end near it at about the same time."""
     ends = readable_points(trips(spark, tables_dir), "dropoff_point", keep=("trip_id", "pickup_at", "pickup_point"))

@@ -2,12 +2,15 @@ import datetime as dt
 import math
 import random
 
+import numpy as np
 import pytest
 
+from tessera.operators.dense_areas import dense_areas
 from tessera.operators.shared_rides import ride_partners
 from tessera.operators.surges import demand_surges
 from tessera.plans import hotspots as H
 from tessera.plans import spatial as S
+from tessera.plans.inputs import pickups
 from tests.compare import compare, data_dir, diff
 
 
@@ -68,3 +71,44 @@ def test_partners_equal_all_pairs(spark):
     assert want[500] == 1 and want[510] == 1 and want[420] == 39
     table = spark.createDataFrame(trips + trips[:50], "trip_id long, at long, x double, y double, to_x double, to_y double")
     assert {r.trip_id: r.partners for r in ride_partners(table).collect()} == want
+
+
+def _areas(points, reach, one_in):
+    """Areas by comparing all points with each other."""
+    ids, xy = np.array([p[0] for p in points]), np.array([p[1:] for p in points])
+    near = np.hypot(xy[:, None, 0] - xy[:, 0], xy[:, None, 1] - xy[:, 1]) <= reach + 1e-13
+    dense = near.sum(axis=1) * one_in >= len(points)
+    left, out = set(np.nonzero(dense)[0]), []
+    while left:
+        area, new = set(), {left.pop()}
+        while new:
+            area |= new
+            new = left & set(np.nonzero(near[list(new)].any(axis=0))[0])
+            left -= new
+        members = sorted(area)
+        around = near[members].any(axis=0) & (~dense | np.isin(np.arange(len(points)), members))
+        out.append((ids[members].min(), len(members), around.sum(), *xy[members].min(axis=0), *xy[members].max(axis=0)))
+    return sorted(out)
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_dense_areas_equal_all_pairs(spark, seed):
+    rnd = random.Random(seed)
+    ring = [(3 + math.cos(a), 3 + math.sin(a)) for a in (rnd.uniform(0, 6) for _ in range(400))]
+    blobs = [(rnd.gauss(c, 0.15), rnd.gauss(c, 0.1)) for c in (-2, 3, 6.5) for _ in range(150)]
+    loose = [(rnd.uniform(-9, 9), rnd.uniform(-9, 9)) for _ in range(300)] + [(-1e9, 5.0)] * 2 + [(0.0, 0.0)] * 30
+    points = [(i, round(x, 2), round(y, 2)) for i, (x, y) in enumerate(ring + blobs + loose)]
+    points += points[:40]
+    got = dense_areas(spark.createDataFrame(points, "pid long, x double, y double"), "pid", 0.2, 80).collect()
+    want = _areas(points, 0.2, 80)
+    assert len(want) > 3 and sorted(map(tuple, got)) == want
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
+def test_pickup_areas_equal_all_pairs(spark, folder):
+    points = [tuple(r) for r in pickups(spark, data_dir(folder)).select("trip_id", "x", "y").collect()]
+    assert sorted(map(tuple, S.pickup_hot_areas(spark, data_dir(folder)).collect())) == _areas(points, 0.002, 500)
+
+
+def test_no_points_no_areas(spark):
+    assert dense_areas(spark.createDataFrame([], "pid long, x double, y double"), "pid").collect() == []
