@@ -7,21 +7,25 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Coefficients of the Chebyshev fit of erfc from Numerical Recipes (erfcc),
-# fractional error below 1.2e-7 everywhere.
-_ERFC_COEFFS = (-1.26551223, 1.00002368, 0.37409196, 0.09678418, -0.18628806,
-                0.27886807, -1.13520398, 1.48851587, -0.82215223, 0.17087277)
+# Terms of the series and of the continued fraction; both are exact to 1e-12 on their side of SPLIT.
+TERMS = 50
+SPLIT = 2.0
 
 
 def erfc(z: Column) -> Column:
-    """Complementary error function, accurate to a relative 1.2e-7."""
+    """Complementary error function.
+
+    Near zero, one less the series erf(z) = 2 z exp(-z^2) / sqrt(pi) * (1 + 2z^2/3 (1 + 2z^2/5 (1 + ...))).
+    Further out, Laplace's continued fraction exp(-z^2) / sqrt(pi) / (z + 1/2 / (z + 2/2 / (z + ...))).
+    """
     a = F.abs(z)
-    t = 1.0 / (1.0 + 0.5 * a)
-    poly = F.lit(_ERFC_COEFFS[-1])
-    for c in reversed(_ERFC_COEFFS[:-1]):
-        poly = poly * t + c
-    ans = t * F.exp(-a * a + poly)
-    return F.when(z >= 0, ans).otherwise(2.0 - ans)
+    series, fraction = F.lit(1.0), a
+    for i in range(TERMS, 0, -1):
+        series = 1.0 + series * (a * a * (2.0 / (2 * i + 1)))
+        fraction = a + (i / 2.0) / fraction
+    scale = F.exp(-a * a) / math.sqrt(math.pi)
+    upper = F.when(a < SPLIT, 1.0 - 2.0 * a * scale * series).otherwise(scale / fraction)
+    return F.when(z >= 0, upper).otherwise(2.0 - upper)
 
 
 def normal_upper_tail(z: Column) -> Column:

@@ -116,15 +116,25 @@ def check_foreign_key(child: DataFrame, parent: DataFrame, c: Constraint, key: s
         F.col(column).alias("ref_value"))
 
 
-def violation_flags(tables: dict[str, DataFrame], table: str, schema: Schema = FORUM) -> DataFrame:
-    """The rows of ``table`` with one boolean column per constraint of the table."""
+def rows_with_broken_key(df: DataFrame, key: str) -> DataFrame:
+    """One number: the rows whose key is NULL or carried by several rows.  Only counts per key are shuffled."""
+    counts = df.groupBy(key).agg(F.count("*").alias("n"))
+    return counts.agg(F.coalesce(F.sum(F.when(F.col(key).isNull() | (F.col("n") > 1), F.col("n"))), F.lit(0)).alias("n"))
+
+
+def violation_flags(tables: dict[str, DataFrame], table: str, schema: Schema = FORUM, keys: bool = True) -> DataFrame:
+    """The rows of ``table`` with one boolean column per constraint of the table.
+
+    Without ``keys``, primary keys are left out, and rows aren't joined with the counts of their key.
+    """
     key = schema.keys[table]
-    df = tables[table]
-    counts = df.groupBy(F.col(key).alias("_k")).agg(F.count(F.lit(1)).alias("_n"))
-    flagged = df.join(counts, df[key].eqNullSafe(counts["_k"]), "left").drop("_k")
+    flagged = tables[table]
     cols = {}
-    for c in schema.of(table, "pk"):
-        cols[c.name] = F.col(key).isNull() | (F.col("_n") > 1)
+    if keys:
+        counts = flagged.groupBy(F.col(key).alias("_k")).agg(F.count(F.lit(1)).alias("_n"))
+        flagged = flagged.join(counts, flagged[key].eqNullSafe(counts["_k"]), "left").drop("_k")
+        for c in schema.of(table, "pk"):
+            cols[c.name] = F.col(key).isNull() | (F.col("_n") > 1)
     for c in schema.of(table, "nn"):
         cols[c.name] = F.col(c.columns[0]).isNull()
     for c in schema.of(table, "chk"):
@@ -132,8 +142,8 @@ def violation_flags(tables: dict[str, DataFrame], table: str, schema: Schema = F
     flagged = flagged.withColumns(cols).drop("_n")
     for i, c in enumerate(schema.of(table, "fk")):
         ref = f"_p{i}"
-        keys = broadcast_if_small(tables[c.parent].select(F.col(c.parent_column).alias(ref)).distinct())
-        flagged = flagged.join(keys, F.col(c.columns[0]) == F.col(ref), "left").withColumn(
+        parents = broadcast_if_small(tables[c.parent].select(F.col(c.parent_column).alias(ref)).distinct())
+        flagged = flagged.join(parents, F.col(c.columns[0]) == F.col(ref), "left").withColumn(
             c.name, F.col(c.columns[0]).isNotNull() & F.col(ref).isNull()).drop(ref)
     return flagged
 
@@ -143,9 +153,12 @@ def constraint_violations(tables: dict[str, DataFrame], schema: Schema = FORUM)
     declared constraint, zero counts included."""
     parts = []
     for table in schema.load_order:
-        flagged = violation_flags(tables, table, schema)
+        primary = {c.name for c in schema.of(table, "pk")}
         names = [c.name for c in schema.of(table)]
-        counts = flagged.agg(*[F.count_if(F.col(n)).alias(n) for n in names])
+        flagged = violation_flags(tables, table, schema, keys=False)
+        counts = flagged.agg(*[F.count_if(F.col(n)).alias(n) for n in names if n not in primary], F.count("*").alias("_rows"))
+        broken = rows_with_broken_key(tables[table], schema.keys[table]).scalar()
+        counts = counts.withColumns({n: broken for n in primary})
         parts.append(counts.select(F.explode(F.array(*[
             F.struct(F.lit(n).alias("constraint_name"), F.lit(table).alias("table_name"),
                      F.col(n).cast("bigint").alias("n_violations")) for n in names])).alias("v")

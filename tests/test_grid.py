@@ -4,7 +4,9 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
+from tessera.functions.stats import normal_upper_tail
 from tessera.operators import grid as G
 from tessera.plans import hotspots as H
 from tests.compare import compare, data_dir, diff
@@ -124,3 +126,10 @@ def test_significant_cells_p_values(spark, data_root):
     assert rows and all(r.p_value <= 0.025 and r.gi >= 1.96 for r in rows)
     for r in rows:
         assert r.p_value == pytest.approx(0.5 * math.erfc(r.gi / math.sqrt(2)), rel=1e-6)
+
+
+def test_normal_upper_tail_on_both_sides(spark):
+    at = [-9.0, -3.0, -0.1, 0.0, 0.5, 1.96, 2.82, 2.83, 4.0, 9.0, 30.0]
+    rows = spark.createDataFrame([(z,) for z in at], "z double").select("z", normal_upper_tail(F.col("z")).alias("p")).collect()
+    for r in rows:
+        assert r.p == pytest.approx(0.5 * math.erfc(r.z / math.sqrt(2)), rel=1e-11)
