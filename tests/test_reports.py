@@ -1,3 +1,5 @@
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -171,6 +173,27 @@ def test_recommendations_by_hand(spark):
     assert sorted(map(tuple, got)) == [(1, 1, 3, 250000), (2, 1, 3, 250000), (3, 1, 2, 666666), (5, 1, 1, 250000)]
 
 
+def test_recommendations_make_no_row_for_each_pair(spark, monkeypatch):
+    from tessera.operators import likeness
+    rnd = random.Random(3)
+    wrote = {(a, rnd.randrange(40)) for a in range(1, 60) for _ in range(rnd.randrange(1, 7))} | {(0, c) for c in range(39)}
+    comments = spark.createDataFrame(sorted(wrote), "author_id long, submission_id long")
+    posts = spark.createDataFrame([(i, i) for i in range(40)], "submission_id long, subreddit_id long")
+    who = {c: {a for a, d in wrote if d == c} for c in range(40)}
+    alike = lambda c, d: 1_000_000 * len(who[c] & who[d]) // len(who[c] | who[d])
+    want = set()
+    for author in {a for a, _ in wrote}:
+        own = {c for c in who if author in who[c]}
+        best = sorted((-sum(alike(c, d) for c in own), d) for d in set(who) - own)
+        want |= {(author, i, d, -s) for i, (s, d) in enumerate(best[:5], 1) if s < 0}
+    # many blocks of authors, and strips of two communities
+    monkeypatch.setattr(likeness, "BLOCK_ROWS", 20)
+    monkeypatch.setattr(likeness, "GROUPS", 6)
+    found = likeness.most_alike
+    monkeypatch.setattr(R, "most_alike", lambda *args: found(*args, cells=80))
+    assert set(map(tuple, R.community_recommendations(comments, posts).collect())) == want
+
+
 def test_retention_by_hand(spark):
     import datetime as dt
     at = lambda *day: dt.datetime(*day, 23, 59)
