@@ -168,3 +168,9 @@ def test_many_small_zones_are_still_broadcast(spark):
     inside = "x BETWEEN min_x AND max_x AND y BETWEEN min_y AND max_y"
     want = points.crossJoin(rects).where(inside).select("rid", "pid")
     assert sorted(joined.select("rid", "pid").collect()) == sorted(want.collect())
+
+
+def test_zone_pairs_are_counted_without_shuffling_trip_texts(spark, data_root):
+    from tessera.plans import spatial
+    plan = spatial.zone_od_matrix(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(pickup_zone_id" in plan and "hashpartitioning(trip_id" not in plan
