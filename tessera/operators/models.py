@@ -125,6 +125,28 @@ def comment_volume_features(submissions: DataFrame, comments: DataFrame) -> Data
         F.coalesce(F.col("actual"), F.lit(0)).cast("double").alias("actual")))
 
 
+# Communities with a feature of their own.
+OWN_FEATURES = 500
+
+
+def with_community_features(rows: DataFrame, train: DataFrame, own: int = OWN_FEATURES) -> DataFrame:
+    """``rows`` with ``community_name`` and ``community_mean``, learned from ``train``.
+
+    The ``own`` communities with most training rows keep their name.  All others
+    share one name and are told apart by their mean logarithm of comments, so
+    the number of features doesn't grow with the communities.
+    """
+    seen = train.groupBy("community").agg(F.count("*").alias("n"), F.avg("log_actual").alias("mean"))
+    named = seen.orderBy(F.col("n").desc(), "community").limit(own).select("community", F.lit(True).alias("named"))
+    known = seen.join(F.broadcast(named), "community", "left")
+    usual = train.agg(F.avg("log_actual")).first()[0] or 0.0
+    # A few rows say little about a community, so its mean starts from that of all.
+    mean = (F.col("n") * F.col("mean") + 10 * usual) / (F.col("n") + 10)
+    return rows.join(known, "community", "left").withColumns({
+        "community_name": F.when(F.col("named"), F.col("community")).otherwise("other"),
+        "community_mean": F.when(F.col("named"), 0.0).otherwise(F.coalesce(mean, F.lit(usual)))}).drop("n", "mean", "named")
+
+
 def fit_comment_volume(features: DataFrame, test_share: float = 0.2,
                        seed: int = 7) -> tuple[DataFrame, dict[str, float]]:
     """Train on a hash split of submission ids; score the held-out share.
@@ -133,15 +155,17 @@ def fit_comment_volume(features: DataFrame, test_share: float = 0.2,
     the model and of predicting the training mean.
     """
     bucket = F.pmod(F.xxhash64("submission_id"), F.lit(1000)) < int(test_share * 1000)
+    features = features.withColumn("log_actual", F.log1p("actual"))
+    features = with_community_features(features, features.where(~bucket))
     train = features.where(~bucket)
     test = features.where(bucket)
-    stages = [StringIndexer(inputCol="community", outputCol="community_ix", handleInvalid="keep"),
+    stages = [StringIndexer(inputCol="community_name", outputCol="community_ix", handleInvalid="keep"),
               OneHotEncoder(inputCol="community_ix", outputCol="community_vec", handleInvalid="keep"),
-              VectorAssembler(inputCols=["community_vec", "hour", "score", "title_chars",
-                                         "title_words", "title_question"], outputCol="features"),
+              VectorAssembler(inputCols=["community_vec", "hour", "score", "title_chars", "title_words",
+                                         "title_question", "community_mean"], outputCol="features"),
               GBTRegressor(featuresCol="features", labelCol="log_actual", predictionCol="log_pred",
                            maxIter=30, maxDepth=4, seed=seed)]
-    model = Pipeline(stages=stages).fit(train.withColumn("log_actual", F.log1p("actual")))
+    model = Pipeline(stages=stages).fit(train)
     scored = model.transform(test).select(
         "submission_id", "actual", F.greatest(F.expm1("log_pred"), F.lit(0.0)).alias("predicted"))
     mean = train.agg(F.avg("actual")).first()[0] or 0.0

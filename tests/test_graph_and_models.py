@@ -117,3 +117,10 @@ def test_hot_cell_clusters_equal_union_find(spark, data_root):
     want = sorted(c + min(members[comp.get(c, c)]) + (len(members[comp.get(c, c)]),) for c in hot)
     got = sorted(tuple(r) for r in H.hot_cell_clusters(spark, d).collect())
     assert got == want
+
+
+def test_model_features_do_not_grow_with_the_communities(spark):
+    rows = spark.range(400).selectExpr("CAST(id % 100 AS STRING) AS community", "CAST(id % 100 AS DOUBLE) AS log_actual")
+    got = M.with_community_features(rows, rows, own=5)
+    assert got.count() == 400 and got.select("community_name").distinct().count() == 6
+    assert got.where("community_name = 'other'").select("community_mean").distinct().count() == 95
