@@ -82,12 +82,12 @@ def weighted_pagerank(edges: DataFrame, src: str = "src", dst: str = "dst",
     ensure_checkpoint_dir(spark)
     e = (edges.where(F.col(src).isNotNull() & F.col(dst).isNotNull())
          .groupBy(F.col(src).alias("s"), F.col(dst).alias("t"))
-         .agg(F.sum(F.col(weight).cast("double")).alias("w")))
+         .agg(F.sum(F.col(weight).cast("double")).alias("w"))).checkpoint(eager=True)
     out = e.groupBy("s").agg(F.sum("w").alias("out_w"))
     trans = e.join(out, "s").select("s", "t", (F.col("w") / F.col("out_w")).alias("p"))
     # Edges stay laid out by source, so that only the scores move in each round.
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    trans = trans.checkpoint(eager=True).repartition(tasks, "s").persist()
+    trans = trans.repartition(tasks, "s").persist()
     nodes = e.select(F.col("s").alias("node")).unionByName(
         e.select(F.col("t").alias("node"))).distinct()
     nodes = nodes.join(out.select(F.col("s").alias("node"), F.lit(False).alias("dangling")),

@@ -124,3 +124,15 @@ def test_model_features_do_not_grow_with_the_communities(spark):
     got = M.with_community_features(rows, rows, own=5)
     assert got.count() == 400 and got.select("community_name").distinct().count() == 6
     assert got.where("community_name = 'other'").select("community_mean").distinct().count() == 95
+
+
+def test_pagerank_reads_its_edges_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+    edges = spark.createDataFrame([(1, 2, 1), (2, 3, 1), (3, 1, 1), (1, 3, 1)], "src long, dst long, weight long")
+    assert weighted_pagerank(edges.mapInPandas(counted, edges.schema)).count() == 3
+    assert read.value == 4
