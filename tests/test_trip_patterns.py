@@ -112,3 +112,15 @@ def test_pickup_areas_equal_all_pairs(spark, folder):
 
 def test_no_points_no_areas(spark):
     assert dense_areas(spark.createDataFrame([], "pid long, x double, y double"), "pid").collect() == []
+
+
+def test_few_points_stand_out_and_cover_what_all_cover():
+    from tessera.operators.dense_areas import standing_out
+    rnd = random.Random(6)
+    points = sorted((i / 1000, rnd.uniform(0, 1)) for i in range(1000))
+    kept = standing_out([p[0] for p in points], [p[1] for p in points], 1.5)
+    assert len(kept) < 50
+    near = lambda some, line, depth: any(math.hypot(line - a, depth - b) <= 1.5 for a, b in some)
+    for _ in range(2000):
+        place = rnd.uniform(-1.6, 2.6), rnd.uniform(-1.7, 0)
+        assert near(points, *place) == near([points[i] for i in kept], *place)
