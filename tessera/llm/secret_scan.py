@@ -18,6 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.llm.store import stored
 from tessera.operators.layout import broadcast_if_small
 
 
@@ -92,12 +93,23 @@ class BlobLedger:
         rows = self.spark.read.parquet(f"{self.folder}/{table}")
         return rows.where(F.col("version") == version).drop("version").distinct()
 
+    def unseen(self, texts: DataFrame, blobs: DataFrame, version: str) -> DataFrame:
+        """One row of ``texts`` for each blob that this version has not seen.
+
+        ``blobs`` counts the rows of each blob.  Only copies are brought together,
+        to keep one of them; all other texts stay where they are read.
+        """
+        copied = broadcast_if_small(blobs.where("count > 1").select("blob"))
+        new = texts.join(self.read("scanned", version), "blob", "left_anti")
+        return new.join(copied, "blob", "left_anti").unionByName(
+            new.join(copied, "blob", "left_semi").dropDuplicates(["blob"]))
+
     def scan(self, texts: DataFrame, rules: tuple[SecretRule, ...], version: str) -> None:
         """Scan the blobs of ``texts`` (``blob, text``) that this version has not seen."""
-        unseen = texts.join(self.read("scanned", version), "blob", "left_anti").dropDuplicates(["blob"])
-        found = findings_of(unseen, rules).withColumn("version", F.lit(version))
+        blobs = stored(texts.groupBy("blob").count(), "secrets-blobs")
+        found = findings_of(self.unseen(texts, blobs, version), rules).withColumn("version", F.lit(version))
         found.write.mode("append").parquet(f"{self.folder}/findings")
-        (texts.select("blob").distinct().join(self.read("scanned", version), "blob", "left_anti")
+        (blobs.select("blob").join(self.read("scanned", version), "blob", "left_anti")
          .withColumn("version", F.lit(version)).write.mode("append").parquet(f"{self.folder}/scanned"))
 
 
