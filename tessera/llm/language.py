@@ -141,7 +141,9 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``docs`` with ``lang_pred``, its ``score`` and ``rejected``.
 
     A text is rejected when it has no letter or its calibrated score is below
-    the model's threshold.
+    the model's threshold.  Each text is scored once, also where a filter on the
+    result follows: Spark repeats a deterministic function for the filter, in a
+    second Python worker of the same task.
     """
     in_short_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -151,6 +153,6 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
         names, scores = shared.value.predict(batch.where(batch.notna(), None).tolist())
         return pd.DataFrame({"lang_pred": names, "score": scores, "rejected": [
             n == UNDETERMINED or s < shared.value.threshold for n, s in zip(names, scores)]})
-    found = docs.withColumn("_language", predict("text"))
+    found = docs.withColumn("_language", predict.asNondeterministic()("text"))
     return found.withColumns({c: found["_language"][c] for c in ("lang_pred", "score", "rejected")}
                              ).drop("_language")

@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -101,10 +102,12 @@ def with_copies(docs: DataFrame, source: str = "source", size: str = "size",
                             [F.col(c).asc() for c in ("source", "key", "size")], "row")
     sources = rows.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("n")).collect()
     target = share_out({r["source"]: r["size"] for r in sources}, **targets)
-    plan = spark.createDataFrame(
-        [(i, r["source"], r["size"], float(target[r["source"]]), r["n"]) for i, r in enumerate(
-            sorted(sources, key=lambda r: (r["source"] is None, r["source"] or "")))],
-        "place int, source string, source_size long, target double, n long")
+    # An Arrow table, because Spark starts Python workers on executors to read rows of a list.
+    plan = spark.createDataFrame(pa.Table.from_pylist(
+        [{"place": i, "source": r["source"], "source_size": r["size"], "target": float(target[r["source"]]), "n": r["n"]}
+         for i, r in enumerate(sorted(sources, key=lambda r: (r["source"] is None, r["source"] or "")))],
+        pa.schema({"place": pa.int32(), "source": pa.string(), "source_size": pa.int64(), "target": pa.float64(),
+                   "n": pa.int64()})))
     due = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     level = (rows.join(F.broadcast(plan), rows["source"].eqNullSafe(plan["source"]))
              .select("key", "row", "size", "place", "source_size", "target", "n",

@@ -22,6 +22,7 @@ import re
 import zlib
 from collections.abc import Iterable
 from functools import lru_cache
+from itertools import batched
 
 import numpy as np
 import pandas as pd
@@ -48,8 +49,9 @@ class ByteBpe:
     Uses the same vocabulary as ranks (``<name>.tiktoken``).  Tokens never span
     the start of a word that follows a single space, so a text's ids are those of
     its words in a row.  Up to ``room`` words are remembered, each with the space
-    before it; new ones of a batch are encoded in one call.  Texts that hold the
-    name of a special token or a very long blank go to the tokenizer.
+    before it.  Texts are taken ``at_once`` by ``at_once``, which bounds the words
+    held apart from those remembered; new ones are encoded in one call.  Texts that
+    hold the name of a special token or a very long blank go to the tokenizer.
     """
 
     def __init__(self, folder: str, name: str, room: int = 150_000):
@@ -79,9 +81,11 @@ class ByteBpe:
         data = ids.tobytes()
         self.words.update(zip(words, map(data.__getitem__, map(slice, [0, *cuts.tolist()], cuts.tolist()))))
 
-    def encode_all(self, texts: Iterable[str]) -> list[bytes]:
+    def encode_all(self, texts: Iterable[str], at_once: int = 100) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
-        texts = list(texts)
+        return [ids for some in batched(texts, at_once) for ids in self._encode_some(some)]
+
+    def _encode_some(self, texts: tuple[str, ...]) -> list[bytes]:
         whole = [self._whole(t) for t in texts]
         split = [t.split(" ") if w is None else [""] for t, w in zip(texts, whole)]
         if len(self.words) > self.room:

@@ -1,6 +1,7 @@
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import defaultdict
 
@@ -76,6 +77,19 @@ def test_a_special_token_in_a_text_counts_as_the_tokenizer_has_it(bpe):
         assert np.frombuffer(bpe.encode(text), "<u4").tolist() == bpe.full.encode(text, add_special_tokens=False).ids
 
 
+def test_memory_of_encoding_does_not_grow_with_the_words_of_a_batch(bpe):
+    texts = [f"text {i}" + " of many words" * 400 for i in range(1000)]
+    want = [bpe.encode(t) for t in texts[::250]]
+    tracemalloc.start()
+    try:
+        ids = bpe.encode_all(texts)
+        kept, most = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert ids[::250] == want and len(ids) == 1000
+    assert most - kept < 20e6
+
+
 def test_cutting():
     assert cut(5, 4) == [(0, 1), (1, 4)] and cut(8, 4) == [(0, 4), (4, 4)] and cut(3, 4) == [(0, 3)]
 

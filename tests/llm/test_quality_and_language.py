@@ -69,6 +69,16 @@ def test_language_of_odd_rows(spark):
     assert with_language(docs.limit(0), model).count() == 0
 
 
+def test_a_filter_on_the_result_scores_no_text_twice(spark, tmp_path):
+    model = fit_language(["the cat and the dog"] * 20 + ["der hund und die katze"] * 20, ["en"] * 20 + ["de"] * 20)
+    model.threshold = 0.5
+    docs = spark.createDataFrame([(1, "the cat and the dog"), (2, "12"), (3, "der hund und die katze")], "doc_id long, text string")
+    docs.write.parquet(f"{tmp_path}/docs")
+    kept = with_language(spark.read.parquet(f"{tmp_path}/docs"), model).where("NOT rejected").select("doc_id", "lang_pred")
+    assert kept._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    assert {tuple(r) for r in kept.collect()} == {(1, "en"), (3, "de")}
+
+
 def test_folds_follow_the_checksum_of_the_key_as_text(spark):
     import zlib
     rows = spark.range(50).select("id", fold("id", 4).alias("fold")).collect()
