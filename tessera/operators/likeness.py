community_recommendations: copy authors and the likeness table evenly

Symptom: The search for alike communities shuffled twice what the query reads, most of it the same authors again and again.
Evidence: On 0.05 GB of comments and submissions, 55 of 105 MB shuffled were authors copied to 16 groups of table strips and the candidates that each group sent back; 8 MB more came from numbering the communities after authors had been grouped.
Fix: Table size and number of authors now decide how many groups and blocks there are, a task looks at neighbouring strips together, counting reads authors in batches, and communities are numbered before authors are grouped.
Effect: at 1 GB of input CPU 1216 -> 917 s, shuffle 1.42 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 35 -> 19 s, peak JVM execution memory of a task 285 -> 170 MB; at 6 GB of input CPU 4241 -> 2035 s, shuffle 9.27 -> 4.45 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 55 -> 58 s, peak JVM execution memory of a task 621 -> 621 MB; with hot keys, at 1 GB of input CPU 1035 -> 740 s, shuffle 1.12 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 25 -> 12 s, peak JVM execution memory of a task 285 -> 153 MB.

@@ -5,12 +5,17 @@ strips of columns that fit one task: a strip is counted from the authors with a
 community in it, and each block of authors then adds up its rows of the strip.
 Strips travel packed, so neither pairs of communities nor scores become rows;
 only candidates that beat an author's best so far leave a task.
+
+Every group of strips meets all authors, and every block of authors all strips.
+The sizes of both decide how many groups and blocks there are, so that what is
+copied stays small.
 """
 
 from __future__ import annotations
 
 import math
 import zlib
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -21,18 +26,32 @@ from pyspark.sql.window import Window
 from tessera.operators.layout import with_global_rank
 from tessera.session import materialized
 
-# Authors of one block, and the groups of strips that each block meets.
+# Most authors of one block, and most groups of strips that a block meets.
 BLOCK_ROWS = 1 << 18
 GROUPS = 16
+# What a taste weighs that is sent to a group of strips, with the candidates that come back.
+TASTE_BYTES = 128
+
+
+def numbered(members: DataFrame) -> DataFrame:
+    """``(subreddit_id, size, place)``: commenters of each community, and its place from 0 in the order of ids."""
+    sizes = members.groupBy("subreddit_id").agg(F.count("*").alias("size"))
+    return materialized(with_global_rank(sizes, [F.col("subreddit_id")], "place").withColumn("place", F.expr("int(place - 1)")))
+
+
+def groups_and_blocks(communities: int, tastes: int) -> tuple[int, int]:
+    """Groups of strips and blocks of tastes that copy little, for as many tasks as the tastes need."""
+    tasks = GROUPS * max(1, math.ceil(tastes / BLOCK_ROWS))
+    even = math.sqrt(tasks * communities ** 2 / (TASTE_BYTES * max(tastes, 1)))
+    groups = max(1, min(round(even), GROUPS))
+    return groups, math.ceil(tasks / groups)
 
 
-def shared_in_strip(places: list[np.ndarray], n: list[int], first: int, shape: tuple[int, int]) -> np.ndarray:
-    """Authors that each community shares with each of the strip's, which begins with community ``first``."""
-    table = np.zeros(shape, np.int32)
+def add_shared(table: np.ndarray, places: list[np.ndarray], n: list[int], first: int) -> None:
+    """Add the authors that each community shares with each of the strip's, which begins with community ``first``."""
     for own, count in zip(places, n):
-        lo, hi = np.searchsorted(own, (first, first + shape[1]))
+        lo, hi = np.searchsorted(own, (first, first + table.shape[1]))
         table[own[:, None], own[lo:hi] - first] += count
-    return table
 
 
 def packed(table: np.ndarray) -> bytes:
@@ -49,7 +68,10 @@ def likeness(shared: np.ndarray, sizes: np.ndarray, first: int) -> np.ndarray:
     columns = np.zeros(shared.shape[1], np.int64)
     inside = sizes[first:first + shared.shape[1]]
     columns[:len(inside)] = inside
-    return (shared * np.int64(1_000_000) // (sizes[:, None] + columns - shared)).astype(np.int32)
+    alike = np.empty(shared.shape, np.int32)
+    for row, both in enumerate(shared):  # row by row, because products need twice the space
+        alike[row] = both * np.int64(1_000_000) // (sizes[row] + columns - both)
+    return alike
 
 
 def best_of_strip(places: list[np.ndarray], alike: np.ndarray, first: int, worst: np.ndarray,
@@ -74,48 +96,50 @@ def best_of_strip(places: list[np.ndarray], alike: np.ndarray, first: int, worst
     return tuple(np.concatenate(part) if part else np.zeros(0, np.int64) for part in (rows, found, scores))
 
 
-def most_alike(tastes: DataFrame, members: DataFrame, k: int, cells: int = 1 << 24) -> DataFrame:
+def most_alike(tastes: DataFrame, known: DataFrame, k: int, cells: int = 1 << 24) -> DataFrame:
     """``(taste, position, subreddit_id, score)``: the ``k`` communities most like those of each taste.
 
-    ``members`` has ``subreddit_id, author_id``, each pair once; ``tastes`` has
-    ``taste``, its communities ``places`` and ``n``, the authors that have just
-    these.  ``cells`` limits the part of the likeness table in one task.
+    ``known`` comes from :func:`numbered`; ``tastes`` has ``taste``, the sorted
+    ``places`` of its communities and ``n``, the authors that have just these.
+    ``cells`` limits the part of the likeness table in one task.
     """
-    known = materialized(with_global_rank(members.groupBy("subreddit_id").agg(F.count("*").alias("size")),
-                                          [F.col("subreddit_id")], "place").withColumn("place", F.expr("int(place - 1)")))
     communities, total = known.count(), tastes.count()
     width = max(1, min(math.ceil(communities / GROUPS), cells // max(communities, 1)))
-    groups = max(1, min(math.ceil(communities / width), GROUPS))
-    blocks = max(1, math.ceil(total / BLOCK_ROWS))
+    strips = math.ceil(communities / width)
+    groups, blocks = groups_and_blocks(communities, total)
+    # Neighbouring strips that a task looks at together.
+    joined = max(1, min(math.ceil(strips / groups), cells // max(communities * width, 1)))
     # A number of partitions keeps small but slow groups apart.
-    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = int(known.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sizes = known.agg(F.transform(F.array_sort(F.collect_list(F.struct("place", "size"))), lambda c: c["size"]).alias("sizes"))
 
-    placed = tastes.select("taste", "n", F.explode("places").alias("subreddit_id")).join(
-        known.select("subreddit_id", "place"), "subreddit_id").groupBy("taste", "n").agg(
-        F.array_sort(F.collect_list("place")).alias("places"))
-    placed = materialized(placed.withColumn("block", F.pmod(F.xxhash64("taste"), F.lit(blocks)).cast("int")))
-    inside = placed.select("n", "places", "block", F.explode(F.array_distinct(
+    # Counting holds only the strip's table, so a task takes more tastes than a search.
+    part = F.pmod(F.xxhash64("taste"), F.lit(max(1, math.ceil(total / (GROUPS * BLOCK_ROWS))))).cast("int")
+    inside = tastes.select("n", "places", part.alias("part"), F.explode(F.array_distinct(
         F.transform("places", lambda p: F.floor(p / width).cast("int")))).alias("strip"))
 
-    def count(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        table = shared_in_strip(rows["places"], rows["n"], int(key[0]) * width, (communities, width))
-        return pd.DataFrame({"strip": [key[0]], "shared": [packed(table)]})
-    shared = materialized(inside.repartition(tasks, "strip", "block").groupBy("strip", "block").applyInPandas(count, "strip int, shared binary"))
+    def count(key: tuple, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        table = np.zeros((communities, width), np.int32)
+        for rows in batches:
+            add_shared(table, rows["places"], rows["n"], int(key[0]) * width)
+        yield pd.DataFrame({"strip": [key[0]], "shared": [packed(table)]})
+    shared = materialized(inside.repartition(tasks, "strip", "part").groupBy("strip", "part").applyInPandas(count, "strip int, shared binary"))
 
     def search(key: tuple, asking: pd.DataFrame, tables: pd.DataFrame) -> pd.DataFrame:
         worst, out = np.zeros(len(asking), np.int64), []
-        for strip, parts in tables.groupby("strip"):
-            both = np.zeros((communities, width), np.int32)
-            for part in parts["shared"]:
-                both += unpacked(part, both.shape)
-            alike = likeness(both, np.asarray(parts["sizes"].iloc[0], np.int64), strip * width)
-            row, place, score = best_of_strip(asking["places"], alike, strip * width, worst, k)
+        for first, parts in tables.groupby(tables["strip"] // joined * joined):
+            both = np.zeros((communities, joined * width), np.int32)
+            for strip, part in zip(parts["strip"], parts["shared"]):
+                both[:, (strip - first) * width:][:, :width] += unpacked(part, (communities, width))
+            alike = likeness(both, np.asarray(parts["sizes"].iloc[0], np.int64), first * width)
+            row, place, score = best_of_strip(asking["places"], alike, first * width, worst, k)
             out.append(pd.DataFrame({"taste": asking["taste"].to_numpy()[row], "place": place, "score": score}))
         return pd.concat(out) if out else pd.DataFrame({"taste": [], "place": [], "score": []})
     each = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    asking = placed.select("taste", "places", "block", each(groups).alias("group"))
-    tables = shared.crossJoin(F.broadcast(sizes)).select("*", (F.col("strip") % groups).alias("group"), each(blocks).alias("block"))
+    asking = tastes.select("taste", "places", F.pmod(F.xxhash64("taste"), F.lit(blocks)).cast("int").alias("block"),
+                           each(groups).alias("group"))
+    tables = shared.crossJoin(F.broadcast(sizes)).select(
+        "*", (F.floor(F.col("strip") / joined) % groups).cast("int").alias("group"), each(blocks).alias("block"))
     asking, tables = (side.repartition(tasks, "block", "group").groupBy("block", "group") for side in (asking, tables))
     found = asking.cogroup(tables).applyInPandas(search, "taste long, place int, score long")
     order = Window.partitionBy("taste").orderBy(F.col("score").desc(), "place")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tessera.operators.layout import broadcast_if_small, group_medians, top_k_per_group, with_global_rank
-from tessera.operators.likeness import most_alike
+from tessera.operators.likeness import most_alike, numbered
 from tessera.session import materialized
 
 
@@ -275,9 +275,11 @@ def community_recommendations(comments: DataFrame, submissions: DataFrame, k: in
     is worked out once for all of them.
     """
     members = materialized(commenters(comments, submissions))
-    people = materialized(members.groupBy("author_id").agg(F.array_sort(F.collect_list("subreddit_id")).alias("places")))
+    known = numbered(members)
+    placed = members.join(broadcast_if_small(known.select("subreddit_id", "place")), "subreddit_id")
+    people = materialized(placed.groupBy("author_id").agg(F.array_sort(F.collect_list("place")).alias("places")))
     tastes = materialized(people.groupBy("places").agg(F.min("author_id").alias("taste"), F.count("*").alias("n")))
-    best = materialized(most_alike(tastes, members, k))
+    best = materialized(most_alike(tastes, known, k))
     asking = people.join(broadcast_if_small(tastes.select("places", "taste")), "places").select("author_id", "taste")
     return asking.join(broadcast_if_small(best), "taste").select("author_id", "position", "subreddit_id", "score")
 

@@ -173,7 +173,25 @@ def test_recommendations_by_hand(spark):
     assert sorted(map(tuple, got)) == [(1, 1, 3, 250000), (2, 1, 3, 250000), (3, 1, 2, 666666), (5, 1, 1, 250000)]
 
 
-def test_recommendations_make_no_row_for_each_pair(spark, monkeypatch):
+def test_recommendations_copy_the_smaller_side():
+    from tessera.operators.likeness import BLOCK_ROWS, GROUPS, groups_and_blocks
+    # few communities: their table goes to every block, so authors needn't go to many groups
+    assert groups_and_blocks(100, 50_000) == (1, GROUPS)
+    assert groups_and_blocks(100_000, 50_000) == (GROUPS, 1)
+    for communities, tastes in [(0, 0), (1, 1), (2500, 50_000), (2500, 10 * BLOCK_ROWS), (10**6, 10 * BLOCK_ROWS)]:
+        groups, blocks = groups_and_blocks(communities, tastes)
+        assert 1 <= groups <= GROUPS <= groups * blocks and blocks * BLOCK_ROWS >= tastes
+
+
+def test_recommendations_of_odd_rows(spark):
+    comments = spark.createDataFrame([(1, 1), (1, 2), (1, 2), (2, 1), (None, 1), (3, None), (4, 9)], "author_id long, submission_id long")
+    posts = spark.createDataFrame([(1, 1), (1, 1), (2, 2), (9, None), (None, 3)], "submission_id long, subreddit_id long")
+    assert [tuple(r) for r in R.community_recommendations(comments, posts).collect()] == [(2, 1, 2, 500000)]
+    assert R.community_recommendations(comments.limit(0), posts).count() == 0
+
+
+@pytest.mark.parametrize("cells", [80, 700, 1 << 24])
+def test_recommendations_make_no_row_for_each_pair(spark, monkeypatch, cells):
     from tessera.operators import likeness
     rnd = random.Random(3)
     wrote = {(a, rnd.randrange(40)) for a in range(1, 60) for _ in range(rnd.randrange(1, 7))} | {(0, c) for c in range(39)}
@@ -186,11 +204,11 @@ def test_recommendations_make_no_row_for_each_pair(spark, monkeypatch):
         own = {c for c in who if author in who[c]}
         best = sorted((-sum(alike(c, d) for c in own), d) for d in set(who) - own)
         want |= {(author, i, d, -s) for i, (s, d) in enumerate(best[:5], 1) if s < 0}
-    # many blocks of authors, and strips of two communities
+    # many blocks of authors, and strips of two communities or more that meet them one by one or together
     monkeypatch.setattr(likeness, "BLOCK_ROWS", 20)
     monkeypatch.setattr(likeness, "GROUPS", 6)
     found = likeness.most_alike
-    monkeypatch.setattr(R, "most_alike", lambda *args: found(*args, cells=80))
+    monkeypatch.setattr(R, "most_alike", lambda *args: found(*args, cells=cells))
     assert set(map(tuple, R.community_recommendations(comments, posts).collect())) == want
 
 
