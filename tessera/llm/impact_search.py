@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.vector_blocks import in_blocks, meetings, unpacked, whole_vectors
+from tessera.llm.vector_blocks import meetings, unpacked, whole_vectors
 
 
 def impact_segments(vectors: np.ndarray, segments: int = 6) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -68,9 +68,7 @@ def exact_top_k(table: DataFrame, is_query: Column, key: str = "vec_id", vector:
     for which ``is_query`` holds; candidates are all others.
     """
     whole = lambda rows: whole_vectors(rows, key, vector).withColumn(
-        "vector", F.transform("vector", lambda x: F.floor(x * scale).cast("double")))
-    candidates = in_blocks(whole(table), ["dims"], 2048)
-    queries = in_blocks(whole(table.where(is_query)), ["dims"], 512)
+        "vector", F.transform("vector", lambda x: F.floor(x.cast("double") * scale).cast("double")))
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -78,7 +76,7 @@ def exact_top_k(table: DataFrame, is_query: Column, key: str = "vec_id", vector:
                 found = best_in_block(*unpacked(row.query_ids, row.query_vectors),
                                       *unpacked(row.ids, row.vectors), k)
                 yield pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), found)))
-    found = meetings(queries, candidates, ["dims"]).mapInPandas(
+    found = meetings(whole(table.where(is_query)), whole(table), ["dims"], (512, 2048)).mapInPandas(
         search, "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)

@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.store import stored
-from tessera.llm.vector_blocks import in_blocks, meetings, unpacked, whole_vectors
+from tessera.llm.vector_blocks import meetings, unpacked, whole_vectors
 
 AXES = 64
 
@@ -76,19 +76,22 @@ def nearest_axes(vectors: np.ndarray, table: int, probes: int) -> np.ndarray:
 
 
 def hashed(rows: DataFrame, tables: int, probes: int | None = None) -> DataFrame:
-    """``rows`` once for each of their cells, with the columns ``table`` and ``cell``.
+    """``rows`` once for each of their cells, with the column ``cell``, which counts through all tables.
 
-    Without ``probes``, that is the nearest cell of each table.
+    Without ``probes``, that is the nearest cell of each table.  Cells are
+    worked out and stored once; vectors are repeated only when they are read.
     """
-    def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for dims, same in batch.groupby("dims"):
-                vectors = np.stack(same["vector"].to_numpy())
-                for table in range(tables):
-                    cells = nearest_axes(vectors, table, cells_to_open(int(dims), probes) if probes else 1)
-                    out = same.loc[same.index.repeat(cells.shape[1])]
-                    yield out.assign(table=table, cell=cells.ravel())
-    return rows.mapInPandas(assign, "id long, vector array<double>, dims int, table int, cell int")
+    @F.pandas_udf("array<int>")
+    def cells(vectors: pd.Series) -> pd.Series:
+        out = pd.Series(index=vectors.index, dtype=object)
+        for dims, same in vectors.groupby(vectors.str.len()):
+            several = np.stack(same.to_numpy()).astype(np.float64)
+            opened = cells_to_open(int(dims), probes) if probes else 1
+            found = [table * 2 * AXES + nearest_axes(several, table, opened) for table in range(tables)]
+            out[same.index] = pd.Series(list(np.concatenate(found, axis=1)), index=same.index)
+        return out
+    placed = stored(rows.withColumn("cells", cells("vector")), "nearest-cells")
+    return placed.withColumn("cell", F.explode("cells")).drop("cells")
 
 
 def best_in_cell(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray,
@@ -121,14 +124,13 @@ def nearest_neighbours(table: DataFrame, is_query: Column, key: str = "vec_id",
                                    *unpacked(row.ids, row.vectors), k)
 
     def best(queries: DataFrame, candidates: DataFrame, by: list[str]) -> DataFrame:
-        met = meetings(in_blocks(queries, by, 512), in_blocks(candidates, by, 512), by)
-        found = met.mapInPandas(search, "query_id long, vec_id long, score double")
+        found = meetings(queries, candidates, by, (512, 512)).mapInPandas(search, "query_id long, vec_id long, score double")
         once = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
         order = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
         return (once.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
                 .select("query_id", "rank", "vec_id", "score"))
 
-    near = stored(best(hashed(asking, tables, probes), hashed(everyone, tables), ["dims", "table", "cell"]),
+    near = stored(best(hashed(asking, tables, probes), hashed(everyone, tables), ["dims", "cell"]),
                   "nearest-found")
     enough = near.where(F.col("rank") == k)
     short = stored(asking.join(enough.select(F.col("query_id").alias("id")), "id", "left_anti"), "nearest-short")

@@ -1,11 +1,13 @@
 import os
+import re
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from tessera.llm import jobs
 from tessera.llm.impact_search import exact_top_k
-from tessera.llm.neighbours import nearest_neighbours, rotated
+from tessera.llm.neighbours import hashed, nearest_neighbours, rotated
+from tessera.llm.vector_blocks import in_blocks, unpacked, whole_vectors
 
 BAD = [(900, None), (901, []), (902, [1.0, None]), (903, [float("nan"), 1.0]), (904, [float("inf"), 1.0]),
        (905, [1.0, 2.0, 3.0])]
@@ -98,3 +100,32 @@ def test_rotation_keeps_lengths_and_angles():
     unit = v / np.linalg.norm(v, axis=1, keepdims=True)
     turned = rotated(v, 3)
     assert np.allclose(turned @ turned.T, unit @ unit.T)
+
+
+def test_vectors_are_hashed_once_and_shuffled_by_block(spark):
+    table = spark.createDataFrame([(i, [1.0, i / 7]) for i in range(100)] + BAD, "vec_id long, embedding array<float>")
+    placed = hashed(whole_vectors(table, "vec_id", "embedding"), 4)
+    plan = lambda df: df._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in plan(placed) and "Pandas" not in plan(placed)
+    assert placed.count() == 4 * 101 and dict(placed.dtypes)["vector"] == "array<float>"
+    # one group of nearly all rows, which no shuffle brings into a single task
+    counts = spark.createDataFrame([(2, 9), (3, 1)], "dims int, blocks long")
+    blocks = in_blocks(whole_vectors(table, "vec_id", "embedding"), ["dims"], counts)
+    keys = re.findall(r"hashpartitioning\(([^)]*)\)", plan(blocks))
+    assert keys and all("block" in k for k in keys)
+    found = {i: v.tolist() for r in blocks.where("dims = 2").collect() for i, v in zip(*unpacked(np.array(r.ids), np.array(r.vectors)))}
+    assert found == {i: [1.0, float(np.float32(i / 7))] for i in range(100)}
+
+
+def test_repeated_ids_count_once_in_a_block():
+    ids, vectors = unpacked(np.array([5, 3, 5]), np.array([1.0, 2.0, 3.0, 4.0, 1.0, 2.0], np.float32))
+    assert ids.tolist() == [3, 5] and vectors.tolist() == [[3.0, 4.0], [1.0, 2.0]] and vectors.dtype == np.float64
+
+
+def test_single_precision_changes_no_result(spark):
+    vectors = np.random.default_rng(4).normal(size=(700, 16)).astype(np.float32)
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(1, vectors[1].tolist()), (None, vectors[2].tolist())]
+    single, double = (spark.createDataFrame(rows, f"vec_id long, embedding array<{kind}>") for kind in ("float", "double"))
+    for search in (nearest_neighbours, exact_top_k):
+        a, b = (results(search(t, F.col("vec_id") % 50 == 0).collect()) for t in (single, double))
+        assert len(a) == 14 and {q: [i for i, _ in v] for q, v in a.items()} == {q: [i for i, _ in v] for q, v in b.items()}
